@@ -19,7 +19,9 @@ from feedworks.operators.panel import (COUNTERS, DAY, RECORD_COLUMNS, SOURCE_COL
                                        active_records, chartable, day_records, latest_snapshot,
                                        series_positions, suppressed_totals, with_report_day)
 from feedworks.session import work_dir
+from feedworks.sinks.envelopes import write_envelopes
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
+from feedworks.sources.envelopes import read_envelope
 from feedworks.sources.tables import INPUT_TABLES, read_table
 
 # Valid report days, one record per city and day (highest _id), and the latest-day snapshot.
@@ -270,6 +272,15 @@ def city_records_ingest(spark: SparkSession, tables_dir: str, out_root: str | No
     return spark.read.parquet(f"{root}/typed")
 
 
+def city_envelope_roundtrip(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                            page_size: int = 1000) -> DataFrame:
+    """Wrap the records (by _id) into API envelopes of at most ``page_size`` and read them back."""
+    root = out_root or work_dir(spark, "city_envelope_roundtrip")
+    records = _reports(spark, tables_dir).select(*RECORD_COLUMNS)
+    write_envelopes(records, root, "_id", page_size, "city_reports")
+    return read_envelope(spark, root, records.schema)
+
+
 def city_latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's newest record by (date, _id), whatever day it is."""
     valid = with_report_day(_reports(spark, tables_dir))
