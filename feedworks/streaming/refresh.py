@@ -1,7 +1,7 @@
 """Keep the daily city report current from city records arriving as files.
 
-Each micro-batch is merged into the current records, a table partitioned by report day:
-only the days the batch touches are rewritten (dynamic partition overwrite), keeping per
+Each micro-batch is merged into the current records, a table partitioned by report month:
+only the months the batch touches are rewritten (dynamic partition overwrite), keeping per
 (city, day) the row with the highest ``_id``, so replays, repeats and late corrections for
 old days all converge to the same state.  After the merge the latest day's snapshot and
 totals are republished.  Progress lives in the stream checkpoint; a batch re-run after a
@@ -19,28 +19,32 @@ from feedworks.sinks.publish import publish_branches, read_branch, to_entries
 from feedworks.sinks.tables import path_exists
 
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
+PART = "report_month"
 
 
 def merge_into_state(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
-    """Merge new rows into the day-partitioned records; only touched days are rewritten."""
+    """Merge new rows into the month-partitioned records; only touched months are rewritten."""
     incoming = with_report_day(batch.select(*SOURCE_COLUMNS))
+    incoming = incoming.withColumn(PART, F.date_format(DAY, "yyyy-MM"))
     if path_exists(spark, state_path):
         current = spark.read.parquet(state_path)
-        touched = incoming.select(DAY).distinct()
-        candidates = current.join(touched, DAY, "left_semi").select(*SOURCE_COLUMNS, DAY).unionByName(incoming)
+        touched = incoming.select(PART).distinct()
+        candidates = current.join(touched, PART, "left_semi").select(*incoming.columns).unionByName(incoming)
     else:
         candidates = incoming
     merged = day_records(candidates).checkpoint()  # cut the read of the partitions being replaced
-    # one file per touched day rather than one per day and shuffle partition
-    (merged.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(state_path))
+    (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(state_path))
 
 
 def publish_report(spark: SparkSession, state_path: str, publish_root: str) -> None:
     """Republish the latest day's per-city snapshot and the totals from the current records."""
     state = spark.read.parquet(state_path)
     latest = state.agg(F.max(DAY)).first()[0]
-    snapshot = state.filter(F.col(DAY) == F.lit(latest))  # partition pruning to one day
+    if latest is None:
+        return
+    # the month literal prunes the scan to one partition
+    snapshot = state.filter((F.col(PART) == F.lit(latest.strftime("%Y-%m"))) & (F.col(DAY) == F.lit(latest)))
     entries = to_entries(snapshot, "cities", "City_Code", RECORD_COLUMNS).unionByName(
         to_entries(suppressed_totals(snapshot), "totals", "metric",
                    ["metric", "total", "n_suppressed", "last_update"]))
