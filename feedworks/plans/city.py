@@ -148,6 +148,14 @@ UNION SELECT city_name FROM city_population"""
 CITY_COLUMNS_PROJECT_SQL = """SELECT City_Name AS city, Date AS day, Cumulated_deaths AS deaths,
        Cumulative_verified_cases AS cases, Cumulated_vaccinated AS vaccinated FROM city_reports"""
 
+SNAPSHOT_JSON_ROWS_SQL = f"""WITH {_SNAPSHOT}
+SELECT City_Code, [{", ".join(f"CAST({c} AS VARCHAR)" for c in RECORD_COLUMNS)}] AS cells,
+       CAST(to_json(struct_pack({", ".join(f"{c} := {c}" for c in RECORD_COLUMNS)})) AS VARCHAR) AS json
+FROM snap"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in INPUT_TABLES)
+
 POPULATION_LONG_FORM_SQL = "\nUNION ALL\n".join(
     f"SELECT city_code, '{c}' AS series, {c} AS value FROM city_population"
     for c in ["pop_total", "pop_group_a", "pop_group_b", "pop_group_c"])

@@ -110,6 +110,16 @@ SELECT make, model_name, min(price) AS min_price, max(price) AS max_price, count
 FROM norm WHERE make IS NOT NULL AND price IS NOT NULL GROUP BY make, model_name"""
 
 
+FEED_FIRST_FIELD_SQL = """WITH objs AS (
+  SELECT *, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS ok FROM (
+    SELECT *, regexp_replace(line, ',$', '') AS t FROM feed_lines WHERE line NOT IN ('', '[', ']'))),
+k AS (SELECT line_id, t, json_keys(t)[1] AS first_key FROM objs WHERE ok),
+p AS (SELECT *, '$."' || first_key || '"' AS path FROM k WHERE first_key IS NOT NULL AND first_key <> '')
+SELECT line_id, first_key,
+  CASE WHEN json_type(t, path) = 'VARCHAR' THEN t->>path WHEN json_type(t, path) = 'NULL' THEN NULL
+       ELSE CAST(json_extract(t, path) AS VARCHAR) END AS first_value FROM p"""
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
