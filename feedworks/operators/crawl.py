@@ -11,19 +11,34 @@ from feedworks.operators.html import extract
 from feedworks.session import checkpoint_root
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
-    """Successful fetches with html; of a URL fetched more than once, its latest fetch."""
-    ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-    cols = ok.columns
-    return (ok.groupBy("url").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("_p"))
-            .select("_p.*"))
-
-
-def link_edges(pages: DataFrame) -> DataFrame:
-    """Distinct (url, target) next-link edges of the given pages."""
-    links = extract(pages, "next_links")
-    return (links.join(pages.select("page_id", "url"), "page_id")
-            .select("url", "target").distinct())
+def successful(pages: DataFrame) -> DataFrame:
+    return pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
+
+
+def usable_fetches(pages: DataFrame) -> DataFrame:
+    """(url, page_id) of the fetch used for each URL: its latest successful fetch with html.
+
+    Only the narrow columns are aggregated; page bodies never cross a shuffle.
+    """
+    ok = successful(pages).select("url", "fetched_at", "page_id")
+    return ok.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+
+
+def extract_usable(pages: DataFrame, kind: str, fetches: DataFrame | None = None) -> DataFrame:
+    """Extract from every successful fetch where it is stored, then keep the used fetches.
+
+    Parsing in place and filtering the (much smaller) records avoids moving html between
+    executors; a URL fetched twice is parsed twice, which costs far less than a shuffle.
+    """
+    fetches = usable_fetches(pages) if fetches is None else fetches
+    return extract(successful(pages), kind).join(fetches.select("page_id"), "page_id", "left_semi")
+
+
+def link_edges(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
+    """Distinct (url, target) next-link edges of the used fetches."""
+    fetches = usable_fetches(pages) if fetches is None else fetches
+    links = extract_usable(pages, "next_links", fetches)
+    return links.join(fetches, "page_id").select("url", "target").distinct()
 
 
 def reachable_urls(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
