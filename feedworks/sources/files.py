@@ -36,3 +36,11 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema: Struct
     else:
         reader = reader.option("inferSchema", infer_schema)
     return reader.csv(path)
+
+
+def read_int_csv(spark: SparkSession, path: str, sep: str = " ", quote: str = "|") -> DataFrame:
+    """Integer CSV with a header line; a cell that is not an integer becomes null in place."""
+    from pyspark.sql import functions as F
+
+    raw = read_csv(spark, path, header=True, sep=sep, quote=quote)
+    return raw.select(*[F.trim(F.col(c)).try_cast("bigint").alias(c) for c in raw.columns])
