@@ -148,6 +148,14 @@ UNION SELECT city_name FROM city_population"""
 CITY_COLUMNS_PROJECT_SQL = """SELECT City_Name AS city, Date AS day, Cumulated_deaths AS deaths,
        Cumulative_verified_cases AS cases, Cumulated_vaccinated AS vaccinated FROM city_reports"""
 
+_RATE_COUNTERS = {"cases": "Cumulative_verified_cases", "deaths": "Cumulated_deaths",
+                  "vaccinated": "Cumulated_vaccinated"}
+CITY_PER_CAPITA_RATES_SQL = f"""WITH {_SNAPSHOT}
+SELECT s.City_Code, s.City_Name, p.pop_total AS population,
+       {", ".join(f"CASE WHEN p.pop_total > 0 THEN {_num('s.' + c)} * 100000.0 / p.pop_total END AS {k}_per_100k"
+                  for k, c in _RATE_COUNTERS.items())}
+FROM snap s JOIN city_population p ON TRY_CAST(s.City_Code AS BIGINT) = p.city_code"""
+
 SNAPSHOT_JSON_ROWS_SQL = f"""WITH {_SNAPSHOT}
 SELECT City_Code, [{", ".join(f"CAST({c} AS VARCHAR)" for c in RECORD_COLUMNS)}] AS cells,
        CAST(to_json(struct_pack({", ".join(f"{c} := {c}" for c in RECORD_COLUMNS)})) AS VARCHAR) AS json
@@ -289,6 +297,20 @@ def city_envelope_roundtrip(spark: SparkSession, tables_dir: str, out_root: str
     return read_envelope(spark, root, records.schema)
 
 
+def city_per_capita_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-day cases, deaths and vaccinated per 100,000 residents, matched by city code.
+
+    Codes are matched as numbers, so spelling differences in names do not lose a city; a
+    rate is null when its cell is not numeric or the population is missing or 0.
+    """
+    snapshot = latest_snapshot(_reports(spark, tables_dir))
+    population = read_table(spark, tables_dir, "city_population").select("city_code", "pop_total")
+    joined = snapshot.join(population, snapshot["City_Code"].try_cast("bigint") == population["city_code"])
+    rates = [F.when(F.col("pop_total") > 0, counter_value(c) * 100000.0 / F.col("pop_total")).alias(f"{k}_per_100k")
+             for k, c in _RATE_COUNTERS.items()]
+    return joined.select(snapshot["City_Code"], snapshot["City_Name"], F.col("pop_total").alias("population"), *rates)
+
+
 def city_latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's newest record by (date, _id), whatever day it is."""
     valid = with_report_day(_reports(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.cells import report_date
+from feedworks.operators.ordering import with_positions, with_previous
 from feedworks.session import work_dir
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
 from feedworks.sources.tables import read_table
@@ -41,6 +42,15 @@ COUNTRY_LATEST_ATTRIBUTES_SQL = """SELECT response_id, where_clause,
   features[1].attributes.Mortality_Rate AS Mortality_Rate FROM country_feed WHERE len(features) > 0"""
 
 
+DESTINATION_STATUS_CHANGES_SQL = """WITH one AS (SELECT DISTINCT * FROM travel_status),
+seq AS (SELECT *, lower(trim(country_status)) AS norm,
+               lag(lower(trim(country_status))) OVER (PARTITION BY destination ORDER BY status_id) AS prev,
+               row_number() OVER (PARTITION BY destination ORDER BY status_id) - 1 AS position
+        FROM one)
+SELECT destination, status_id, position, norm AS status, prev AS previous_status, update_date
+FROM seq WHERE position = 0 OR prev IS DISTINCT FROM norm"""
+
+
 def latest_by(df: DataFrame, key: list[str], order: str, values: list[str]) -> DataFrame:
     """Per key, ``values`` of the row with the greatest ``order`` (the last one wins)."""
     return (df.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_v"))
@@ -100,3 +110,19 @@ def country_latest_attributes(spark: SparkSession, tables_dir: str, fields: list
     publish_branches(spark, to_entries(rows, "country_attributes", "response_id",
                                        ["response_id", "where_clause", *fields]), root)
     return read_branch(spark, root, "country_attributes", rows.schema).drop("entry")
+
+
+def destination_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each destination's status changes in arrival order: its first update, then every
+    update whose status (trimmed, lower-cased) differs from the one just before it.
+
+    Positions come from the distributed ordering operator, so a destination with a very
+    long history is still numbered across many tasks.
+    """
+    status = read_table(spark, tables_dir, "travel_status").distinct()
+    status = status.withColumn("status", F.lower(F.trim("country_status")))
+    positioned = with_positions(status, ["status_id"], by=["destination"])
+    paired = with_previous(positioned, "position", ["status"], by=["destination"])
+    changed = (F.col("position") == 0) | ~F.col("status").eqNullSafe(F.col("prev_status"))
+    return paired.filter(changed).select("destination", "status_id", "position", "status",
+                                         F.col("prev_status").alias("previous_status"), "update_date")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedworks.plans import catalog, city, feeds, housing, staff, status
+from feedworks.plans import catalog, city, feeds, housing, pages, staff, status
 from tests.rows import diff, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = [
@@ -68,6 +68,9 @@ CASES = [
     (catalog.catalog_description_contains, catalog.CATALOG_DESCRIPTION_CONTAINS_SQL),
     (catalog.catalog_body_parse, catalog.CATALOG_BODY_PARSE_SQL),
     (catalog.catalog_collections_union, catalog.CATALOG_COLLECTIONS_UNION_SQL),
+    (city.city_per_capita_rates, city.CITY_PER_CAPITA_RATES_SQL),
+    (status.destination_status_changes, status.DESTINATION_STATUS_CHANGES_SQL),
+    (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
 ]
 
 
