@@ -64,3 +64,15 @@ def test_envelopes_and_paged_reader_round_trip(spark, tmp_path, page_size, per_p
     assert spark_rows(read_envelope(spark, root, df.schema)) == spark_rows(df)
     paged = read_paged(spark, root + "/offset={offset}", df.schema, pages_per_partition=per_partition)
     assert spark_rows(paged) == spark_rows(df)
+
+
+def test_conform_to_schema(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from feedworks.functions.types import conform_to_schema
+
+    df = spark.createDataFrame([("m", ["a", "b"], "5", "x")], "model string, `all info` array<string>, n string, extra string")
+    target = StructType([StructField("model", StringType()), StructField("all_info", StringType()),
+                         StructField("n", IntegerType()), StructField("color", StringType())])
+    row = conform_to_schema(df, target).first()
+    assert tuple(row) == ("m", '["a","b"]', 5, None)
