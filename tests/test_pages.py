@@ -75,3 +75,52 @@ def test_reach_ends_on_cycles(spark):
     assert got == {"a": 0, "d": 0, "b": 1, "c": 2}
     capped = {r["url"] for r in reachable_urls(seeds, edges, max_hops=1).collect()}
     assert capped == {"a", "d", "b"}
+
+
+def _python_reach(rows, seeds):
+    """Plain-Python breadth-first reach over the latest successful fetch of each URL."""
+    best = {}
+    for r in rows:
+        if r["http_status"] == 200 and r["html"] is not None:
+            key = (r["fetched_at"], r["page_id"])
+            if r["url"] not in best or key > best[r["url"]][0]:
+                best[r["url"]] = (key, r)
+    links = {}
+    for url, (_, r) in best.items():
+        links[url] = [t for *_, t in EXTRACTORS["next_links"][0](r["page_id"], url, parse_html(r["html"]))]
+    hops = {s: 0 for s in seeds}
+    frontier = list(dict.fromkeys(seeds))
+    while frontier:
+        nxt = []
+        for url in frontier:
+            for target in links.get(url, []):
+                if target not in hops:
+                    hops[target] = hops[url] + 1
+                    nxt.append(target)
+        frontier = nxt
+    return hops, best
+
+
+def test_reachable_pages_and_reports_match_python(spark, sf001):
+    from feedworks.plans import pages as jobs
+
+    rows = spark.read.parquet(f"{sf001}/site_pages.parquet").collect()
+    seeds = spark.read.parquet(f"{sf001}/crawl_seeds.parquet").collect()
+    hops, best = _python_reach(rows, [s["seed_url"] for s in seeds])
+    fetched = {r["url"] for r in rows}
+    got = {r["url"]: (r["hops"], r["fetched"]) for r in jobs.reachable_pages(spark, sf001).collect()}
+    assert got == {u: (h, u in fetched) for u, h in hops.items()}
+    unexpected = {r["page_id"] for r in jobs.unexpected_page_urls(spark, sf001).collect()}
+    assert unexpected == {r["page_id"] for r in rows if r["url"] not in hops}
+
+    quote_hops, _ = _python_reach(rows, [s["seed_url"] for s in seeds if s["spider"] == "quotes"])
+    counts = {}
+    for url in quote_hops:
+        if url in best:
+            r = best[url][1]
+            for _, _, author, _ in EXTRACTORS["quotes"][0](r["page_id"], url, parse_html(r["html"])):
+                if author:
+                    name = author.split(" ")[0]
+                    counts[name] = counts.get(name, 0) + 1
+    got = {r["first_author_name"]: r["quotes_count"] for r in jobs.quote_page_author_report(spark, sf001).collect()}
+    assert got == counts
