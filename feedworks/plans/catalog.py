@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import string_field
-from feedworks.operators.documents import (PRODUCT_COLUMNS, document_leaves, glob_filter,
-                                           leaf_json, product_fields, term_matches)
+from feedworks.operators.documents import (document_leaves, glob_filter, leaf_json,
+                                           product_fields, term_matches)
 from feedworks.session import work_dir
 from feedworks.sinks.documents import latest_by_key, upsert_documents
 from feedworks.sources.tables import read_table
@@ -126,5 +126,3 @@ def catalog_description_contains(spark: SparkSession, tables_dir: str, text: str
     description = string_field(F.try_parse_json("source"), "description")
     return current.filter(F.coalesce(description.contains(text), F.lit(False))).select(*KEY)
 
-
-__all__ = ["PRODUCT_COLUMNS"]

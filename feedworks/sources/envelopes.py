@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 from feedworks.sinks.envelopes import JSON_TIMESTAMP_FORMAT
 
 
-def envelope_schema(record_schema: StructType | str) -> str:
-    record = record_schema if isinstance(record_schema, str) else record_schema.simpleString()
-    if not record.startswith("struct<"):
-        record = f"struct<{record.replace(' ', ':', 0)}>"
+def envelope_schema(record_schema: StructType) -> str:
+    """DDL of an envelope document whose records have ``record_schema``."""
+    record = record_schema.simpleString()
     return ("help string, success boolean, result struct<_links: struct<next: string, start: string>, "
             "fields: array<struct<id: string, type: string>>, include_total: boolean, limit: bigint, "
             f"offset: bigint, records: array<{record}>, records_format: string, resource_id: string, "

@@ -64,18 +64,20 @@ class PagedJsonReader(DataSourceReader):
         step = self.pages_per_partition
         return [_OffsetRange(offsets[i:i + step]) for i in range(0, len(offsets), step)]
 
-    def read(self, partition: _OffsetRange) -> Iterator[tuple]:
-        fields = self.schema.fields
-        for offset in partition.offsets:
-            page = fetch_page(self.url.format(offset=offset))
-            for record in _dig(page, self.records_path):
-                yield tuple(_convert(record.get(f.name), f.dataType) for f in fields)
-
+    def read(self, partition: _OffsetRange) -> Iterator:
+        """One Arrow record batch per page (no per-row conversion into Spark)."""
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-def _convert(value, data_type):
-    if value is not None and isinstance(data_type, TimestampType):
-        return dt.datetime.fromisoformat(value)
-    return value
+        arrow_schema = to_arrow_schema(self.schema)
+        stamps = [f.name for f in self.schema.fields if isinstance(f.dataType, TimestampType)]
+        for offset in partition.offsets:
+            records = _dig(fetch_page(self.url.format(offset=offset)), self.records_path)
+            for record in records:
+                for name in stamps:
+                    if record.get(name) is not None:
+                        record[name] = dt.datetime.fromisoformat(record[name])
+            yield pa.RecordBatch.from_pylist(records, schema=arrow_schema)
 
 
 class PagedJsonSource(DataSource):

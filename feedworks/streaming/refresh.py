@@ -52,10 +52,13 @@ def publish_report(spark: SparkSession, state_path: str, publish_root: str) -> N
 
 
 def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType, state_path: str,
-                        publish_root: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every file available now, then return the published totals."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(input_dir))
+                        publish_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every file available now (in batches of ``max_files_per_trigger`` files, or
+    all at once), then return the published totals."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(input_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -25,10 +25,13 @@ def append_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, tab
 
 
 def load_status_stream(spark: SparkSession, input_dir: str, schema: StructType, table_path: str,
-                       checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Consume every file available now; return the loaded table."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(input_dir))
+                       checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Consume every file available now, ``max_files_per_trigger`` files per batch (all when
+    None); return the loaded table."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(input_dir)
     query = (stream.writeStream
              .foreachBatch(lambda batch, batch_id: append_new_updates(spark, batch, batch_id, table_path))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

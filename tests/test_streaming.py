@@ -21,7 +21,7 @@ def test_refresh_equals_batch_report_after_restart(spark, sf001, tmp_path):
     for i, part in enumerate(parts[:2]):
         part.write.parquet(f"{root}/input/f{i}")
     args = (f"{root}/input/*", reports.schema, f"{root}/state", f"{root}/published", f"{root}/ckpt")
-    refresh_city_report(spark, *args)
+    refresh_city_report(spark, *args, max_files_per_trigger=1)
     for i, part in enumerate(parts[2:], start=2):
         part.write.parquet(f"{root}/input/f{i}")
     got = refresh_city_report(spark, *args)
