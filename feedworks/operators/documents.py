@@ -52,7 +52,7 @@ def document_leaves(docs: DataFrame, keys: list[str], body: str = "source",
     left, and every level is checkpointed so the plan never grows with the depth.
     """
     frontier = docs.select(*keys, F.lit("").alias("path"), F.try_parse_json(body).alias("v"))
-    frontier = frontier.filter(F.col("v").isNotNull()).withColumn("t", variant_type("v"))
+    frontier = frontier.filter(F.col("v").isNotNull()).withColumn("t", variant_type("v")).checkpoint()
     leaves = []
     for _ in range(max_depth):
         is_container = F.col("t").startswith("OBJECT") | F.col("t").startswith("ARRAY")
