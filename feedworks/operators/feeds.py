@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import is_object, string_array_field, string_field
+from feedworks.sinks.versioned import VersionedStore
 
 LAYOUT_LINES = ["", "[", "]"]
 LISTING_FIELDS = ["model", "price", "all_info", "engine", "mileage", "gears", "color"]
@@ -28,9 +29,10 @@ def export_objects(lines: DataFrame, spider: str | None = None, line_col: str =
 
 
 def quarantine_unparsed(objects: DataFrame, path: str) -> None:
-    """Write the lines that are not one JSON object, with their file and line number."""
-    (objects.filter(~F.col("parsed")).select("line_id", "export_file", "line_no", "line")
-     .write.mode("overwrite").parquet(path))
+    """Write the lines that are not one JSON object, with their file and line number, as the
+    newest version of the quarantine folder."""
+    bad = objects.filter(~F.col("parsed")).select("line_id", "export_file", "line_no", "line")
+    VersionedStore(objects.sparkSession, path).write(bad)
 
 
 def listing_rows(objects: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from feedworks.operators.panel import (COUNTERS, DAY, RECORD_COLUMNS, SOURCE_COL
 from feedworks.session import work_dir
 from feedworks.sinks.envelopes import write_envelopes
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
+from feedworks.sinks.versioned import write_version
 from feedworks.sources.envelopes import read_envelope
 from feedworks.sources.tables import INPUT_TABLES, read_table
 
@@ -275,17 +276,16 @@ def city_cases_graphs(spark: SparkSession, tables_dir: str, publish_root: str |
 def city_records_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Land the raw rows unchanged, then load the typed table; invalid dates go to quarantine.
 
-    Folders under ``out_root``: ``raw`` (replaced), ``typed`` (replaced), ``quarantine``.
+    Versioned folders under ``out_root``: ``raw``, ``typed`` and ``quarantine``; each run
+    replaces them by writing a newer version.
     """
     root = out_root or work_dir(spark, "city_records_ingest")
-    _reports(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/raw")
-    landed = spark.read.parquet(f"{root}/raw").dropDuplicates(["_id"])
+    landed = write_version(spark, _reports(spark, tables_dir), f"{root}/raw").dropDuplicates(["_id"])
     landed = landed.withColumn(DAY, report_date("Date"))
-    landed.filter(F.col(DAY).isNull()).drop(DAY).write.mode("overwrite").parquet(f"{root}/quarantine")
+    write_version(spark, landed.filter(F.col(DAY).isNull()).drop(DAY), f"{root}/quarantine")
     typed = landed.filter(F.col(DAY).isNotNull()).select(
         "_id", "City_Name", "City_Code", DAY, *[parse_counter(c).alias(c) for c in COUNTERS], "fetched_at")
-    typed.write.mode("overwrite").parquet(f"{root}/typed")
-    return spark.read.parquet(f"{root}/typed")
+    return write_version(spark, typed, f"{root}/typed")
 
 
 def city_envelope_roundtrip(spark: SparkSession, tables_dir: str, out_root: str | None = None,

@@ -5,6 +5,8 @@ The ``*_SQL`` constants are reference SQL (DuckDB dialect) for the job of the sa
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -278,12 +280,13 @@ def listing_rows_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_feed_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write listings as JSON lines (overwrite, append, overwrite) and read the folder back."""
-    root = out_root or work_dir(spark, "listing_feed_export")
+    # the feed folder is made by this run, so its own overwrites never touch older data
+    feed = f"{out_root or work_dir(spark, 'listing_feed_export')}/feed-{uuid.uuid4().hex[:12]}"
     listings = _listings(spark, tables_dir).select("line_id", *LISTING_FIELDS).checkpoint()
-    write_json_feed(listings, root, mode="overwrite")
-    write_json_feed(listings, root, mode="append")
-    write_json_feed(listings, root, mode="overwrite")
-    return spark.read.schema(LISTING_SCHEMA).json(root)
+    write_json_feed(listings, feed, mode="overwrite")
+    write_json_feed(listings, feed, mode="append")
+    write_json_feed(listings, feed, mode="overwrite")
+    return spark.read.schema(LISTING_SCHEMA).json(feed)
 
 
 def quote_text_strip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from feedworks.session import work_dir
 from feedworks.sinks.delivery import FolderReceiver, deliver_rows
 from feedworks.sinks.documents import upsert_documents
 from feedworks.sinks.tables import insert_new_keys, run_sql
+from feedworks.sinks.versioned import write_version
 from feedworks.sources.tables import read_table
 
 STAFF_COLUMNS = ["emp_id", "first_name", "last_name", "birth_day", "sex", "salary", "super_id", "branch_id"]
@@ -86,7 +87,7 @@ def keyed_load(spark: SparkSession, df: DataFrame, key: str, table_path: str,
     """
     distinct = df.distinct()
     broken = distinct.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    df.join(broken, key, "left_semi").write.mode("overwrite").parquet(quarantine_path)
+    write_version(spark, df.join(broken, key, "left_semi"), quarantine_path)
     return insert_new_keys(spark, distinct.join(broken, key, "left_anti"), table_path, [key])
 
 
@@ -136,7 +137,7 @@ def staff_orphan_nulling(spark: SparkSession, tables_dir: str, out_root: str | N
         "emp_id", F.lit("branch_id").alias("column"), F.col("_branch").cast("string").alias("missing_value")
     ).unionByName(fixed.filter("super_id_orphan").select(
         "emp_id", F.lit("super_id").alias("column"), F.col("_super").cast("string").alias("missing_value")))
-    orphans.write.mode("overwrite").parquet(f"{root}/orphans")
+    write_version(spark, orphans, f"{root}/orphans")
     return fixed.select(*STAFF_COLUMNS)
 
 

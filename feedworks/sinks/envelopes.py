@@ -59,6 +59,6 @@ def envelope_pages(df: DataFrame, order: str, page_size: int, resource_id: str,
 
 
 def write_envelopes(df: DataFrame, path: str, order: str, page_size: int, resource_id: str) -> None:
-    """Write one envelope per page under ``<path>/offset=<n>/``, replacing the folder."""
+    """Write one envelope per page under ``<path>/offset=<n>/`` (``path`` must not exist)."""
     pages = envelope_pages(df, order, page_size, resource_id)
-    pages.write.mode("overwrite").partitionBy("offset").text(path)
+    pages.write.mode("errorifexists").partitionBy("offset").text(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", quote: str = '"',
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """CSV keeping spaces; nulls are written as empty cells."""
     (df.write.mode(mode).option("header", header).option("sep", sep).option("quote", quote)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

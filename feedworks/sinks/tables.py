@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.sinks.versioned import write_version
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -24,9 +26,8 @@ def insert_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Drop, create and reload: the folder holds exactly ``df`` afterwards."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the table with exactly ``df``: a new version folder becomes the current one."""
+    return write_version(spark, df, path)
 
 
 def run_sql(spark: SparkSession, statements: list[str], views: dict[str, DataFrame]) -> DataFrame:

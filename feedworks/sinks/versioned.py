@@ -1,12 +1,16 @@
 """A dataset kept as numbered, immutable version folders.
 
-Each write goes to a new folder ``v=<n>`` next to the previous ones; a version counts as
-current once Spark's job commit has written its ``_SUCCESS`` marker.  Readers of the old
-version are never disturbed, and a failed write leaves the previous version current.
+Each write goes to a new folder ``v=<n>-<tag>`` next to the previous ones; a version counts
+once Spark's job commit has written its ``_SUCCESS`` marker.  Nothing is ever deleted:
+readers of an older version are never disturbed, a failed or retried write leaves at most an
+incomplete folder that readers ignore, and "replacing" a dataset means writing a newer
+version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,42 +19,60 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs_path(self, path: str):
+    def _path(self, path):
         jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
+        p = jvm.org.apache.hadoop.fs.Path(path) if isinstance(path, str) else path
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete versions, oldest first."""
-        fs, root = self._fs_path(self.root)
+    def complete_versions(self) -> list[tuple[int, str]]:
+        """(number, folder) of every complete version, oldest first."""
+        fs, root = self._path(self.root)
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name[2:]))
+            if not (status.isDirectory() and name.startswith("v=")):
+                continue
+            number = name[2:].split("-", 1)[0]
+            marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if number.isdigit() and fs.exists(marker):
+                found.append((int(number), f"{self.root}/{name}"))
         return sorted(found)
 
-    def version_path(self, number: int) -> str:
-        return f"{self.root}/v={number:06d}"
-
-    def current_path(self) -> str | None:
-        found = self.versions()
-        return self.version_path(found[-1]) if found else None
+    def current_path(self, before: int | None = None) -> str | None:
+        """Folder of the newest complete version (numbered below ``before`` when given)."""
+        found = [v for v in self.complete_versions() if before is None or v[0] < before]
+        return found[-1][1] if found else None
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        path = self.current_path(before)
         return self.spark.read.parquet(path) if path else None
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version and return its folder."""
-        found = self.versions()
-        path = self.version_path((found[-1] if found else 0) + 1)
+    def has_version(self, number: int) -> bool:
+        return any(n == number for n, _ in self.complete_versions())
+
+    def write(self, df: DataFrame, number: int | None = None,
+              partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new version (next number by default) and return its folder."""
+        if number is None:
+            found = self.complete_versions()
+            number = (found[-1][0] if found else 0) + 1
+        path = f"{self.root}/v={number:06d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the newest version under ``root`` and return it as stored."""
+    return spark.read.parquet(VersionedStore(spark, root).write(df))
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    current = VersionedStore(spark, root).read()
+    if current is None:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return current

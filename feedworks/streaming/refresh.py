@@ -1,11 +1,11 @@
 """Keep the daily city report current from city records arriving as files.
 
-Each micro-batch is merged into the current records, a table partitioned by report month:
-only the months the batch touches are rewritten (dynamic partition overwrite), keeping per
-(city, day) the row with the highest ``_id``, so replays, repeats and late corrections for
-old days all converge to the same state.  After the merge the latest day's snapshot and
-totals are republished.  Progress lives in the stream checkpoint; a batch re-run after a
-failure rewrites the same partitions with the same rows.
+Each micro-batch is merged into the current records (one row per city and report day, the
+row with the highest ``_id``), so replays, repeats and late corrections for old days all
+converge to the same state.  The merged state is written as a new version numbered by the
+batch, partitioned by report month so the snapshot read touches one month; a batch that
+already has its version (a re-run after a restart) is not merged twice, and nothing is
+deleted.  After the merge the latest day's snapshot and totals are republished.
 """
 
 from __future__ import annotations
@@ -16,30 +16,29 @@ from pyspark.sql.types import StructType
 
 from feedworks.operators.panel import DAY, RECORD_COLUMNS, SOURCE_COLUMNS, day_records, suppressed_totals, with_report_day
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
-from feedworks.sinks.tables import path_exists
+from feedworks.sinks.versioned import VersionedStore
 
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
 PART = "report_month"
 
 
-def merge_into_state(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
-    """Merge new rows into the month-partitioned records; only touched months are rewritten."""
+def merge_into_state(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
+    """Merge the batch into the records as state version ``batch_id + 1``."""
+    store = VersionedStore(spark, state_root)
+    if store.has_version(batch_id + 1):
+        return
     incoming = with_report_day(batch.select(*SOURCE_COLUMNS))
     incoming = incoming.withColumn(PART, F.date_format(DAY, "yyyy-MM"))
-    if path_exists(spark, state_path):
-        current = spark.read.parquet(state_path)
-        touched = incoming.select(PART).distinct()
-        candidates = current.join(touched, PART, "left_semi").select(*incoming.columns).unionByName(incoming)
-    else:
-        candidates = incoming
-    merged = day_records(candidates).checkpoint()  # cut the read of the partitions being replaced
-    (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(state_path))
+    current = store.read(before=batch_id + 1)
+    candidates = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    store.write(day_records(candidates).repartition(PART), number=batch_id + 1, partition_by=[PART])
 
 
-def publish_report(spark: SparkSession, state_path: str, publish_root: str) -> None:
+def publish_report(spark: SparkSession, state_root: str, publish_root: str) -> None:
     """Republish the latest day's per-city snapshot and the totals from the current records."""
-    state = spark.read.parquet(state_path)
+    state = VersionedStore(spark, state_root).read()
+    if state is None:
+        return
     latest = state.agg(F.max(DAY)).first()[0]
     if latest is None:
         return
@@ -51,7 +50,7 @@ def publish_report(spark: SparkSession, state_path: str, publish_root: str) -> N
     publish_branches(spark, entries, publish_root)
 
 
-def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType, state_path: str,
+def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType, state_root: str,
                         publish_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file available now (in batches of ``max_files_per_trigger`` files, or
     all at once), then return the published totals."""
@@ -63,8 +62,8 @@ def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into_state(spark, batch, state_path)
-        publish_report(spark, state_path, publish_root)
+        merge_into_state(spark, batch, batch_id, state_root)
+        publish_report(spark, state_root, publish_root)
 
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())

@@ -1,7 +1,8 @@
 """Load status updates arriving as files into a table, each update exactly once.
 
-Every micro-batch is written to its own partition ``batch_id=<n>`` with overwrite, so a
-retried batch replaces its own output instead of adding to it.  Updates already stored by
+Every micro-batch is written to its own partition ``batch_id=<n>``; a batch whose partition
+is already complete (a re-run after a restart) is skipped, so it is never added twice and
+nothing is deleted.  Updates already stored by
 earlier batches, or repeated within the batch, are dropped by ``status_id``.  The stream
 checkpoint records which files were consumed, so a restart neither loses nor repeats input.
 """
@@ -17,11 +18,14 @@ from feedworks.sinks.tables import path_exists
 
 def append_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                        key: str = "status_id") -> None:
+    target = f"{table_path}/batch_id={batch_id}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
     fresh = batch.dropDuplicates([key])
     if path_exists(spark, table_path):
         earlier = spark.read.parquet(table_path).filter(F.col("batch_id") != batch_id).select(key)
         fresh = fresh.join(earlier, key, "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    fresh.write.mode("append").parquet(target)
 
 
 def load_status_stream(spark: SparkSession, input_dir: str, schema: StructType, table_path: str,
