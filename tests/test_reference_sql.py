@@ -86,10 +86,15 @@ def test_matches_reference_sql(spark, sf001, con, job, sql):
     assert got == want, diff(want, got)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:6], ids=[job.__name__ for job, _ in CASES[:6]])
-def test_matches_on_odd_tables(spark, data_root, job, sql):
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    return duckdb_connection(f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_matches_on_odd_tables(spark, data_root, odd_con, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
-    want = duckdb_rows(duckdb_connection(odd), sql)
+    want = duckdb_rows(odd_con, sql)
     got = spark_rows(job(spark, odd))
     assert got == want, diff(want, got)
