@@ -124,3 +124,26 @@ def test_reachable_pages_and_reports_match_python(spark, sf001):
                     counts[name] = counts.get(name, 0) + 1
     got = {r["first_author_name"]: r["quotes_count"] for r in jobs.quote_page_author_report(spark, sf001).collect()}
     assert got == counts
+
+
+def test_vehicle_report_matches_python(spark, sf001):
+    from feedworks.plans import pages as jobs
+
+    rows = spark.read.parquet(f"{sf001}/site_pages.parquet").collect()
+    seeds = spark.read.parquet(f"{sf001}/crawl_seeds.parquet").collect()
+    hops, best = _python_reach(rows, [s["seed_url"] for s in seeds if s["spider"] == "motorcycles"])
+    counts = {}
+    for url in hops:
+        if url not in best:
+            continue
+        r = best[url][1]
+        root = parse_html(r["html"])
+        models = [row[2] for row in EXTRACTORS["listings"][0](r["page_id"], url, root)]
+        models += [row[2] for row in EXTRACTORS["cards"][0](r["page_id"], url, root)]
+        for model in models:
+            if model:
+                for kind, value in (("year", model.split(" ")[0]), ("model", model)):
+                    if value:
+                        counts[(kind, value)] = counts.get((kind, value), 0) + 1
+    got = {(r["kind"], r["value"]): r["n"] for r in jobs.vehicle_page_report(spark, sf001).collect()}
+    assert got == counts
