@@ -40,3 +40,58 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(City_Code), EqualTo(City_Code,5000)]" in plan
     plan = city.report_day_shift(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<Date:string>" in plan
+
+
+def _plan_nodes(df):
+    import json
+
+    return json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+
+
+BOUNDED_INPUTS = ("TakeOrderedAndProjectExec", "CollectLimitExec", "GlobalLimitExec")
+PASS_THROUGH = ("ProjectExec", "SortExec", "ShuffleExchangeExec", "WholeStageCodegenExec", "InputAdapter")
+
+
+def _unbounded_global_windows(nodes):
+    """Windows without a partition key whose input is not a limit or a per-partition count."""
+    found = []
+    for i, node in enumerate(nodes):
+        if not node["class"].endswith("WindowExec") or node.get("partitionSpec"):
+            continue
+        j = i + 1
+        while j < len(nodes) and nodes[j]["class"].split(".")[-1] in PASS_THROUGH:
+            j += 1
+        child = nodes[j]["class"].split(".")[-1] if j < len(nodes) else ""
+        counts_per_partition = "Aggregate" in child and "_part" in json_text(nodes[j])
+        if child not in BOUNDED_INPUTS and not counts_per_partition:
+            found.append(child)
+    return found
+
+
+def json_text(node):
+    import json
+
+    return json.dumps(node.get("groupingExpressions", ""))
+
+
+JVM_ONLY_JOBS = [city.daily_city_report, city.city_series_publish, city.city_metric_series_publish,
+                 city.city_cases_graphs, city.city_run_starts, city.city_row_positions, city.city_series_one,
+                 city.top_cities_by_cases, city.snapshot_json_rows, city.city_counter_quartiles,
+                 staff.table_export_to_documents, staff.staff_duplicate_ids, feeds.listing_normalize,
+                 feeds.feed_first_field, catalog.catalog_term_search, catalog.catalog_leaf_paths,
+                 catalog.catalog_collections_union]
+
+
+@pytest.mark.parametrize("job", JVM_ONLY_JOBS, ids=[j.__name__ for j in JVM_ONLY_JOBS])
+def test_plans_stay_distributed_and_jvm_side(spark, sf001, job):
+    nodes = _plan_nodes(job(spark, sf001))
+    classes = {n["class"].split(".")[-1] for n in nodes}
+    assert not classes & {"CartesianProductExec", "BroadcastNestedLoopJoinExec"}
+    assert not classes & {"BatchEvalPythonExec", "ArrowEvalPythonExec", "MapInPandasExec"}
+    assert _unbounded_global_windows(nodes) == []
+
+
+def test_window_check_flags_a_global_window(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/city_reports.parquet")
+    flagged = df.withColumn("n", F.row_number().over(Window.orderBy("_id")))
+    assert _unbounded_global_windows(_plan_nodes(flagged)) != []
