@@ -41,24 +41,50 @@ def link_edges(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     return links.join(fetches, "page_id").select("url", "target").distinct()
 
 
-def reachable_urls(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
+def multi_hop_paths(edges: DataFrame, steps: int) -> DataFrame:
+    """(url, target, d): targets reachable in exactly ``d`` links, for d = 1..steps, the least
+    ``d`` per pair.  Next links leave a page at most twice, so each page has at most
+    2 + 4 + ... + 2**steps rows here."""
+    one = edges.select("url", "target").distinct()
+    layers = [one.withColumn("d", F.lit(1))]
+    previous = one
+    for d in range(2, steps + 1):
+        nxt = (previous.alias("p").join(one.alias("e"), F.col("p.target") == F.col("e.url"))
+               .select(F.col("p.url").alias("url"), F.col("e.target").alias("target")).distinct())
+        layers.append(nxt.withColumn("d", F.lit(d)))
+        previous = nxt
+    paths = reduce(DataFrame.unionByName, layers).groupBy("url", "target").agg(F.min("d").alias("d"))
+    return paths.repartition("url").checkpoint()
+
+
+def reachable_urls(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None,
+                   steps_per_round: int = 4) -> DataFrame:
     """Breadth-first reach from ``seeds`` (column ``url``) over ``edges`` (url -> target).
 
-    Returns (url, hops) with the least hop count.  Each round joins only the newest frontier
-    to the edges, drops URLs already reached, and is checkpointed so lineage stays flat;
-    cycles end because a reached URL is never expanded twice.
+    Returns (url, hops) with the least hop count.  Each round expands the newest level by up
+    to ``steps_per_round`` links at once through precomputed multi-hop paths: a node first
+    seen at depth h + d (d <= steps) is reached through the level-h frontier, so the least
+    ``h + d`` over the paths is its exact hop count.  Only nodes at the deepest level found
+    continue.  Each round drops URLs already reached and is checkpointed, so lineage stays
+    flat and cycles end.
     """
     checkpoint_root(seeds.sparkSession)
+    steps = max(1, steps_per_round if max_hops is None else min(steps_per_round, max(max_hops, 1)))
+    paths = multi_hop_paths(edges, steps)
     frontier = seeds.select("url").distinct().withColumn("hops", F.lit(0)).checkpoint()
     rounds = [frontier]
-    hop = 0
-    while max_hops is None or hop < max_hops:
+    depth = 0
+    while max_hops is None or depth < max_hops:
         reached = reduce(DataFrame.unionByName, rounds).select("url")
-        step = (frontier.join(edges, "url").select(F.col("target").alias("url")).distinct()
-                .join(reached, "url", "left_anti").withColumn("hops", F.lit(hop + 1)).checkpoint())
+        step = (frontier.join(paths, "url")
+                .select(F.col("target").alias("url"), (F.col("hops") + F.col("d")).alias("hops")))
+        if max_hops is not None:
+            step = step.filter(F.col("hops") <= max_hops)
+        step = (step.groupBy("url").agg(F.min("hops").alias("hops"))
+                .join(reached, "url", "left_anti").checkpoint())
         if step.isEmpty():
             break
         rounds.append(step)
-        frontier = step
-        hop += 1
-    return reduce(DataFrame.unionByName, rounds)
+        depth += steps
+        frontier = step.filter(F.col("hops") == depth)
+    return reduce(DataFrame.unionByName, rounds).select("url", F.col("hops").cast("int").alias("hops"))
