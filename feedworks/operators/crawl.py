@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.html import extract
+from feedworks.operators.html import extract, extract_many
 from feedworks.session import checkpoint_root
 
 
@@ -34,11 +34,21 @@ def extract_usable(pages: DataFrame, kind: str, fetches: DataFrame | None = None
     return extract(successful(pages), kind).join(fetches.select("page_id"), "page_id", "left_semi")
 
 
+def extract_usable_many(pages: DataFrame, kinds: list[str], fetches: DataFrame) -> dict[str, DataFrame]:
+    """Several record kinds from one parse of every successful fetch, kept for used fetches."""
+    found = extract_many(successful(pages), kinds)
+    return {k: df.join(fetches.select("page_id"), "page_id", "left_semi") for k, df in found.items()}
+
+
+def edges_from_links(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Distinct (url, target) edges from next-link rows of the used fetches."""
+    return links.join(fetches, "page_id").select("url", "target").distinct()
+
+
 def link_edges(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """Distinct (url, target) next-link edges of the used fetches."""
     fetches = usable_fetches(pages) if fetches is None else fetches
-    links = extract_usable(pages, "next_links", fetches)
-    return links.join(fetches, "page_id").select("url", "target").distinct()
+    return edges_from_links(extract_usable(pages, "next_links", fetches), fetches)
 
 
 def multi_hop_paths(edges: DataFrame, steps: int) -> DataFrame:
