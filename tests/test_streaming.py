@@ -40,3 +40,15 @@ def test_status_load_once_across_restart(spark, sf001, tmp_path):
     parts[2].unionByName(parts[0]).write.parquet(f"{root}/input/c")  # some updates delivered again
     got = load_status_stream(spark, *args)
     assert spark_rows(got) == spark_rows(status.distinct())
+
+
+def test_status_batch_written_once_when_retried(spark, sf001, tmp_path):
+    from feedworks.streaming.status_load import append_new_updates
+
+    status = spark.read.parquet(f"{sf001}/travel_status.parquet")
+    table = str(tmp_path / "table")
+    append_new_updates(spark, status, 0, table)
+    append_new_updates(spark, status, 0, table)  # the same batch retried
+    append_new_updates(spark, status, 1, table)  # every update delivered again later
+    got = spark.read.parquet(table).drop("batch_id")
+    assert spark_rows(got) == spark_rows(status.distinct())
