@@ -19,14 +19,14 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, path):
+    def fs_path(self, path):
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(path) if isinstance(path, str) else path
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
     def complete_versions(self) -> list[tuple[int, str]]:
         """(number, folder) of every complete version, oldest first."""
-        fs, root = self._path(self.root)
+        fs, root = self.fs_path(self.root)
         if not fs.exists(root):
             return []
         found = []

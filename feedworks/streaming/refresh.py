@@ -2,14 +2,17 @@
 
 Each micro-batch is merged into the current records (one row per city and report day, the
 row with the highest ``_id``), so replays, repeats and late corrections for old days all
-converge to the same state.  The merged state is written as a new version numbered by the
-batch, partitioned by report month so the snapshot read touches one month; a batch that
-already has its version (a re-run after a restart) is not merged twice, and nothing is
-deleted.  After the merge the latest day's snapshot and totals are republished.
+converge to the same state.  State is kept by report month: a batch writes a new folder
+(numbered by the batch) holding only the months it touches, and a month's current data is
+its copy in the newest complete batch folder.  A batch that already has its folder (a re-run
+after a restart) is not merged twice, and nothing is deleted.  After the merge the latest
+day's snapshot and totals are republished, reading only the latest month.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,30 +23,62 @@ from feedworks.sinks.versioned import VersionedStore
 
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
 PART = "report_month"
+STATE_SCHEMA = ("_id bigint, City_Name string, City_Code string, Date string, Cumulative_verified_cases string, "
+                "Cumulated_recovered string, Cumulated_deaths string, Cumulated_number_of_tests string, "
+                "Cumulated_number_of_diagnostic_tests string, Cumulated_vaccinated string, fetched_at timestamp, "
+                f"{DAY} date, {PART} string")
+
+
+def current_months(spark: SparkSession, state_root: str, before: int | None = None) -> dict[str, str]:
+    """Month -> folder of its current records, from the newest complete batch holding it."""
+    store = VersionedStore(spark, state_root)
+    found: dict[str, str] = {}
+    for number, folder in reversed(store.complete_versions()):
+        if before is not None and number >= before:
+            continue
+        fs, path = store.fs_path(folder)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PART}="):
+                found.setdefault(name[len(PART) + 1:], f"{folder}/{name}")
+    return found
+
+
+def read_months(spark: SparkSession, months: dict[str, str]) -> DataFrame | None:
+    """The given months' records: one scan per batch folder that holds any of them."""
+    by_folder: dict[str, list[str]] = {}
+    for path in months.values():
+        by_folder.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    parts = [spark.read.schema(STATE_SCHEMA).option("basePath", folder).parquet(*paths)
+             for folder, paths in sorted(by_folder.items())]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def merge_into_state(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
-    """Merge the batch into the records as state version ``batch_id + 1``."""
+    """Merge the batch into the months it touches, written as batch folder ``batch_id + 1``."""
     store = VersionedStore(spark, state_root)
     if store.has_version(batch_id + 1):
         return
     incoming = with_report_day(batch.select(*SOURCE_COLUMNS))
     incoming = incoming.withColumn(PART, F.date_format(DAY, "yyyy-MM"))
-    current = store.read(before=batch_id + 1)
-    candidates = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    # at most one key per month of the reporting span reaches the driver
+    touched = {r[0] for r in incoming.select(PART).distinct().collect()}
+    if not touched:
+        return
+    current = current_months(spark, state_root, before=batch_id + 1)
+    base = read_months(spark, {m: p for m, p in current.items() if m in touched})
+    candidates = incoming if base is None else base.select(*incoming.columns).unionByName(incoming)
     store.write(day_records(candidates).repartition(PART), number=batch_id + 1, partition_by=[PART])
 
 
 def publish_report(spark: SparkSession, state_root: str, publish_root: str) -> None:
     """Republish the latest day's per-city snapshot and the totals from the current records."""
-    state = VersionedStore(spark, state_root).read()
-    if state is None:
-        return
-    latest = state.agg(F.max(DAY)).first()[0]
-    if latest is None:
+    months = current_months(spark, state_root)
+    if not months:
         return
-    # the month literal prunes the scan to one partition
-    snapshot = state.filter((F.col(PART) == F.lit(latest.strftime("%Y-%m"))) & (F.col(DAY) == F.lit(latest)))
+    last_month = max(months)
+    state = read_months(spark, {last_month: months[last_month]})
+    snapshot = state.filter(F.col(DAY) == state.select(F.max(DAY)).scalar())
     entries = to_entries(snapshot, "cities", "City_Code", RECORD_COLUMNS).unionByName(
         to_entries(suppressed_totals(snapshot), "totals", "metric",
                    ["metric", "total", "n_suppressed", "last_update"]))
