@@ -14,33 +14,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.operators.sizing import parse_bytes, partitions_for
 from feedworks.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def range_partition_count(df: DataFrame) -> int:
-    """Partitions for a range shuffle of ``df``: enough that each holds about the advisory
-    partition size (from the optimizer's size estimate), and never fewer than the session's
-    shuffle partitions.  A range shuffle with an explicit count is not coalesced later, so it
-    is sized here from the data rather than left at a fixed number."""
+    """Partitions for a range shuffle of ``df``: about the advisory partition size each (from
+    the optimizer's size estimate), never fewer than the session's shuffle partitions.  A
+    range shuffle with an explicit count is not coalesced later, so it is sized here from the
+    data rather than left at a fixed number."""
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
-    target = _parse_bytes(advisory)
-    try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: fall back to the session setting
-        return floor
-    return max(floor, min(-(-estimate // target), 1_000_000))
-
-
-def _parse_bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    text = text.strip().lower()
-    digits = "".join(ch for ch in text if ch.isdigit())
-    unit = text[len(digits):].strip() or "b"
-    return int(digits) * units.get(unit, 1)
+    target = parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    return partitions_for(df, target, floor)
 
 
 def with_positions(df: DataFrame, order: list[str], by: list[str] | None = None,
