@@ -281,11 +281,15 @@ def city_records_ingest(spark: SparkSession, tables_dir: str, out_root: str | No
     """
     root = out_root or work_dir(spark, "city_records_ingest")
     landed = write_version(spark, _reports(spark, tables_dir), f"{root}/raw").dropDuplicates(["_id"])
-    landed = landed.withColumn(DAY, report_date("Date"))
-    write_version(spark, landed.filter(F.col(DAY).isNull()).drop(DAY), f"{root}/quarantine")
-    typed = landed.filter(F.col(DAY).isNotNull()).select(
-        "_id", "City_Name", "City_Code", DAY, *[parse_counter(c).alias(c) for c in COUNTERS], "fetched_at")
-    return write_version(spark, typed, f"{root}/typed")
+    # feeds both the quarantine and the typed table; recomputable from the landed files
+    landed = landed.withColumn(DAY, report_date("Date")).persist()
+    try:
+        write_version(spark, landed.filter(F.col(DAY).isNull()).drop(DAY), f"{root}/quarantine")
+        typed = landed.filter(F.col(DAY).isNotNull()).select(
+            "_id", "City_Name", "City_Code", DAY, *[parse_counter(c).alias(c) for c in COUNTERS], "fetched_at")
+        return write_version(spark, typed, f"{root}/typed")
+    finally:
+        landed.unpersist()
 
 
 def city_envelope_roundtrip(spark: SparkSession, tables_dir: str, out_root: str | None = None,
