@@ -39,3 +39,13 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out"), schema="a string, b string, c double")
     assert sorted(map(tuple, back.collect()), key=str) == sorted([(" padded ", None, 1.5), (None, "x", None)], key=str)
+
+
+def test_generated_rows_ignore_partitioning(spark):
+    from feedworks.sources.generated import generate_rows
+
+    a = {tuple(r) for r in generate_rows(spark, 1001, width=30, seed=7, partitions=1).collect()}
+    b = {tuple(r) for r in generate_rows(spark, 1001, width=30, seed=7, partitions=9).collect()}
+    assert a == b and len(a) == 1001
+    assert all(-100 <= v <= 100 and len(t) == 30 and t.isascii() and t.islower() for _, v, t in a)
+    assert {i for i, _, _ in a} == set(range(1001))
