@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from feedworks.operators.panel import DAY, RECORD_COLUMNS, SOURCE_COLUMNS, day_records, suppressed_totals, with_report_day
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
 from feedworks.sinks.versioned import VersionedStore
+from feedworks.streaming.files import run_each_batch, stream_files
 
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
 PART = "report_month"
@@ -89,10 +90,7 @@ def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType,
                         publish_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file available now (in batches of ``max_files_per_trigger`` files, or
     all at once), then return the published totals."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(input_dir)
+    stream = stream_files(spark, input_dir, schema, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -100,7 +98,5 @@ def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType,
         merge_into_state(spark, batch, batch_id, state_root)
         publish_report(spark, state_root, publish_root)
 
-    query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_each_batch(stream, on_batch, checkpoint_dir)
     return read_branch(spark, publish_root, "totals", TOTALS_SCHEMA).drop("entry")

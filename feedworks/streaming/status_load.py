@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.sinks.tables import path_exists
+from feedworks.streaming.files import run_each_batch, stream_files
 
 
 def append_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
@@ -32,13 +33,8 @@ def load_status_stream(spark: SparkSession, input_dir: str, schema: StructType,
                        checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Consume every file available now, ``max_files_per_trigger`` files per batch (all when
     None); return the loaded table."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(input_dir)
-    query = (stream.writeStream
-             .foreachBatch(lambda batch, batch_id: append_new_updates(spark, batch, batch_id, table_path))
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    stream = stream_files(spark, input_dir, schema, max_files_per_trigger)
+    run_each_batch(stream, lambda batch, batch_id: append_new_updates(spark, batch, batch_id, table_path),
+                   checkpoint_dir)
     columns = [f.name for f in schema.fields]
     return spark.read.parquet(table_path).select(*columns)
