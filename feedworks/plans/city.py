@@ -157,6 +157,14 @@ SELECT s.City_Code, s.City_Name, p.pop_total AS population,
                   for k, c in _RATE_COUNTERS.items())}
 FROM snap s JOIN city_population p ON TRY_CAST(s.City_Code AS BIGINT) = p.city_code"""
 
+_INCREMENT_METRICS = ["Cumulative_verified_cases", "Cumulated_deaths"]
+CITY_DAILY_INCREMENTS_SQL = f"""WITH {_RECORDS},
+cells AS ({" UNION ALL ".join(f"SELECT '{m}' AS metric, City_Code, d, {_num(m)} AS value FROM rec" for m in _INCREMENT_METRICS)}),
+kept AS (SELECT * FROM cells WHERE value IS NOT NULL),
+seq AS (SELECT *, lag(value) OVER w AS prev_value, lag(d) OVER w AS prev_d FROM kept
+        WINDOW w AS (PARTITION BY metric, City_Code ORDER BY d))
+SELECT metric, City_Code, d AS Date, value, prev_d AS previous_date, value - prev_value AS increment FROM seq"""
+
 SNAPSHOT_JSON_ROWS_SQL = f"""WITH {_SNAPSHOT}
 SELECT City_Code, [{", ".join(f"CAST({c} AS VARCHAR)" for c in RECORD_COLUMNS)}] AS cells,
        CAST(to_json(struct_pack({", ".join(f"{c} := {c}" for c in RECORD_COLUMNS)})) AS VARCHAR) AS json
@@ -315,6 +323,26 @@ def city_per_capita_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(snapshot["City_Code"], snapshot["City_Name"], F.col("pop_total").alias("population"), *rates)
 
 
+def city_daily_increments(spark: SparkSession, tables_dir: str,
+                          metrics: list[str] | None = None) -> DataFrame:
+    """New cases and deaths per city and report day: each numeric cumulative value minus the
+    city's previous numeric value of that counter (null for its first one).
+
+    Suppressed and junk cells are left out rather than read as zero, so an increment may span
+    several days; ``previous_date`` says from which day.  The window runs per city and counter
+    over deduplicated day records, so a group holds at most one row per report day.
+    """
+    metrics = metrics or _INCREMENT_METRICS
+    records = day_records(with_report_day(_reports(spark, tables_dir)))
+    cells = records.unpivot(["City_Code", DAY], metrics, "metric", "cell")
+    kept = cells.select("metric", "City_Code", DAY, counter_value("cell").alias("value")).filter(
+        F.col("value").isNotNull())
+    w = Window.partitionBy("metric", "City_Code").orderBy(DAY)
+    return kept.select("metric", "City_Code", F.col(DAY).alias("Date"), "value",
+                       F.lag(DAY).over(w).alias("previous_date"),
+                       (F.col("value") - F.lag("value").over(w)).alias("increment"))
+
+
 def city_latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's newest record by (date, _id), whatever day it is."""
     valid = with_report_day(_reports(spark, tables_dir))
