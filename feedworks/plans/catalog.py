@@ -65,6 +65,17 @@ SELECT collection, doc_id, {_PRODUCT_COLS}
 FROM (SELECT *, {_BODY} AS b FROM cur) WHERE collection LIKE 'products%'"""
 
 
+CATALOG_VERSION_GAPS_SQL = """WITH per AS (
+  SELECT collection, doc_id, version, count(DISTINCT source) AS bodies FROM catalog_docs
+  GROUP BY collection, doc_id, version),
+doc AS (SELECT collection, doc_id, count(*) AS n_versions, max(version) AS max_version,
+               list_sort(list(version) FILTER (WHERE bodies > 1)) AS conflicting_versions
+        FROM per GROUP BY collection, doc_id)
+SELECT collection, doc_id, n_versions, max_version, max_version - n_versions AS n_missing,
+       coalesce(conflicting_versions, []) AS conflicting_versions
+FROM doc WHERE max_version <> n_versions OR len(coalesce(conflicting_versions, [])) > 0"""
+
+
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_docs")
 
@@ -126,3 +137,21 @@ def catalog_description_contains(spark: SparkSession, tables_dir: str, text: str
     description = string_field(F.try_parse_json("source"), "description")
     return current.filter(F.coalesce(description.contains(text), F.lit(False))).select(*KEY)
 
+
+
+def catalog_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose version numbers skip some (1..max not all present) or repeat one with a
+    different body: what a retried or lost write leaves in the change log.
+
+    Two aggregates with map-side combining: per (document, version), then per document; a
+    document's row carries only its conflicting version numbers.
+    """
+    per_version = _changes(spark, tables_dir).groupBy(*KEY, "version").agg(
+        F.count_distinct("source").alias("bodies"))
+    per_doc = per_version.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_versions"), F.max("version").alias("max_version"),
+        F.array_sort(F.collect_list(F.when(F.col("bodies") > 1, F.col("version")))).alias("conflicting_versions"))
+    flagged = (F.col("max_version") != F.col("n_versions")) | (F.size("conflicting_versions") > 0)
+    return per_doc.filter(flagged).select(
+        *KEY, "n_versions", "max_version", (F.col("max_version") - F.col("n_versions")).alias("n_missing"),
+        "conflicting_versions")

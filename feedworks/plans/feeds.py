@@ -251,6 +251,19 @@ def listing_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.count(F.lit(1)).alias("n"))
 
 
+def listing_price_by_year(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Lowest, approximate median and highest asking price per model year.
+
+    The median is ``percentile_approx`` (rank error at most n / accuracy): a mergeable sketch
+    per partition, so a popular year never gathers all its prices in one task.
+    """
+    typed = normalize_listings(_listings(spark, tables_dir))
+    priced = typed.filter(F.col("year").isNotNull() & F.col("price").isNotNull())
+    return priced.groupBy("year").agg(
+        F.min("price").alias("min_price"), F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
+        F.max("price").alias("max_price"), F.count(F.lit(1)).alias("n"))
+
+
 def classify_option(text) -> F.Column:
     """The field an option text belongs to, by the first matching rule."""
     t = strip_spaces(text)

@@ -59,3 +59,19 @@ def test_upsert_is_idempotent(spark, sf001, tmp_path):
     again = {tuple(r) for r in catalog.catalog_upsert(spark, sf001, store_root=root).collect()}
     assert first == again
     assert len(first) == len(_current(spark, sf001))
+
+
+def test_version_gaps_on_invented_log(spark, tmp_path):
+    import datetime as dt
+
+    when = dt.datetime(2021, 1, 1)
+    rows = [  # made-up change log: d1 skips version 2, d2 repeats version 2 with another body
+        (1, "products", "d1", 1, when, '{"name": "a"}'), (2, "products", "d1", 3, when, '{"name": "b"}'),
+        (3, "products", "d2", 1, when, '{"name": "c"}'), (4, "products", "d2", 2, when, '{"name": "d"}'),
+        (5, "products", "d2", 2, when, '{"name": "e"}'), (6, "products", "d3", 1, when, '{"name": "f"}'),
+        (7, "products", "d3", 1, when, '{"name": "f"}'), (8, "schools", "d1", 1, when, '{"name": "g"}')]
+    schema = "change_id bigint, collection string, doc_id string, version bigint, written_at timestamp, source string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "catalog_docs.parquet"))
+    got = {(r["collection"], r["doc_id"]): (r["n_versions"], r["max_version"], r["n_missing"], list(r["conflicting_versions"]))
+           for r in catalog.catalog_version_gaps(spark, str(tmp_path)).collect()}
+    assert got == {("products", "d1"): (2, 3, 1, []), ("products", "d2"): (2, 2, 0, [2])}

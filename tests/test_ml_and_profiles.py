@@ -48,3 +48,22 @@ def test_quartiles_within_rank_bound(spark, sf001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_price_by_year_within_rank_bound(spark, sf001):
+    from feedworks.plans import feeds
+
+    rows = feeds.normalize_listings(feeds._listings(spark, sf001)).collect()
+    by_year = {}
+    for r in rows:
+        if r["year"] is not None and r["price"] is not None:
+            by_year.setdefault(r["year"], []).append(r["price"])
+    got = {r["year"]: r for r in feeds.listing_price_by_year(spark, sf001).collect()}
+    assert set(got) == set(by_year)
+    for year, prices in by_year.items():
+        prices.sort()
+        r = got[year]
+        assert (r["min_price"], r["max_price"], r["n"]) == (prices[0], prices[-1], len(prices))
+        target = math.ceil(0.5 * len(prices))
+        ranks = [i + 1 for i, p in enumerate(prices) if p == r["median_price"]]
+        assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(prices))
