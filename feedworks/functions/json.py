@@ -21,6 +21,7 @@ def variant_type(v) -> Column:
 
 
 def is_object(v) -> Column:
+    """True when the variant holds a JSON object (false for null, arrays and scalars)."""
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 

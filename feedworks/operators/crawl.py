@@ -12,6 +12,7 @@ from feedworks.session import checkpoint_root
 
 
 def successful(pages: DataFrame) -> DataFrame:
+    """Fetches with status 200 and an html body."""
     return pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 

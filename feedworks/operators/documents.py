@@ -88,6 +88,7 @@ def leaf_json(leaf: Column | str) -> Column:
 
 
 def glob_filter(col: str, pattern: str) -> Column:
+    """Rows whose ``col`` matches the name pattern (``*`` is any run, all else literal)."""
     return F.col(col).rlike(glob_regex(pattern))
 
 

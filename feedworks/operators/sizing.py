@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def parse_bytes(text: str) -> int:
+    """Bytes of a Spark size setting such as ``64MB`` or ``128m``."""
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
     text = text.strip().lower()
     digits = "".join(ch for ch in text if ch.isdigit())

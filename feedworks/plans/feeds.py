@@ -240,6 +240,7 @@ def normalize_listings(listings: DataFrame) -> DataFrame:
 
 
 def listing_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fields of every parsed listing export line."""
     return normalize_listings(_listings(spark, tables_dir))
 
 

@@ -23,6 +23,7 @@ def _plain(value):
 
 
 def batch_id(rows: list[dict]) -> str:
+    """An id derived from the batch content, equal for every re-send of the same rows."""
     text = json.dumps(rows, ensure_ascii=False, sort_keys=True, default=_plain)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 

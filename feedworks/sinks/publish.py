@@ -39,6 +39,7 @@ def publish_branches(spark: SparkSession, entries: DataFrame, root: str) -> str:
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All entries of the current published tree."""
     store = VersionedStore(spark, root)
     current = store.read()
     if current is None:

@@ -72,6 +72,7 @@ def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version under ``root``."""
     current = VersionedStore(spark, root).read()
     if current is None:
         raise FileNotFoundError(f"no complete version under {root}")

@@ -19,6 +19,7 @@ from feedworks.streaming.files import run_each_batch, stream_files
 
 def append_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                        key: str = "status_id") -> None:
+    """Store one batch as partition ``batch_id=<n>``, unless a complete copy exists; updates already stored are dropped."""
     target = f"{table_path}/batch_id={batch_id}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
