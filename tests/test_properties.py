@@ -36,3 +36,37 @@ def test_positions_ignore_partitioning(spark, keys, partitions):
     want = {(r["k"], r["o"]): r["p"] for r in df.select(
         "k", "o", (F.row_number().over(Window.partitionBy("k").orderBy("o")) - 1).alias("p")).collect()}
     assert got == want
+
+
+FEED_SCHEMA = ("_id bigint, City_Name string, City_Code string, Date string, Cumulative_verified_cases string, "
+               "Cumulated_recovered string, Cumulated_deaths string, Cumulated_number_of_tests string, "
+               "Cumulated_number_of_diagnostic_tests string, Cumulated_vaccinated string, fetched_at timestamp")
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(assignment=st.lists(st.integers(min_value=0, max_value=2), min_size=14, max_size=14),
+       order=st.permutations([0, 1, 2]))
+def test_stream_refresh_equals_batch_for_any_split(spark, tmp_path_factory, assignment, order):
+    import datetime as dt
+
+    from feedworks.plans import city
+    from feedworks.streaming.refresh import refresh_city_report
+    from tests.rows import spark_rows
+
+    root = tmp_path_factory.mktemp("split")
+    when = dt.datetime(2021, 1, 5)
+    cells = ["5", "<15", None, "7", "", "12", "0"]
+    # a small made-up feed: late corrections (higher _id, same city and day), repeats, a bad date
+    rows = [(i, f"c{i % 3}", f"{i % 3}", f"2021-01-0{1 + i % 4}" if i != 13 else "2021-01-32",
+             cells[i % 7], None, cells[(i + 3) % 7], None, None, cells[(i + 5) % 7], when) for i in range(13)]
+    rows.append(rows[4])
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    files = [[r for r, a in zip(rows, assignment) if a == k] for k in range(3)]
+    args = (str(root / "input" / "*"), feed.schema, str(root / "state"), str(root / "pub"), str(root / "ckpt"))
+    got = None
+    for k in order:  # files arrive in any order, with a restart after each
+        spark.createDataFrame(files[k], FEED_SCHEMA).write.parquet(str(root / "input" / f"f{k}"))
+        got = refresh_city_report(spark, *args)
+    (root / "tables").mkdir()
+    feed.write.parquet(str(root / "tables" / "city_reports.parquet"))
+    assert spark_rows(got) == spark_rows(city.daily_city_report(spark, str(root / "tables")))
