@@ -3,6 +3,8 @@
 import json
 import re
 
+import pytest
+
 from feedworks.plans import catalog
 
 
@@ -27,7 +29,9 @@ def _leaves(value, path=""):
         yield path, value
 
 
-def test_leaf_paths_match_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_leaf_paths_match_python(spark, data_root, tables):
+    sf001 = f"{data_root}/{tables}"
     want = set()
     for key, r in _current(spark, sf001).items():
         for path, value in _leaves(json.loads(r["source"])):
@@ -37,7 +41,9 @@ def test_leaf_paths_match_python(spark, sf001):
     assert got == want
 
 
-def test_term_search_matches_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_term_search_matches_python(spark, data_root, tables):
+    sf001 = f"{data_root}/{tables}"
     terms = ["waterproof", "café"]
     want = {}
     for key, r in _current(spark, sf001).items():

@@ -101,9 +101,11 @@ def _python_reach(rows, seeds):
     return hops, best
 
 
-def test_reachable_pages_and_reports_match_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_reachable_pages_and_reports_match_python(spark, data_root, tables):
     from feedworks.plans import pages as jobs
 
+    sf001 = f"{data_root}/{tables}"
     rows = spark.read.parquet(f"{sf001}/site_pages.parquet").collect()
     seeds = spark.read.parquet(f"{sf001}/crawl_seeds.parquet").collect()
     hops, best = _python_reach(rows, [s["seed_url"] for s in seeds])
@@ -126,9 +128,11 @@ def test_reachable_pages_and_reports_match_python(spark, sf001):
     assert got == counts
 
 
-def test_vehicle_report_matches_python(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_vehicle_report_matches_python(spark, data_root, tables):
     from feedworks.plans import pages as jobs
 
+    sf001 = f"{data_root}/{tables}"
     rows = spark.read.parquet(f"{sf001}/site_pages.parquet").collect()
     seeds = spark.read.parquet(f"{sf001}/crawl_seeds.parquet").collect()
     hops, best = _python_reach(rows, [s["seed_url"] for s in seeds if s["spider"] == "motorcycles"])
