@@ -25,7 +25,8 @@ def conform_to_schema(df: DataFrame, schema: StructType, space_matches_underscor
 
     Columns match by exact name, else (optionally) with ``_`` in the target standing for a
     space in the source; a missing column becomes a typed null; extra columns are dropped.
-    Arrays and structs bound for a text column are JSON-encoded rather than lost.
+    Arrays and structs bound for a text column are JSON-encoded rather than lost; a value that
+    does not convert to the target type becomes null instead of failing the load.
     """
     by_name = {f.name: f for f in df.schema.fields}
     out = []
@@ -38,5 +39,5 @@ def conform_to_schema(df: DataFrame, schema: StructType, space_matches_underscor
         elif isinstance(target.dataType, StringType) and isinstance(source.dataType, (ArrayType, MapType, StructType)):
             out.append(F.to_json(F.col(f"`{source.name}`")).alias(target.name))
         else:
-            out.append(F.col(f"`{source.name}`").cast(target.dataType).alias(target.name))
+            out.append(F.col(f"`{source.name}`").try_cast(target.dataType).alias(target.name))
     return df.select(*out)

@@ -71,8 +71,9 @@ def test_conform_to_schema(spark):
 
     from feedworks.functions.types import conform_to_schema
 
-    df = spark.createDataFrame([("m", ["a", "b"], "5", "x")], "model string, `all info` array<string>, n string, extra string")
+    df = spark.createDataFrame([("m", ["a", "b"], "5", "x"), ("k", None, "5 cc", "y")],
+                               "model string, `all info` array<string>, n string, extra string")
     target = StructType([StructField("model", StringType()), StructField("all_info", StringType()),
                          StructField("n", IntegerType()), StructField("color", StringType())])
-    row = conform_to_schema(df, target).first()
-    assert tuple(row) == ("m", '["a","b"]', 5, None)
+    rows = sorted(tuple(r) for r in conform_to_schema(df, target).collect())
+    assert rows == [("k", None, None, None), ("m", '["a","b"]', 5, None)]
