@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.request
 from collections.abc import Iterator
 
@@ -38,6 +39,18 @@ def fetch_page(url: str) -> dict:
         return json.loads(stream.read().decode("utf-8"))
 
 
+def fetch_with_retries(url: str, max_tries: int = 3, wait_seconds: float = 2.0) -> dict:
+    """``fetch_page`` retried on any error, waiting a little longer after each failure."""
+    for attempt in range(max_tries):
+        try:
+            return fetch_page(url)
+        except Exception:  # a failed fetch is retried; the last failure fails the task
+            if attempt + 1 == max_tries:
+                raise
+            time.sleep(wait_seconds * (attempt + 1))
+    raise ValueError("max_tries must be at least 1")
+
+
 def _dig(doc: dict, dotted: str):
     for part in dotted.split("."):
         doc = doc[part]
@@ -54,10 +67,11 @@ class PagedJsonReader(DataSourceReader):
         self.url = options["url"]
         self.records_path = options.get("records_path", "result.records")
         self.pages_per_partition = int(options.get("pages_per_partition", "4"))
+        self.max_tries = int(options.get("max_tries", "3"))
         self.schema = schema
 
     def partitions(self):
-        first = fetch_page(self.url.format(offset=0))
+        first = fetch_with_retries(self.url.format(offset=0), self.max_tries)
         result = first["result"]
         limit, total = int(result["limit"]), int(result["total"])
         offsets = list(range(0, total, limit)) or [0]
@@ -72,7 +86,7 @@ class PagedJsonReader(DataSourceReader):
         arrow_schema = to_arrow_schema(self.schema)
         stamps = [f.name for f in self.schema.fields if isinstance(f.dataType, TimestampType)]
         for offset in partition.offsets:
-            records = _dig(fetch_page(self.url.format(offset=offset)), self.records_path)
+            records = _dig(fetch_with_retries(self.url.format(offset=offset), self.max_tries), self.records_path)
             for record in records:
                 for name in stamps:
                     if record.get(name) is not None:
