@@ -265,6 +265,26 @@ def listing_price_by_year(spark: SparkSession, tables_dir: str, accuracy: int =
         F.max("price").alias("max_price"), F.count(F.lit(1)).alias("n"))
 
 
+LISTING_FEED_DUPLICATES_SQL = _LISTINGS + """
+SELECT model, price, all_info, engine, mileage, gears, color, count(*) AS n_copies,
+       count(DISTINCT export_file) AS n_files, min(export_file) AS first_file, max(export_file) AS last_file
+FROM listings GROUP BY ALL HAVING count(*) > 1"""
+
+
+def listing_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings exported more than once (same seven fields, nulls equal): how many copies, in
+    how many export files, and the first and last of those files by name.
+
+    One aggregate keyed by the listing; no group is gathered into a list, so a listing
+    re-exported in every file still costs one combined row per map task.
+    """
+    listings = _listings(spark, tables_dir)
+    return (listings.groupBy(*LISTING_FIELDS)
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("export_file").alias("n_files"),
+                 F.min("export_file").alias("first_file"), F.max("export_file").alias("last_file"))
+            .filter(F.col("n_copies") > 1))
+
+
 def classify_option(text) -> F.Column:
     """The field an option text belongs to, by the first matching rule."""
     t = strip_spaces(text)

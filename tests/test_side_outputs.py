@@ -58,3 +58,16 @@ def test_feed_jobs_quarantine_and_store_documents(spark, sf001, tmp_path):
 def test_feed_export_holds_each_listing_once(spark, sf001, tmp_path):
     back = feeds.listing_feed_export(spark, sf001, out_root=str(tmp_path))
     assert back.count() == back.select("line_id").distinct().count()
+
+
+def test_listing_duplicates_on_invented_exports(spark, tmp_path):
+    # made-up export lines: one listing in two files (and twice in one), one listing once
+    a = '{"model": "2009\' Quenda", "price": "₪1,000", "all info": ["x"], "engine": null, "mileage": null, "gears": null, "color": null}'
+    b = '{"model": "2010\' Varnok", "price": "₪2,000"}'
+    lines = [(1, "motorcycles", "m_1.jl", 1, a), (2, "motorcycles", "m_1.jl", 2, a), (3, "motorcycles", "m_2.json", 1, "["),
+             (4, "motorcycles", "m_2.json", 2, a + ","), (5, "motorcycles", "m_2.json", 3, b), (6, "motorcycles", "m_2.json", 4, "]")]
+    spark.createDataFrame(lines, "line_id bigint, spider string, export_file string, line_no int, line string") \
+        .write.parquet(str(tmp_path / "feed_lines.parquet"))
+    rows = feeds.listing_feed_duplicates(spark, str(tmp_path)).collect()
+    assert [(r["model"], r["n_copies"], r["n_files"], r["first_file"], r["last_file"]) for r in rows] == \
+        [("2009' Quenda", 3, 2, "m_1.jl", "m_2.json")]
