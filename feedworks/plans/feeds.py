@@ -285,6 +285,22 @@ def listing_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("n_copies") > 1))
 
 
+QUOTE_FEED_DUPLICATES_SQL = _QUOTES.replace("SELECT line_id, ", "SELECT line_id, export_file, ") + """
+SELECT author, text, count(*) AS n_copies, count(DISTINCT export_file) AS n_files,
+       min(export_file) AS first_file, max(export_file) AS last_file
+FROM quotes GROUP BY author, text HAVING count(*) > 1"""
+
+
+def quote_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes exported more than once (same author and text, nulls equal): copies, export
+    files, and the first and last of those files by name."""
+    quotes = quote_rows(export_objects(_lines(spark, tables_dir), "quotes"))
+    return (quotes.groupBy("author", "text")
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("export_file").alias("n_files"),
+                 F.min("export_file").alias("first_file"), F.max("export_file").alias("last_file"))
+            .filter(F.col("n_copies") > 1))
+
+
 def classify_option(text) -> F.Column:
     """The field an option text belongs to, by the first matching rule."""
     t = strip_spaces(text)

@@ -72,6 +72,7 @@ CASES = [
     (city.city_daily_increments, city.CITY_DAILY_INCREMENTS_SQL),
     (catalog.catalog_version_gaps, catalog.CATALOG_VERSION_GAPS_SQL),
     (feeds.listing_feed_duplicates, feeds.LISTING_FEED_DUPLICATES_SQL),
+    (feeds.quote_feed_duplicates, feeds.QUOTE_FEED_DUPLICATES_SQL),
     (status.destination_status_changes, status.DESTINATION_STATUS_CHANGES_SQL),
     (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
 ]

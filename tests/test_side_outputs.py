@@ -71,3 +71,14 @@ def test_listing_duplicates_on_invented_exports(spark, tmp_path):
     rows = feeds.listing_feed_duplicates(spark, str(tmp_path)).collect()
     assert [(r["model"], r["n_copies"], r["n_files"], r["first_file"], r["last_file"]) for r in rows] == \
         [("2009' Quenda", 3, 2, "m_1.jl", "m_2.json")]
+
+
+def test_quote_duplicates_on_invented_exports(spark, tmp_path):
+    # made-up export lines: one quote in two files, an escaped and a raw copy of the same text
+    q = '{"author": "Ada", "text": "\\u201cHi\\u201d"}'
+    raw = '{"author": "Ada", "text": "“Hi”"}'
+    lines = [(1, "quotes", "q_1.jl", 1, q), (2, "quotes", "q_2.jl", 1, raw), (3, "quotes", "q_2.jl", 2, '{"author": "Bo", "text": "x"}')]
+    spark.createDataFrame(lines, "line_id bigint, spider string, export_file string, line_no int, line string") \
+        .write.parquet(str(tmp_path / "feed_lines.parquet"))
+    rows = feeds.quote_feed_duplicates(spark, str(tmp_path)).collect()
+    assert [(r["author"], r["text"], r["n_copies"], r["n_files"]) for r in rows] == [("Ada", "“Hi”", 2, 2)]
