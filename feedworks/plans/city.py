@@ -165,6 +165,15 @@ seq AS (SELECT *, lag(value) OVER w AS prev_value, lag(d) OVER w AS prev_d FROM
         WINDOW w AS (PARTITION BY metric, City_Code ORDER BY d))
 SELECT metric, City_Code, d AS Date, value, prev_d AS previous_date, value - prev_value AS increment FROM seq"""
 
+CITY_NAME_VARIANTS_SQL = """WITH names AS (
+  SELECT City_Code, City_Name AS name, 'feed' AS source, count(*) AS n_rows FROM city_reports
+  GROUP BY City_Code, City_Name
+  UNION ALL
+  SELECT f.City_Code, p.city_name, 'population', 1 FROM city_population p
+  JOIN (SELECT DISTINCT City_Code FROM city_reports) f ON TRY_CAST(f.City_Code AS BIGINT) = p.city_code),
+multi AS (SELECT City_Code FROM names GROUP BY City_Code HAVING count(DISTINCT name) > 1)
+SELECT n.* FROM names n JOIN multi m USING (City_Code)"""
+
 SNAPSHOT_JSON_ROWS_SQL = f"""WITH {_SNAPSHOT}
 SELECT City_Code, [{", ".join(f"CAST({c} AS VARCHAR)" for c in RECORD_COLUMNS)}] AS cells,
        CAST(to_json(struct_pack({", ".join(f"{c} := {c}" for c in RECORD_COLUMNS)})) AS VARCHAR) AS json
@@ -343,6 +352,27 @@ def city_daily_increments(spark: SparkSession, tables_dir: str,
                        (F.col("value") - F.lag("value").over(w)).alias("increment"))
 
 
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City codes written with more than one name, across reports or against the population
+    table (matched by numeric code): each spelling, where it comes from and its row count.
+
+    These are the names the exact-name population join misses.  Names are counted per code
+    with map-side combining; only codes with two or more spellings are kept.
+    """
+    reports = _reports(spark, tables_dir)
+    feed = reports.groupBy("City_Code", F.col("City_Name").alias("name")).agg(
+        F.count(F.lit(1)).alias("n_rows")).withColumn("source", F.lit("feed"))
+    codes = reports.select("City_Code").distinct()
+    population = read_table(spark, tables_dir, "city_population")
+    listed = codes.join(population, codes["City_Code"].try_cast("bigint") == population["city_code"]).select(
+        codes["City_Code"], F.col("city_name").alias("name"), F.lit(1).cast("bigint").alias("n_rows"),
+        F.lit("population").alias("source"))
+    names = feed.unionByName(listed)
+    multi = names.groupBy("City_Code").agg(F.count_distinct("name").alias("_k")).filter(F.col("_k") > 1)
+    return names.join(multi.select("City_Code"), "City_Code", "left_semi").select(
+        "City_Code", "name", "source", "n_rows")
+
+
 def city_latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's newest record by (date, _id), whatever day it is."""
     valid = with_report_day(_reports(spark, tables_dir))

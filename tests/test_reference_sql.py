@@ -73,6 +73,7 @@ CASES = [
     (catalog.catalog_version_gaps, catalog.CATALOG_VERSION_GAPS_SQL),
     (feeds.listing_feed_duplicates, feeds.LISTING_FEED_DUPLICATES_SQL),
     (feeds.quote_feed_duplicates, feeds.QUOTE_FEED_DUPLICATES_SQL),
+    (city.city_name_variants, city.CITY_NAME_VARIANTS_SQL),
     (status.destination_status_changes, status.DESTINATION_STATUS_CHANGES_SQL),
     (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
 ]
@@ -102,3 +103,12 @@ def test_matches_on_odd_tables(spark, data_root, odd_con, job, sql):
     want = duckdb_rows(odd_con, sql)
     got = spark_rows(job(spark, odd))
     assert got == want, diff(want, got)
+
+
+def test_name_variants_at_larger_scale(spark, data_root):
+    """The sf0.1 tables hold names that differ by a trailing space; sf0.01 holds none."""
+    sf = f"{data_root}/sf0.1"
+    want = duckdb_rows(duckdb_connection(sf), city.CITY_NAME_VARIANTS_SQL)
+    got = spark_rows(city.city_name_variants(spark, sf))
+    assert got == want, diff(want, got)
+    assert sum(want.values()) > 0
