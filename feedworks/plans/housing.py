@@ -21,6 +21,10 @@ HOUSING_SPLIT_SQL = """SELECT DISTINCT tract_id,
 
 HOUSING_CSV_LOAD_SQL = "SELECT * FROM housing"
 
+HOUSING_FEATURE_SUMMARY_SQL = "WITH one AS (SELECT DISTINCT * FROM housing)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"min({c}) AS min, max({c}) AS max FROM one" for c in [*FEATURES, "medv"])
+
 
 def housing_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct tract and its side, decided by the tract id alone."""
@@ -62,3 +66,17 @@ def housing_csv_load(spark: SparkSession, tables_dir: str, out_root: str | None
     write_csv(housing, root, header=True)
     back = read_csv(spark, root, header=True, infer_schema=True)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in housing.schema.fields])
+
+
+def housing_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of every feature and the label over
+    distinct tracts, nulls left out: one aggregate pass, then an unpivot of 14 rows."""
+    housing = read_table(spark, tables_dir, "housing").dropDuplicates(["tract_id"])
+    columns = [*FEATURES, LABEL]
+    stats = housing.agg(*[agg(c).alias(f"{name}{i}") for i, c in enumerate(columns)
+                          for name, agg in [("n", F.count), ("mean", F.avg), ("sd", F.stddev_samp),
+                                            ("min", F.min), ("max", F.max)]])
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
+                              F.col(f"sd{i}").alias("stddev"), F.col(f"min{i}").alias("min"),
+                              F.col(f"max{i}").alias("max")) for i, c in enumerate(columns)])
+    return stats.select(F.inline(rows))

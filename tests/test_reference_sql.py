@@ -74,6 +74,7 @@ CASES = [
     (feeds.listing_feed_duplicates, feeds.LISTING_FEED_DUPLICATES_SQL),
     (feeds.quote_feed_duplicates, feeds.QUOTE_FEED_DUPLICATES_SQL),
     (city.city_name_variants, city.CITY_NAME_VARIANTS_SQL),
+    (housing.housing_feature_summary, housing.HOUSING_FEATURE_SUMMARY_SQL),
     (status.destination_status_changes, status.DESTINATION_STATUS_CHANGES_SQL),
     (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
 ]
