@@ -51,6 +51,17 @@ SELECT destination, status_id, position, norm AS status, prev AS previous_status
 FROM seq WHERE position = 0 OR prev IS DISTINCT FROM norm"""
 
 
+DESTINATION_STATUS_SPELLS_SQL = """WITH one AS (SELECT DISTINCT * FROM travel_status),
+seq AS (SELECT *, lower(trim(country_status)) AS norm,
+               row_number() OVER (PARTITION BY destination ORDER BY status_id) - 1 AS position FROM one),
+flag AS (SELECT *, CASE WHEN position = 0 OR lag(norm) OVER (PARTITION BY destination ORDER BY status_id)
+                             IS DISTINCT FROM norm THEN 1 ELSE 0 END AS starts FROM seq),
+spell AS (SELECT *, sum(starts) OVER (PARTITION BY destination ORDER BY status_id) - 1 AS spell FROM flag)
+SELECT destination, spell, min(norm) AS status, count(*) AS n_updates,
+       arg_min(update_date, status_id) AS first_update, arg_max(update_date, status_id) AS last_update
+FROM spell GROUP BY destination, spell"""
+
+
 def latest_by(df: DataFrame, key: list[str], order: str, values: list[str]) -> DataFrame:
     """Per key, ``values`` of the row with the greatest ``order`` (the last one wins)."""
     return (df.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_v"))
@@ -126,3 +137,32 @@ def destination_status_changes(spark: SparkSession, tables_dir: str) -> DataFram
     changed = (F.col("position") == 0) | ~F.col("status").eqNullSafe(F.col("prev_status"))
     return paired.filter(changed).select("destination", "status_id", "position", "status",
                                          F.col("prev_status").alias("previous_status"), "update_date")
+
+
+def destination_status_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per destination, each spell of consecutive updates (by arrival) with the same status
+    (trimmed, lower-cased): its number, status, update count and first and last update dates.
+
+    Built from distributed positions and equi-joins only: spell starts are the rows whose
+    status differs from the previous row's; a spell ends one row before the next start (or at
+    the destination's last row).  No window runs over a destination's whole history.
+    """
+    status = read_table(spark, tables_dir, "travel_status").distinct()
+    status = status.withColumn("status", F.lower(F.trim("country_status")))
+    positioned = with_positions(status, ["status_id"], by=["destination"]).select(
+        "destination", "position", "status", "update_date").checkpoint()
+    paired = with_previous(positioned, "position", ["status"], by=["destination"])
+    starts = paired.filter((F.col("position") == 0) | ~F.col("status").eqNullSafe(F.col("prev_status"))).select(
+        "destination", F.col("position").alias("start"), "status", F.col("update_date").alias("first_update"))
+    spells = with_positions(starts, ["start"], by=["destination"], out="spell")
+    following = spells.select(F.col("destination").alias("_d"), (F.col("spell") - 1).alias("_s"),
+                              (F.col("start") - 1).alias("_end"))
+    last_row = positioned.groupBy("destination").agg(F.max("position").alias("_last"))
+    bounded = (spells.join(following, (spells["destination"] == following["_d"]) & (spells["spell"] == following["_s"]), "left")
+               .join(last_row, "destination")
+               .withColumn("end", F.coalesce("_end", "_last")))
+    ends = positioned.select(F.col("destination").alias("_d2"), F.col("position").alias("_p"),
+                             F.col("update_date").alias("last_update"))
+    return (bounded.join(ends, (bounded["destination"] == ends["_d2"]) & (bounded["end"] == ends["_p"]))
+            .select("destination", "spell", "status", (F.col("end") - F.col("start") + 1).alias("n_updates"),
+                    "first_update", "last_update"))

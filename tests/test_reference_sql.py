@@ -75,6 +75,7 @@ CASES = [
     (feeds.quote_feed_duplicates, feeds.QUOTE_FEED_DUPLICATES_SQL),
     (city.city_name_variants, city.CITY_NAME_VARIANTS_SQL),
     (housing.housing_feature_summary, housing.HOUSING_FEATURE_SUMMARY_SQL),
+    (status.destination_status_spells, status.DESTINATION_STATUS_SPELLS_SQL),
     (status.destination_status_changes, status.DESTINATION_STATUS_CHANGES_SQL),
     (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
 ]
