@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedworks.operators.ordering import with_positions, with_previous
-from feedworks.plans import catalog, city, feeds, staff
+from feedworks.plans import catalog, city, feeds, staff, status
 
 
 def test_positions_match_row_number_with_a_hot_key(spark):
@@ -79,7 +79,8 @@ JVM_ONLY_JOBS = [city.daily_city_report, city.city_series_publish, city.city_met
                  city.top_cities_by_cases, city.snapshot_json_rows, city.city_counter_quartiles,
                  staff.table_export_to_documents, staff.staff_duplicate_ids, feeds.listing_normalize,
                  feeds.feed_first_field, catalog.catalog_term_search, catalog.catalog_leaf_paths,
-                 catalog.catalog_collections_union]
+                 catalog.catalog_collections_union, status.destination_status_spells,
+                 status.destination_status_changes, city.city_daily_increments]
 
 
 @pytest.mark.parametrize("job", JVM_ONLY_JOBS, ids=[j.__name__ for j in JVM_ONLY_JOBS])
