@@ -99,3 +99,28 @@ def reachable_urls(seeds: DataFrame, edges: DataFrame, max_hops: int | None = No
         depth += steps
         frontier = step.filter(F.col("hops") == depth)
     return reduce(DataFrame.unionByName, rounds).select("url", F.col("hops").cast("int").alias("hops"))
+
+
+def reach_per_seed(seeds: DataFrame, edges: DataFrame, steps_per_round: int = 4) -> DataFrame:
+    """(seed, url, hops): every URL reachable from each seed with its least hop count.
+
+    The same multi-hop rounds as ``reachable_urls``, with the frontier keyed by seed, so a
+    page shared by several chains is reached once per seed that reaches it.
+    """
+    checkpoint_root(seeds.sparkSession)
+    paths = multi_hop_paths(edges, steps_per_round)
+    frontier = seeds.select(F.col("url").alias("seed"), "url").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    rounds = [frontier]
+    depth = 0
+    while True:
+        reached = reduce(DataFrame.unionByName, rounds).select("seed", "url")
+        step = (frontier.join(paths, "url")
+                .select("seed", F.col("target").alias("url"), (F.col("hops") + F.col("d")).alias("hops"))
+                .groupBy("seed", "url").agg(F.min("hops").alias("hops"))
+                .join(reached, ["seed", "url"], "left_anti").checkpoint())
+        if step.isEmpty():
+            break
+        rounds.append(step)
+        depth += steps_per_round
+        frontier = step.filter(F.col("hops") == depth)
+    return reduce(DataFrame.unionByName, rounds).select("seed", "url", F.col("hops").cast("int").alias("hops"))

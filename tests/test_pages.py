@@ -166,3 +166,26 @@ def test_multi_hop_rounds_give_least_hops(spark, steps):
     assert got == want
     capped = {r["url"]: r["hops"] for r in reachable_urls(seeds, edges, max_hops=3, steps_per_round=steps).collect()}
     assert capped == {u: h for u, h in want.items() if h <= 3}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_chain_lengths_match_python(spark, data_root, tables):
+    from feedworks.plans import pages as jobs
+
+    d = f"{data_root}/{tables}"
+    rows = spark.read.parquet(f"{d}/site_pages.parquet").collect()
+    seeds = spark.read.parquet(f"{d}/crawl_seeds.parquet").collect()
+    fetched = {r["url"] for r in rows}
+    want = {}
+    for s in seeds:
+        hops, best = _python_reach(rows, [s["seed_url"]])
+        links = {}
+        for url in hops:
+            if url in best:
+                r = best[url][1]
+                links[url] = [t for *_, t in EXTRACTORS["next_links"][0](r["page_id"], url, parse_html(r["html"]))]
+        loops = any(t in hops and hops[t] <= hops[u] for u, ts in links.items() for t in ts)
+        want[s["seed_url"]] = (s["spider"], len(hops), max(hops.values()), loops, sum(u not in fetched for u in hops))
+    got = {r["seed"]: (r["spider"], r["n_pages"], r["max_hops"], r["loops"], r["n_unfetched"])
+           for r in jobs.page_chain_lengths(spark, d).collect()}
+    assert got == want
