@@ -108,7 +108,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
         for row, data, offsets in pieces(texts):
             starts, ends, first = word_spans(data, offsets, _GAPS)
             words = word_hashes(data, starts, ends)
-            best: dict[tuple[int, str], tuple[float, int]] = defaultdict(lambda: (0.0, 0))
+            best: dict[int, dict[str, tuple[float, int]]] = defaultdict(dict)
             for group in groups:
                 spans = [(a, b - group.size + 1) for a, b in zip(first[:-1], first[1:])]
                 spans = [(a, b) for a, b in spans if b > a]
@@ -122,14 +122,15 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
                     doc = int(np.searchsorted(first, at, "right")) - 1
                     near = runs[max(first[doc], at - group.step):min(first[doc + 1] - group.size + 1, at + 3 * group.step)]
                     contained = float(np.isin(group.sets[k], near).mean())
-                    key = row + doc, group.names[k]
+                    name, known = group.names[k], best[row + doc]
                     at -= int(first[doc])
-                    if contained >= share and (contained, -at) > (best[key][0], -best[key][1]):
-                        best[key] = contained, at
-            for (doc, name), (contained, at) in best.items():
-                beside = [c for (d, other), (c, place) in best.items() if d == doc and other != name and abs(place - at) <= BESIDE]
-                if contained > max(beside, default=0.0) or contained == 1.0:
-                    yield doc, name, contained, at
+                    if contained >= share and (name not in known or (contained, -at) > (known[name][0], -known[name][1])):
+                        known[name] = contained, at
+            for doc, known in best.items():
+                for name, (contained, at) in known.items():
+                    beside = [c for other, (c, place) in known.items() if other != name and abs(place - at) <= BESIDE]
+                    if contained > max(beside, default=0.0) or contained == 1.0:
+                        yield doc, name, contained, at
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
