@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from feedworks.llm.bytestext import mix, shingle_sets
 from feedworks.llm.shared import components, sized, stored
 
-#: Cells into which n-gram frequencies are counted; a task sends at most one row for each block of them.
-CELLS, BLOCK = 1 << 17, 1 << 10
+#: Cells into which n-gram frequencies are counted.
+CELLS = 1 << 20
 #: Hash ranges of the suffix filter.
-RANGES = 32
+RANGES = 256
 
 
 def _cells(grams: np.ndarray) -> np.ndarray:
@@ -40,22 +40,18 @@ def _cells(grams: np.ndarray) -> np.ndarray:
 def _measured(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, dtype=np.int64)
+        names = ["doc_id", "n_shingles", "digest", "cells", "counts"]
         for batch in batches:
             counts, digests = [], []
             for grams in shingle_sets(batch.column("text"), size):
                 counts.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
                 np.add.at(cells, _cells(grams), 1)
-            none = pa.nulls(len(counts))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                                   none.cast(pa.int32()), none.cast(pa.list_(pa.int64()))],
-                                  names=["doc_id", "n_shingles", "digest", "block", "cells"])
-        blocks = cells.reshape(-1, BLOCK)
-        used = np.flatnonzero(blocks.any(axis=1))
-        none = pa.nulls(len(used))
-        yield pa.record_batch([none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()),
-                               pa.array(used, pa.int32()), pa.array(list(blocks[used]), pa.list_(pa.int64()))],
-                              names=["doc_id", "n_shingles", "digest", "block", "cells"])
+            none = pa.nulls(len(counts), pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), none, none], names=names)
+        for used in np.array_split(np.flatnonzero(cells), 64):
+            yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                   pa.array([used], pa.list_(pa.int64())), pa.array([cells[used]], pa.list_(pa.int64()))], names=names)
     return run
 
 
@@ -69,9 +65,9 @@ def _prefixes(size: int, percent: int, frequency):
                 keep = n + (-percent * n // 100) + 1 if n else 0  # a partner shares percent / 100 of the set at least
                 order = np.argsort(known[_cells(grams)], kind="stable")[:keep]  # ties by hash, as the set is sorted
                 prefixes.append(grams[order].view(np.int64))
-                ranges.append(np.bincount((mix(grams) >> np.uint64(59)).astype(np.int64), minlength=RANGES))
+                ranges.append(np.minimum(np.bincount((mix(grams) >> np.uint64(56)).astype(np.int64), minlength=RANGES), 127))
             yield pa.record_batch([batch.column("doc_id"), pa.array(prefixes, pa.list_(pa.int64())),
-                                   pa.array(ranges, pa.list_(pa.int64()))], names=["node", "prefix", "ranges"])
+                                   pa.array(ranges, pa.list_(pa.int8()))], names=["node", "prefix", "ranges"])
     return run
 
 
@@ -83,16 +79,24 @@ def _sets(size: int):
     return run
 
 
+def _may_link(percent: int, a: str, b: str) -> str:
+    """Length and positional filter for sets of n_a and n_b n-grams that meet at places at_a and at_b.
+
+    The place is judged as if no earlier n-gram were shared.  That holds for the first one that two
+    sets share, so a pair that links always passes there.
+    """
+    n_a, at_a, n_b, at_b = (x + y for y in (a, b) for x in ("n", "at"))
+    return (f"100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b}) and "
+            f"{100 + percent} * least({n_a} - {at_a}, {n_b} - {at_b}) >= {percent} * ({n_a} + {n_b})")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b, with sizes and first shared places) that link, as (a, b)."""
-    needed = F.expr(f"ceil({percent} * (n_a + n_b) / {100 + percent})")  # the least intersection that links
-    first = pairs.groupBy("a", "b").agg(*[F.min(c).alias(c) for c in ("n_a", "n_b", "at_a", "at_b")])
-    first = first.where(F.expr("least(at_a, at_b) + least(n_a - at_a, n_b - at_b)") >= needed)
-    spread = nodes.select("node", "ranges")
-    apart = F.expr("aggregate(zip_with(r_a, r_b, (x, y) -> abs(x - y)), 0L, (s, x) -> s + x)")
-    near = first.join(spread.toDF("a", "r_a"), "a").join(spread.toDF("b", "r_b"), "b").where(
-        apart <= F.col("n_a") + F.col("n_b") - 2 * needed).select("a", "b")
-    near = stored(near, "pairs")
+    """The pairs (a, b) that link."""
+    ranges = nodes.select("node", "n", "ranges")
+    apart = F.expr("aggregate(zip_with(r_a, r_b, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)")
+    allowed = F.expr(f"n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent})")
+    near = pairs.distinct().join(ranges.toDF("a", "n_a", "r_a"), "a").join(ranges.toDF("b", "n_b", "r_b"), "b")
+    near = stored(near.where(apart <= allowed).select("a", "b"), "pairs")
     wanted = stored(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), "pair-ends")
     sets = docs.join(sized(wanted), "doc_id", "left_semi").mapInArrow(_sets(size), "node long, grams array<long>")
     both = near.join(sets.toDF("a", "g_a"), "a").join(sets.toDF("b", "g_b"), "b")
@@ -113,18 +117,18 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    measured = stored(docs.mapInArrow(_measured(size), "doc_id long, n_shingles long, digest binary, block int, cells array<long>"),
+    measured = stored(docs.mapInArrow(_measured(size), "doc_id long, n_shingles long, digest binary, cells array<long>, counts array<long>"),
                       "set-sizes")
-    counts = measured.where("block is not null").select("block", F.posexplode("cells").alias("cell", "n")).where("n > 0")
+    counts = measured.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
+    counts = counts.groupBy("c.cells").agg(F.sum("c.counts").alias("n")).toArrow()  # CELLS rows at most, whatever the input's size
     frequency = np.zeros(CELLS, dtype=np.int64)
-    for row in counts.groupBy(F.expr(f"block * {BLOCK} + cell").alias("cell")).agg(F.sum("n").alias("n")).collect():
-        frequency[row["cell"]] = row["n"]  # CELLS numbers at most, whatever the input's size
-    sizes = measured.where("block is null").select("doc_id", "n_shingles", "digest")
+    frequency[counts["cells"].to_numpy()] = counts["n"].to_numpy()
+    sizes = measured.where("cells is null").select("doc_id", "n_shingles", "digest")
     copies = stored(sizes.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("n")), "copies")
 
     nodes = docs.mapInArrow(_prefixes(size, percent, spark.sparkContext.broadcast(frequency)),
-                            "node long, prefix array<long>, ranges array<long>")
+                            "node long, prefix array<long>, ranges array<tinyint>")
     nodes = stored(nodes.join(copies.select("node", "n"), "node"), "prefixes")
     entries = nodes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
     order = F.expr("at * 1099511627776L + (node & 1099511627775L)")
@@ -132,10 +136,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.min_by("node", order).alias("centre"), F.min_by("n", order).alias("n_c"), F.min_by("at", order).alias("at_c"),
         F.count("*").alias("met")).where("met > 1").drop("met")
     met = stored(entries.join(centres, "gram"), "met")
-    fits = lambda a, b: f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-    first = met.where("node != centre").where(fits("n", "n_c")).select(
-        F.col("node").alias("a"), F.col("centre").alias("b"), F.col("n").alias("n_a"), F.col("n_c").alias("n_b"),
-        F.col("at").alias("at_a"), F.col("at_c").alias("at_b"))
+    first = met.where("node != centre").where(_may_link(percent, "", "_c")).select(F.col("node").alias("a"), F.col("centre").alias("b"))
     links = stored(_verified(first, nodes, docs, size, percent), "centre-links")
 
     # What is left can only join two components, so one end lies outside the centre's component.
@@ -144,10 +145,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = stored(met.join(of("node", "c"), "node", "left").join(of("centre", "c_c"), "centre", "left").select(
         "gram", "node", "n", "at", "centre", F.coalesce("c", "node").alias("c"), F.coalesce("c_c", "centre").alias("c_c")), "placed")
     outside = placed.where("c != c_c").select("gram", *[F.col(x).alias(f"{x}_a") for x in ("node", "n", "at", "c")])
-    rest = outside.join(placed, "gram").where("c_a != c and node != centre and (c = c_c or node_a < node)").where(fits("n_a", "n"))
-    rest = rest.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"),
-                       F.expr("if(node_a < node, n_a, n)").alias("n_a"), F.expr("if(node_a < node, n, n_a)").alias("n_b"),
-                       F.expr("if(node_a < node, at_a, at)").alias("at_a"), F.expr("if(node_a < node, at, at_a)").alias("at_b"))
+    rest = outside.join(placed, "gram").where("c_a != c and node != centre and (c = c_c or node_a < node)").where(
+        _may_link(percent, "", "_a")).select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
     rest = stored(_verified(rest, nodes, docs, size, percent), "other-links")
     grouped = components(spark, links.union(rest))
 
