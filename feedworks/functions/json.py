@@ -25,6 +25,20 @@ def is_object(v) -> Column:
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 
+def parse_object(text) -> Column:
+    """The variant of a text that is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value, so the text is also tried inside an array and
+    as a member: a second value or stray text after the object breaks at least one of them.  An
+    object that repeats a key is ambiguous and counts as not parsed.
+    """
+    text = _col(text)
+    body = F.try_parse_json(text)
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}"))).isNotNull())
+    return F.when(is_object(body) & alone, body)
+
+
 def field(v, key: str) -> Column:
     """The raw variant under ``key`` (null when missing)."""
     return F.try_variant_get(_col(v), key_path(key), "variant")

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.json import field, is_object, string_field, variant_type
+from feedworks.functions.json import field, is_object, parse_object, string_field, variant_type
 
 PRODUCT_COLUMNS = ["name", "description", "status", "tags", "price", "quantity", "categories"]
-TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+TOKEN_SPLIT = r"[^\p{L}\p{Nd}]+"
 
 
 def _is_number(t: Column) -> Column:
@@ -22,8 +22,7 @@ def product_fields(source: Column | str) -> list[Column]:
 
     A body that is not a JSON object gives all fields null.
     """
-    raw = F.try_parse_json(F.col(source) if isinstance(source, str) else source)
-    body = F.when(is_object(raw), raw)
+    body = parse_object(source)
     price, quantity, categories = field(body, "price"), field(body, "quantity"), field(body, "categories")
     qt = variant_type(quantity)
     cat_items = F.try_variant_get(categories, "$", "array<variant>")
@@ -39,12 +38,11 @@ def product_fields(source: Column | str) -> list[Column]:
 
 def glob_regex(pattern: str) -> str:
     """A Java regex for a name pattern where ``*`` matches any run and all else is literal."""
-    parts = pattern.split("*")
-    return r"\A" + ".*".join(r"\Q" + p + r"\E" if p else "" for p in parts) + r"\z"
+    literal = lambda c: "\\" + c if c.isascii() and not c.isalnum() else c
+    return r"(?s)\A" + "".join(".*" if c == "*" else literal(c) for c in pattern) + r"\z"
 
 
-def document_leaves(docs: DataFrame, keys: list[str], body: str = "source",
-                    max_depth: int = 64) -> DataFrame:
+def document_leaves(docs: DataFrame, keys: list[str], body: str = "source") -> DataFrame:
     """One row per leaf of each JSON body: ``keys``, ``path``, ``leaf`` (variant), ``leaf_type``.
 
     Paths join object keys with ``.`` and mark array elements ``[i]``.  Each level is one
@@ -54,17 +52,15 @@ def document_leaves(docs: DataFrame, keys: list[str], body: str = "source",
     frontier = docs.select(*keys, F.lit("").alias("path"), F.try_parse_json(body).alias("v"))
     frontier = frontier.filter(F.col("v").isNotNull()).withColumn("t", variant_type("v")).checkpoint()
     leaves = []
-    for _ in range(max_depth):
+    while True:
         is_container = F.col("t").startswith("OBJECT") | F.col("t").startswith("ARRAY")
         leaves.append(frontier.filter(~is_container))
-        objects = frontier.filter(F.col("t").startswith("OBJECT")).select(
-            *keys, "path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "child"))
-        objects = objects.select(*keys, F.when(F.col("path") == "", F.col("k"))
-                                 .otherwise(F.concat_ws(".", "path", "k")).alias("path"), "child")
-        arrays = frontier.filter(F.col("t").startswith("ARRAY")).select(
-            *keys, "path", F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("i", "child"))
-        arrays = arrays.select(*keys, F.format_string("%s[%d]", "path", "i").alias("path"), "child")
-        children = objects.unionByName(arrays).select(*keys, "path", F.col("child").alias("v"))
+        members = F.transform(F.map_entries(F.try_variant_get("v", "$", "map<string,variant>")), lambda e: F.struct(
+            F.when(F.col("path") == "", e["key"]).otherwise(F.concat_ws(".", "path", e["key"])).alias("path"), e["value"].alias("v")))
+        items = F.transform(F.try_variant_get("v", "$", "array<variant>"), lambda v, i: F.struct(
+            F.concat("path", F.lit("["), i.cast("string"), F.lit("]")).alias("path"), v.alias("v")))
+        found = frontier.filter(is_container).select(*keys, F.explode(F.when(F.col("t").startswith("OBJECT"), members).otherwise(items)).alias("c"))
+        children = found.select(*keys, "c.path", "c.v")
         children = children.withColumn("t", variant_type("v")).checkpoint()
         if children.isEmpty():
             break

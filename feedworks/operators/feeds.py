@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.json import is_object, string_array_field, string_field
+from feedworks.functions.json import parse_object, string_array_field, string_field
 from feedworks.sinks.versioned import VersionedStore
 
 LAYOUT_LINES = ["", "[", "]"]
@@ -23,9 +23,8 @@ def export_objects(lines: DataFrame, spider: str | None = None, line_col: str =
         lines = lines.filter(F.col("spider") == F.lit(spider))
     data = lines.filter(~F.col(line_col).isin(LAYOUT_LINES))
     text = F.regexp_replace(F.col(line_col), r",\z", "")
-    body = F.try_parse_json(text)
-    return (data.withColumn("text", text).withColumn("body", body)
-            .withColumn("parsed", is_object("body")))
+    return (data.withColumn("text", text).withColumn("body", parse_object(text))
+            .withColumn("parsed", F.col("body").isNotNull()))
 
 
 def quarantine_unparsed(objects: DataFrame, path: str) -> None:

@@ -27,4 +27,4 @@ def partitions_for(df: DataFrame, bytes_per_partition: int, floor: int) -> int:
     estimate = estimated_bytes(df)
     if estimate is None:
         return floor
-    return max(floor, min(-(-estimate // bytes_per_partition), 1_000_000))
+    return max(floor, -(-estimate // bytes_per_partition))

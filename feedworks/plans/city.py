@@ -53,7 +53,7 @@ DAILY_CITY_REPORT_SQL = f"WITH {_SNAPSHOT}\n" + "\nUNION ALL\n".join(
     f"strftime(max(d), '%Y-%m-%d') AS last_update FROM snap" for m in COUNTERS)
 
 VACCINATION_COVERAGE_SQL = f"""WITH {_SNAPSHOT}
-SELECT s.City_Code, s.City_Name, p.city_code, {_num('s.Cumulated_vaccinated')} AS vaccinated,
+SELECT s.City_Code, s.City_Name, p.city_code AS population_city_code, {_num('s.Cumulated_vaccinated')} AS vaccinated,
        p.pop_total AS population,
        CASE WHEN p.pop_total <> 0 THEN {_num('s.Cumulated_vaccinated')} / p.pop_total::DOUBLE END AS vaccinated_share,
        CASE WHEN p.pop_total <> 0 THEN p.pop_group_a / p.pop_total::DOUBLE END AS group_a_share
@@ -216,9 +216,8 @@ def vaccination_coverage_report(spark: SparkSession, tables_dir: str) -> DataFra
     population = read_table(spark, tables_dir, "city_population")
     joined = snapshot.join(population, snapshot["City_Name"] == population["city_name"], "inner")
     vaccinated = counter_value("Cumulated_vaccinated")
-    # Column names are case-insensitive: take both codes from their own side.
     return joined.select(
-        snapshot["City_Code"], snapshot["City_Name"], population["city_code"],
+        snapshot["City_Code"], snapshot["City_Name"], population["city_code"].alias("population_city_code"),
         vaccinated.alias("vaccinated"),
         F.col("pop_total").alias("population"),
         share(vaccinated, "pop_total").alias("vaccinated_share"),

@@ -218,7 +218,8 @@ def listing_line_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_listings(listings: DataFrame) -> DataFrame:
     """Typed year, make, model name, price, engine size, fuel, mileage, gears and colour."""
-    model_ok = F.col("model").rlike(r"\A[0-9]+'\s*\S")
+    def text(c):
+        return F.when(F.length(c) > 0, c)
 
     def digits(c, pattern):
         found = F.regexp_extract(c, pattern, 1)
@@ -229,14 +230,14 @@ def normalize_listings(listings: DataFrame) -> DataFrame:
     fuel = F.regexp_extract("engine", r"(Petrol|Electric|Diesel)", 1)
     return listings.select(
         "line_id",
-        F.when(model_ok, F.regexp_extract("model", r"\A([0-9]+)'", 1).try_cast("int")).alias("year"),
-        F.when(model_ok, F.regexp_extract("model", r"\A[0-9]+'\s*(\S+)", 1)).alias("make"),
-        F.when(model_ok & (rest != ""), rest).alias("model_name"),
+        digits("model", r"\A([0-9]+)'").alias("year"),
+        text(F.regexp_extract("model", r"\A[0-9]+'\s*(\S+)", 1)).alias("make"),
+        text(rest).alias("model_name"),
         F.when(price_ok, F.regexp_replace("price", "[₪,]", "").try_cast("int")).alias("price"),
         digits("engine", r"([0-9]+) cc").alias("engine_cc"),
         F.when(fuel != "", fuel).alias("fuel"),
         digits("mileage", r"([0-9]+) km").alias("mileage_km"),
-        strip_spaces("gears").alias("gears"), strip_spaces("color").alias("color"))
+        text(strip_spaces("gears")).alias("gears"), text(strip_spaces("color")).alias("color"))
 
 
 def listing_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from feedworks.operators.ordering import with_positions
 from feedworks.session import work_dir
 from feedworks.sinks.delivery import FolderReceiver, deliver_rows
 from feedworks.sinks.documents import upsert_documents
-from feedworks.sinks.tables import insert_new_keys, run_sql
+from feedworks.sinks.tables import insert_new_keys, path_exists, run_sql
 from feedworks.sinks.versioned import write_version
 from feedworks.sources.tables import read_table
 
@@ -83,10 +83,15 @@ def keyed_load(spark: SparkSession, df: DataFrame, key: str, table_path: str,
     """Load ``df`` into a table keyed by ``key``.
 
     Exact repeats collapse; a key held by two or more different rows breaks the key, so all
-    of its rows go to quarantine and none is loaded.  Keys already in the table are skipped.
+    of its rows go to quarantine and none is loaded.  A row already in the table is skipped; one
+    that differs from the stored row of its key goes to quarantine, and the stored row stays.
     """
     distinct = df.distinct()
     broken = distinct.groupBy(key).count().filter(F.col("count") > 1).select(key)
+    if path_exists(spark, table_path):
+        stored = spark.read.parquet(table_path)
+        changed = distinct.join(stored.select(key), key, "left_semi").select(stored.columns).exceptAll(stored)
+        broken = broken.union(changed.select(key)).distinct()
     write_version(spark, df.join(broken, key, "left_semi"), quarantine_path)
     return insert_new_keys(spark, distinct.join(broken, key, "left_anti"), table_path, [key])
 

@@ -5,7 +5,7 @@ The ``*_SQL`` constants are reference SQL (DuckDB dialect) for the job of the sa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.cells import report_date
@@ -166,3 +166,35 @@ def destination_status_spells(spark: SparkSession, tables_dir: str) -> DataFrame
     return (bounded.join(ends, (bounded["destination"] == ends["_d2"]) & (bounded["end"] == ends["_p"]))
             .select("destination", "spell", "status", (F.col("end") - F.col("start") + 1).alias("n_updates"),
                     "first_update", "last_update"))
+
+
+COUNTRY_REGION_SERIES_SQL = """WITH reports AS (
+  SELECT upper(trim(f.attributes.Country_Region)) AS region, f.attributes.Last_Update AS Last_Update,
+         f.attributes.Confirmed AS Confirmed, f.attributes.Deaths AS Deaths, fetched_at, response_id, i
+  FROM (SELECT *, unnest(features) AS f, generate_subscripts(features, 1) AS i FROM country_feed)),
+one AS (
+  SELECT *, Last_Update // 86400000 AS day FROM reports WHERE region IS NOT NULL AND Last_Update IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY region, Last_Update ORDER BY fetched_at DESC, response_id DESC, i DESC) = 1)
+SELECT region, Last_Update, CAST(row_number() OVER (PARTITION BY region ORDER BY Last_Update) - 1 AS INTEGER) AS position,
+       Confirmed, Deaths,
+       Confirmed - (SELECT Confirmed FROM one b WHERE b.region = a.region AND b.day < a.day ORDER BY b.Last_Update DESC LIMIT 1) AS new_confirmed,
+       Deaths - (SELECT Deaths FROM one b WHERE b.region = a.region AND b.day < a.day ORDER BY b.Last_Update DESC LIMIT 1) AS new_deaths
+FROM one a"""
+
+
+def country_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored report of each country region in time order, with the change since an earlier day.
+
+    Responses overlap, so a report that came several times is taken from the latest response.
+    """
+    found = read_table(spark, tables_dir, "country_feed").select("fetched_at", "response_id", F.posexplode("features").alias("i", "f"))
+    reports = found.select(F.upper(F.trim("f.attributes.Country_Region")).alias("region"), "f.attributes.Last_Update",
+                           F.struct("fetched_at", "response_id", "i", "f.attributes.Confirmed", "f.attributes.Deaths").alias("r"))
+    reports = reports.where("region is not null and Last_Update is not null").groupBy("region", "Last_Update").agg(F.max("r").alias("r"))
+    by_day = Window.partitionBy("region").orderBy(F.floor(F.col("Last_Update") / 86_400_000)).rangeBetween(Window.unboundedPreceding, -1)
+    before = F.max(F.struct("Last_Update", "r.Confirmed", "r.Deaths")).over(by_day)
+    position = F.row_number().over(Window.partitionBy("region").orderBy("Last_Update")) - 1
+    return reports.withColumn("before", before).select(
+        "region", "Last_Update", position.alias("position"), "r.Confirmed", "r.Deaths",
+        (F.col("r.Confirmed") - F.col("before.Confirmed")).alias("new_confirmed"),
+        (F.col("r.Deaths") - F.col("before.Deaths")).alias("new_deaths"))

@@ -57,5 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint root, one per call."""
-    return f"{checkpoint_root(spark)}/feedworks/{name}/{uuid.uuid4().hex}"
+    """A fresh folder under the shared checkpoint root, one per call.
+
+    A root without a scheme lies on the cluster's default filesystem; the folder's name says which,
+    so that readers other than Spark look there too.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/feedworks/{name}/{uuid.uuid4().hex}")
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full

@@ -1,7 +1,7 @@
 """Batched, retried, idempotent delivery of rows to an external receiver.
 
-Rows are sorted within each partition before batching, so a re-run task forms the same
-batches; each batch carries an id derived from its content, so a receiver that stores by
+A row's batch follows from a hash of the row, so a re-run forms the same batches however the
+rows are partitioned; each batch carries an id derived from its content, so a receiver that stores by
 batch id holds every row exactly once however often a batch is re-sent.
 """
 
@@ -11,9 +11,15 @@ import datetime as dt
 import hashlib
 import json
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+#: Column that holds a row's group while it is delivered.
+GROUP = "_delivery_group"
 
 
 def _plain(value):
@@ -44,7 +50,7 @@ class FolderReceiver:
         filesystem, base = pafs.FileSystem.from_uri(self.root)
         filesystem.create_dir(base, recursive=True)
         final = f"{base}/{batch_key}.json"
-        temp = f"{base}/.{batch_key}.tmp"
+        temp = f"{base}/.{batch_key}-{uuid.uuid4().hex}.tmp"  # attempts of one task may overlap
         body = "".join(json.dumps({k: _plain(v) for k, v in r.items()}, ensure_ascii=False) + "\n"
                        for r in rows)
         with filesystem.open_output_stream(temp) as out:
@@ -73,15 +79,20 @@ def send_with_retries(send: Callable[[str, list[dict]], int], batch_key: str, ro
 def deliver_rows(df: DataFrame, send: Callable[[str, list[dict]], int], batch_size: int = 500,
                  max_tries: int = 5, wait_seconds: float = 5.0) -> None:
     """Send every row of ``df`` in batches from the executors (``foreachPartition``)."""
-    ordered = df.sortWithinPartitions(*df.columns)
+    groups = df.count() // batch_size + 1
+    ordered = df.withColumn(GROUP, F.pmod(F.xxhash64(*df.columns), F.lit(groups))).repartition(GROUP).sortWithinPartitions(GROUP, *df.columns)
 
     def send_partition(rows: Iterable) -> None:
         batch: list[dict] = []
+        group = None
         for row in rows:
-            batch.append(row.asDict())
-            if len(batch) == batch_size:
+            values = row.asDict()
+            own = values.pop(GROUP)
+            if batch and (own != group or len(batch) == batch_size):
                 send_with_retries(send, batch_id(batch), batch, max_tries, wait_seconds)
                 batch = []
+            group = own
+            batch.append(values)
         if batch:
             send_with_retries(send, batch_id(batch), batch, max_tries, wait_seconds)
 

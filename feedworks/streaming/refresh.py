@@ -24,6 +24,8 @@ from feedworks.streaming.files import run_each_batch, stream_files
 
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
 PART = "report_month"
+#: Tasks that share the writing of one month; its cities are dealt to them by a hash.
+MONTH_TASKS = 32
 STATE_SCHEMA = ("_id bigint, City_Name string, City_Code string, Date string, Cumulative_verified_cases string, "
                 "Cumulated_recovered string, Cumulated_deaths string, Cumulated_number_of_tests string, "
                 "Cumulated_number_of_diagnostic_tests string, Cumulated_vaccinated string, fetched_at timestamp, "
@@ -69,7 +71,7 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, batch_id: int, state
     current = current_months(spark, state_root, before=batch_id + 1)
     base = read_months(spark, {m: p for m, p in current.items() if m in touched})
     candidates = incoming if base is None else base.select(*incoming.columns).unionByName(incoming)
-    store.write(day_records(candidates).repartition(PART), number=batch_id + 1, partition_by=[PART])
+    store.write(day_records(candidates).repartition(PART, F.pmod(F.xxhash64("City_Code"), F.lit(MONTH_TASKS))), number=batch_id + 1, partition_by=[PART])
 
 
 def publish_report(spark: SparkSession, state_root: str, publish_root: str) -> None:

@@ -1,8 +1,8 @@
 """Load status updates arriving as files into a table, each update exactly once.
 
-Every micro-batch is written to its own partition ``batch_id=<n>``; a batch whose partition
-is already complete (a re-run after a restart) is skipped, so it is never added twice and
-nothing is deleted.  Updates already stored by
+Every attempt at a micro-batch writes a version folder of its own, and only complete folders are
+read.  A batch with a complete folder (a re-run after a restart) is skipped, so it is never added
+twice, a crashed attempt leaves nothing behind that counts, and nothing is deleted.  Updates already stored by
 earlier batches, or repeated within the batch, are dropped by ``status_id``.  The stream
 checkpoint records which files were consumed, so a restart neither loses nor repeats input.
 """
@@ -10,24 +10,26 @@ checkpoint records which files were consumed, so a restart neither loses nor rep
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedworks.sinks.tables import path_exists
+from feedworks.sinks.versioned import VersionedStore
 from feedworks.streaming.files import run_each_batch, stream_files
 
 
 def append_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                        key: str = "status_id") -> None:
-    """Store one batch as partition ``batch_id=<n>``, unless a complete copy exists; updates already stored are dropped."""
-    target = f"{table_path}/batch_id={batch_id}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    """Store one batch, unless a complete copy exists; updates already stored are dropped."""
+    store = VersionedStore(spark, table_path)
+    if store.has_version(batch_id):
         return
-    fresh = batch.dropDuplicates([key])
-    if path_exists(spark, table_path):
-        earlier = spark.read.parquet(table_path).filter(F.col("batch_id") != batch_id).select(key)
-        fresh = fresh.join(earlier, key, "left_anti")
-    fresh.write.mode("append").parquet(target)
+    earlier = stored_updates(spark, table_path, batch.schema).select(key)
+    store.write(batch.dropDuplicates([key]).join(earlier, key, "left_anti"), number=batch_id)
+
+
+def stored_updates(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The updates of all complete batches."""
+    folders = dict(VersionedStore(spark, table_path).complete_versions())  # one folder for each batch
+    return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
 
 
 def load_status_stream(spark: SparkSession, input_dir: str, schema: StructType, table_path: str,
@@ -37,5 +39,4 @@ def load_status_stream(spark: SparkSession, input_dir: str, schema: StructType,
     stream = stream_files(spark, input_dir, schema, max_files_per_trigger)
     run_each_batch(stream, lambda batch, batch_id: append_new_updates(spark, batch, batch_id, table_path),
                    checkpoint_dir)
-    columns = [f.name for f in schema.fields]
-    return spark.read.parquet(table_path).select(*columns)
+    return stored_updates(spark, table_path, schema)

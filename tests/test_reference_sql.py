@@ -45,6 +45,7 @@ CASES = [
     (staff.table_export_to_documents, staff.TABLE_EXPORT_TO_DOCUMENTS_SQL),
     (status.destination_latest_status, status.DESTINATION_LATEST_STATUS_SQL),
     (status.destination_status_report, status.DESTINATION_STATUS_REPORT_SQL),
+    (status.country_region_series, status.COUNTRY_REGION_SERIES_SQL),
     (status.country_last_report, status.COUNTRY_LAST_REPORT_SQL),
     (status.country_latest_attributes, status.COUNTRY_LATEST_ATTRIBUTES_SQL),
     (housing.housing_split, housing.HOUSING_SPLIT_SQL),

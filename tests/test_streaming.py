@@ -43,12 +43,12 @@ def test_status_load_once_across_restart(spark, sf001, tmp_path):
 
 
 def test_status_batch_written_once_when_retried(spark, sf001, tmp_path):
-    from feedworks.streaming.status_load import append_new_updates
+    from feedworks.streaming.status_load import append_new_updates, stored_updates
 
     status = spark.read.parquet(f"{sf001}/travel_status.parquet")
     table = str(tmp_path / "table")
     append_new_updates(spark, status, 0, table)
     append_new_updates(spark, status, 0, table)  # the same batch retried
     append_new_updates(spark, status, 1, table)  # every update delivered again later
-    got = spark.read.parquet(table).drop("batch_id")
+    got = stored_updates(spark, table, status.schema)
     assert spark_rows(got) == spark_rows(status.distinct())
