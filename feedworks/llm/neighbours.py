@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.llm.shared import stored
+
 #: Vectors and queries packed into one row; a search task holds one block of each at a time.
 VECTOR_BLOCK, QUERY_BLOCK = 4096, 512
 #: Width of the error bound: the estimate leaves it for about one pair in a thousand.
@@ -114,6 +116,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     take = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where(sound)
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     distinct = take(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    distinct = stored(distinct, "distinct-vectors")
+    distinct = distinct.coalesce(distinct.count() // VECTOR_BLOCK + 1)  # full blocks, however the table was dealt out
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = "size long, first long, ids binary, vectors binary"
     codes = distinct.mapInArrow(_packed(VECTOR_BLOCK), block).mapInArrow(_encoded, f"{block}, codes binary, scalars binary")
