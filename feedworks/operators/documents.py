@@ -36,6 +36,27 @@ def product_fields(source: Column | str) -> list[Column]:
     ]
 
 
+def school_fields(source: Column | str) -> list[Column]:
+    """School fields parsed from a JSON body; a missing or wrongly typed field is null on its own.
+
+    ``location`` must be two numbers, ``tags`` strings only, and ``rating`` a text of digits with
+    at most one point between them.
+    """
+    body = parse_object(source)
+    fees, rating = field(body, "fees"), string_field(body, "rating")
+    items = lambda key: F.when(variant_type(field(body, key)).startswith("ARRAY"), F.try_variant_get(field(body, key), "$", "array<variant>"))
+    typed = lambda key, test: F.coalesce(F.forall(items(key), lambda v: F.coalesce(test(variant_type(v)), F.lit(False))), F.lit(False))
+    numbers = lambda i: F.when(typed("location", _is_number) & (F.size(items("location")) == 2),
+                               F.try_variant_get(field(body, "location"), f"$[{i}]", "double"))
+    return [
+        *[string_field(body, f).alias(f) for f in ["name", "description", "street", "city", "state", "zip"]],
+        numbers(0).alias("latitude"), numbers(1).alias("longitude"),
+        F.when(_is_number(variant_type(fees)), F.try_variant_get(fees, "$", "double")).alias("fees"),
+        F.when(typed("tags", lambda t: t == "STRING"), F.try_variant_get(field(body, "tags"), "$", "array<string>")).alias("tags"),
+        F.when(rating.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), rating.cast("double")).alias("rating"),
+    ]
+
+
 def glob_regex(pattern: str) -> str:
     """A Java regex for a name pattern where ``*`` matches any run and all else is literal."""
     literal = lambda c: "\\" + c if c.isascii() and not c.isalnum() else c

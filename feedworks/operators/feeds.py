@@ -34,18 +34,18 @@ def quarantine_unparsed(objects: DataFrame, path: str) -> None:
     VersionedStore(objects.sparkSession, path).write(bad)
 
 
-def listing_rows(objects: DataFrame) -> DataFrame:
+def listing_rows(objects: DataFrame, keys: tuple[str, ...] = ("line_id", "export_file")) -> DataFrame:
     """Parsed listing objects as typed rows; the key ``all info`` becomes ``all_info``."""
     parsed = objects.filter("parsed")
     return parsed.select(
-        "line_id", "export_file",
+        *keys,
         *[string_field("body", f).alias(f) for f in ["model", "price"]],
         string_array_field("body", "all info").alias("all_info"),
         *[string_field("body", f).alias(f) for f in ["engine", "mileage", "gears", "color"]])
 
 
-def quote_rows(objects: DataFrame) -> DataFrame:
-    """Parsed quote objects as (line_id, author, text); non-string values become null."""
+def quote_rows(objects: DataFrame, keys: tuple[str, ...] = ("line_id", "export_file")) -> DataFrame:
+    """Parsed quote objects as ``keys``, author and text; non-string values become null."""
     return objects.filter("parsed").select(
-        "line_id", "export_file", string_field("body", "author").alias("author"),
+        *keys, string_field("body", "author").alias("author"),
         string_field("body", "text").alias("text"))

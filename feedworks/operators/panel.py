@@ -43,12 +43,15 @@ def latest_day(df: DataFrame, day: str = DAY) -> Column:
     return df.select(F.max(day)).scalar()
 
 
-def latest_snapshot(df: DataFrame, day: str = DAY, key: list[str] | None = None) -> DataFrame:
+def latest_snapshot(df: DataFrame, day: str = DAY, key: list[str] | None = None, today=None) -> DataFrame:
     """Records of the latest day over valid rows; a city without one is absent.
 
+    With ``today`` (text or date) later days are left out, which gives the snapshot as of then.
     The day filter runs before the per-city reduction, so only one day's rows shuffle.
     """
     valid = with_report_day(df) if day not in df.columns else df
+    if today is not None:
+        valid = valid.filter(F.col(day) <= F.lit(today).cast("date"))
     return day_records(valid.filter(F.col(day) == latest_day(valid, day)), key=key, day=day)
 
 

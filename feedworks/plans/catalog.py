@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.json import string_field
 from feedworks.operators.documents import (document_leaves, glob_filter, leaf_json,
-                                           product_fields, term_matches)
+                                           product_fields, school_fields, term_matches)
 from feedworks.session import work_dir
 from feedworks.sinks.documents import latest_by_key, upsert_documents
+from feedworks.sinks.versioned import write_version
 from feedworks.sources.tables import read_table
 
 KEY = ["collection", "doc_id"]
@@ -155,3 +156,24 @@ def catalog_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_doc.filter(flagged).select(
         *KEY, "n_versions", "max_version", (F.col("max_version") - F.col("n_versions")).alias("n_missing"),
         "conflicting_versions")
+
+
+_SCHOOL_TEXTS = ["name", "description", "street", "city", "state", "zip"]
+_LOCATION = """CASE WHEN json_type(b, '$.location') = 'ARRAY' AND json_array_length(b, '$.location') = 2
+  AND json_type(b, '$.location[0]') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND json_type(b, '$.location[1]') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+  THEN CAST(json_extract(b, '$.location[{}]') AS DOUBLE) END"""
+
+SCHOOL_DIRECTORY_LOAD_SQL = f"""WITH {_CURRENT}
+SELECT doc_id, {", ".join(_typed("b", f, "str") + " AS " + f for f in _SCHOOL_TEXTS)},
+  {_LOCATION.format(0)} AS latitude, {_LOCATION.format(1)} AS longitude, {_typed("b", "fees", "double")} AS fees,
+  CASE WHEN json_type(b, '$.tags') = 'ARRAY' AND len(list_filter(CAST(json_extract(b, '$.tags') AS JSON[]), lambda t: json_type(t) <> 'VARCHAR')) = 0
+       THEN CAST(json_extract(b, '$.tags') AS VARCHAR[]) END AS tags,
+  CASE WHEN regexp_full_match({_typed("b", "rating", "str")}, '[0-9]+([.][0-9]+)?') THEN CAST(b->>'$.rating' AS DOUBLE) END AS rating
+FROM (SELECT doc_id, {_BODY} AS b FROM cur WHERE collection = 'schools')"""
+
+
+def school_directory_load(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the current school documents into a typed directory table and return it."""
+    root = out_root or work_dir(spark, "school_directory_load")
+    current = current_documents(_changes(spark, tables_dir).where("collection = 'schools'"))
+    return write_version(spark, current.select("doc_id", *school_fields("source")), root)

@@ -7,6 +7,7 @@ run both and compare the rows.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,26 +21,28 @@ from feedworks.operators.panel import (COUNTERS, DAY, RECORD_COLUMNS, SOURCE_COL
                                        series_positions, suppressed_totals, with_report_day)
 from feedworks.session import work_dir
 from feedworks.sinks.envelopes import write_envelopes
+from feedworks.sinks.files import write_csv
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
 from feedworks.sinks.versioned import write_version
 from feedworks.sources.envelopes import read_envelope
+from feedworks.sources.files import read_int_csv
 from feedworks.sources.tables import INPUT_TABLES, read_table
 
 # Valid report days, one record per city and day (highest _id), and the latest-day snapshot.
-_VALID = """valid AS (
+VALID_SQL = """valid AS (
   SELECT *, CAST(try_strptime(Date, '%Y-%m-%d') AS DATE) AS d FROM city_reports
   WHERE regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
     AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL)"""
-_RECORDS = _VALID + """,
+RECORDS_SQL = VALID_SQL + """,
 rec AS (SELECT * FROM valid
         QUALIFY row_number() OVER (PARTITION BY City_Code, d ORDER BY _id DESC) = 1)"""
-_SNAPSHOT = _RECORDS + """,
+_SNAPSHOT = RECORDS_SQL + """,
 snap AS (SELECT * FROM rec WHERE d = (SELECT max(d) FROM valid))"""
-_ACTIVE = _SNAPSHOT + """,
+ACTIVE_SQL = _SNAPSHOT + """,
 active AS (SELECT * FROM rec WHERE City_Code IN (SELECT City_Code FROM snap))"""
 
 
-def _num(c: str) -> str:
+def number_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
 
 
@@ -48,44 +51,44 @@ def _chartable(c: str) -> str:
 
 
 DAILY_CITY_REPORT_SQL = f"WITH {_SNAPSHOT}\n" + "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS metric, CAST(coalesce(sum({_num(m)}), 0) AS BIGINT) AS total, "
+    f"SELECT '{m}' AS metric, CAST(coalesce(sum({number_sql(m)}), 0) AS BIGINT) AS total, "
     f"CAST(count(*) FILTER (WHERE {m} = '<15') AS BIGINT) AS n_suppressed, "
     f"strftime(max(d), '%Y-%m-%d') AS last_update FROM snap" for m in COUNTERS)
 
 VACCINATION_COVERAGE_SQL = f"""WITH {_SNAPSHOT}
-SELECT s.City_Code, s.City_Name, p.city_code AS population_city_code, {_num('s.Cumulated_vaccinated')} AS vaccinated,
+SELECT s.City_Code, s.City_Name, p.city_code AS population_city_code, {number_sql('s.Cumulated_vaccinated')} AS vaccinated,
        p.pop_total AS population,
-       CASE WHEN p.pop_total <> 0 THEN {_num('s.Cumulated_vaccinated')} / p.pop_total::DOUBLE END AS vaccinated_share,
+       CASE WHEN p.pop_total <> 0 THEN {number_sql('s.Cumulated_vaccinated')} / p.pop_total::DOUBLE END AS vaccinated_share,
        CASE WHEN p.pop_total <> 0 THEN p.pop_group_a / p.pop_total::DOUBLE END AS group_a_share
 FROM snap s JOIN city_population p ON s.City_Name = p.city_name"""
 
-_ALL_CHARTABLE = " AND ".join(_chartable(c) for c in COUNTERS)
-CITY_SERIES_SQL = f"""WITH {_ACTIVE},
-kept AS (SELECT * FROM active WHERE {_ALL_CHARTABLE})
+ALL_CHARTABLE_SQL = " AND ".join(_chartable(c) for c in COUNTERS)
+CITY_SERIES_SQL = f"""WITH {ACTIVE_SQL},
+kept AS (SELECT * FROM active WHERE {ALL_CHARTABLE_SQL})
 SELECT City_Code, City_Name, d AS Date,
        CAST(row_number() OVER (PARTITION BY City_Code ORDER BY d) - 1 AS INTEGER) AS position,
-       {", ".join(f"{_num(c)} AS {c}" for c in COUNTERS)},
+       {", ".join(f"{number_sql(c)} AS {c}" for c in COUNTERS)},
        max(d) OVER (PARTITION BY City_Code) AS last_update
 FROM kept"""
 
-CITY_METRIC_SERIES_SQL = f"""WITH {_ACTIVE},
+CITY_METRIC_SERIES_SQL = f"""WITH {ACTIVE_SQL},
 cells AS ({" UNION ALL ".join(f"SELECT '{m}' AS metric, City_Code, d, {m} AS cell FROM active" for m in COUNTERS)}),
 kept AS (SELECT * FROM cells WHERE {_chartable('cell')})
 SELECT metric, City_Code, d AS Date,
        CAST(row_number() OVER (PARTITION BY metric, City_Code ORDER BY d) - 1 AS INTEGER) AS position,
-       {_num('cell')} AS value, max(d) OVER (PARTITION BY metric, City_Code) AS last_update
+       {number_sql('cell')} AS value, max(d) OVER (PARTITION BY metric, City_Code) AS last_update
 FROM kept"""
 
 CITY_CASES_GRAPHS_SQL = f"""WITH {_SNAPSHOT},
 kept AS (SELECT * FROM rec WHERE City_Name IN (SELECT City_Name FROM snap)
          AND {_chartable('Cumulative_verified_cases')})
-SELECT City_Name, City_Code, d AS Date, {_num('Cumulative_verified_cases')} AS cases,
+SELECT City_Name, City_Code, d AS Date, {number_sql('Cumulative_verified_cases')} AS cases,
        max(d) OVER (PARTITION BY City_Name) AS last_update
 FROM kept"""
 
-CITY_RECORDS_INGEST_SQL = f"""WITH {_VALID}, one AS (SELECT DISTINCT * FROM valid)
+CITY_RECORDS_INGEST_SQL = f"""WITH {VALID_SQL}, one AS (SELECT DISTINCT * FROM valid)
 SELECT _id, City_Name, City_Code, d AS report_date,
-       {", ".join(f"{{'value': {_num(c)}, 'suppressed': coalesce({c} = '<15', false)}} AS {c}" for c in COUNTERS)},
+       {", ".join(f"{{'value': {number_sql(c)}, 'suppressed': coalesce({c} = '<15', false)}} AS {c}" for c in COUNTERS)},
        fetched_at
 FROM one"""
 
@@ -93,11 +96,11 @@ _RECORD_LIST = ", ".join(RECORD_COLUMNS)
 CITY_ENVELOPE_ROUNDTRIP_SQL = f"SELECT {_RECORD_LIST} FROM city_reports"
 CITY_PAGES_READ_SQL = "SELECT * FROM city_reports"
 
-CITY_LATEST_PER_CITY_SQL = f"""WITH {_VALID}
+CITY_LATEST_PER_CITY_SQL = f"""WITH {VALID_SQL}
 SELECT * EXCLUDE (d) FROM valid
 QUALIFY row_number() OVER (PARTITION BY City_Code ORDER BY d DESC, _id DESC) = 1"""
 
-CITY_FIRST_PER_CITY_SQL = f"""WITH {_VALID}
+CITY_FIRST_PER_CITY_SQL = f"""WITH {VALID_SQL}
 SELECT * EXCLUDE (d) FROM valid
 QUALIFY row_number() OVER (PARTITION BY City_Code ORDER BY d, _id) = 1"""
 
@@ -110,10 +113,10 @@ CITY_ROW_POSITIONS_SQL = """WITH one AS (SELECT DISTINCT _id, City_Code, Date FR
 SELECT _id, City_Code, Date,
        row_number() OVER (PARTITION BY City_Code ORDER BY Date, _id) - 1 AS position FROM one"""
 
-CITY_SERIES_ONE_SQL = f"""WITH {_RECORDS},
+CITY_SERIES_ONE_SQL = f"""WITH {RECORDS_SQL},
 kept AS (SELECT * FROM rec WHERE City_Code = '5000' AND {_chartable('Cumulated_deaths')})
 SELECT d AS Date, CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS position,
-       {_num('Cumulated_deaths')} AS value, max(d) OVER () AS last_update FROM kept"""
+       {number_sql('Cumulated_deaths')} AS value, max(d) OVER () AS last_update FROM kept"""
 
 CITY_ROWS_UNSUPPRESSED_SQL = f"""SELECT * FROM city_reports WHERE
   {_chartable('Cumulative_verified_cases')} AND {_chartable('Cumulated_deaths')} AND {_chartable('Cumulated_vaccinated')}"""
@@ -126,21 +129,21 @@ WHERE regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
 
 CITY_COUNTER_DESCRIBE_SQL = "WITH one AS (SELECT DISTINCT * FROM city_reports)\n" + "\nUNION ALL\n".join(
     f"SELECT '{m}' AS metric, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max "
-    f"FROM (SELECT {_num(m)} AS v FROM one)" for m in COUNTERS)
+    f"FROM (SELECT {number_sql(m)} AS v FROM one)" for m in COUNTERS)
 
 CITY_DUPLICATE_IDS_SQL = "SELECT _id, count(*) AS n_rows FROM city_reports GROUP BY _id HAVING count(*) > 1"
 
 CITY_REPORTS_DISTINCT_SQL = "SELECT DISTINCT * FROM city_reports"
 
 TOP_CITIES_BY_CASES_SQL = f"""WITH {_SNAPSHOT}
-SELECT CAST(row_number() OVER (ORDER BY {_num('Cumulative_verified_cases')} DESC NULLS LAST, City_Code) AS INTEGER) AS place,
-       City_Code, City_Name, {_num('Cumulative_verified_cases')} AS cases
+SELECT CAST(row_number() OVER (ORDER BY {number_sql('Cumulative_verified_cases')} DESC NULLS LAST, City_Code) AS INTEGER) AS place,
+       City_Code, City_Name, {number_sql('Cumulative_verified_cases')} AS cases
 FROM snap ORDER BY place LIMIT 3"""
 
 SNAPSHOT_CELLS_LONG_SQL = f"WITH {_SNAPSHOT}\n" + "\nUNION ALL\n".join(
     f"SELECT City_Code, '{m}' AS metric, {m} AS cell FROM snap" for m in COUNTERS)
 
-REPORT_DAY_SHIFT_SQL = f"""WITH {_VALID}
+REPORT_DAY_SHIFT_SQL = f"""WITH {VALID_SQL}
 SELECT DISTINCT Date, strftime(d - INTERVAL 1 DAY, '%Y-%m-%d') AS day_key FROM valid"""
 
 CITY_NAME_UNION_SQL = """SELECT City_Name AS name FROM city_reports
@@ -153,13 +156,13 @@ _RATE_COUNTERS = {"cases": "Cumulative_verified_cases", "deaths": "Cumulated_dea
                   "vaccinated": "Cumulated_vaccinated"}
 CITY_PER_CAPITA_RATES_SQL = f"""WITH {_SNAPSHOT}
 SELECT s.City_Code, s.City_Name, p.pop_total AS population,
-       {", ".join(f"CASE WHEN p.pop_total > 0 THEN {_num('s.' + c)} * 100000.0 / p.pop_total END AS {k}_per_100k"
+       {", ".join(f"CASE WHEN p.pop_total > 0 THEN {number_sql('s.' + c)} * 100000.0 / p.pop_total END AS {k}_per_100k"
                   for k, c in _RATE_COUNTERS.items())}
 FROM snap s JOIN city_population p ON TRY_CAST(s.City_Code AS BIGINT) = p.city_code"""
 
 _INCREMENT_METRICS = ["Cumulative_verified_cases", "Cumulated_deaths"]
-CITY_DAILY_INCREMENTS_SQL = f"""WITH {_RECORDS},
-cells AS ({" UNION ALL ".join(f"SELECT '{m}' AS metric, City_Code, d, {_num(m)} AS value FROM rec" for m in _INCREMENT_METRICS)}),
+CITY_DAILY_INCREMENTS_SQL = f"""WITH {RECORDS_SQL},
+cells AS ({" UNION ALL ".join(f"SELECT '{m}' AS metric, City_Code, d, {number_sql(m)} AS value FROM rec" for m in _INCREMENT_METRICS)}),
 kept AS (SELECT * FROM cells WHERE value IS NOT NULL),
 seq AS (SELECT *, lag(value) OVER w AS prev_value, lag(d) OVER w AS prev_d FROM kept
         WINDOW w AS (PARTITION BY metric, City_Code ORDER BY d))
@@ -194,15 +197,15 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
 
 
-def daily_city_report(spark: SparkSession, tables_dir: str, publish_root: str | None = None) -> DataFrame:
-    """Latest-day totals per counter, published with the per-city snapshot.
+def daily_city_report(spark: SparkSession, tables_dir: str, publish_root: str | None = None, today=None) -> DataFrame:
+    """Latest-day totals per counter, published with the per-city snapshot; as of ``today`` if given.
 
     Publishes branch ``cities`` (one entry per snapshot record, keyed by city code) and
     branch ``totals`` (one entry per counter); other branches of the tree are kept.
     Returns the totals as read back from the published tree.
     """
     root = publish_root or work_dir(spark, "daily_city_report")
-    snapshot = latest_snapshot(_reports(spark, tables_dir)).checkpoint()
+    snapshot = latest_snapshot(_reports(spark, tables_dir), today=today).checkpoint()
     totals = suppressed_totals(snapshot)
     entries = to_entries(snapshot, "cities", "City_Code", RECORD_COLUMNS).unionByName(
         to_entries(totals, "totals", "metric", ["metric", "total", "n_suppressed", "last_update"]))
@@ -224,7 +227,7 @@ def vaccination_coverage_report(spark: SparkSession, tables_dir: str) -> DataFra
         share("pop_group_a", "pop_total").alias("group_a_share"))
 
 
-def _series_payload(df: DataFrame, by: list[str], fields: list[str]) -> DataFrame:
+def series_payload(df: DataFrame, by: list[str], fields: list[str]) -> DataFrame:
     """Pack each series into date-ordered parallel arrays (bounded by the number of days)."""
     packed = df.groupBy(*by).agg(
         F.sort_array(F.collect_list(F.struct("position", *fields))).alias("_s"),
@@ -243,7 +246,7 @@ def city_series_publish(spark: SparkSession, tables_dir: str, publish_root: str
     series = series_positions(kept, ["City_Code"]).select(
         "City_Code", "City_Name", F.col(DAY).alias("Date"), "position",
         *[counter_value(c).alias(c) for c in COUNTERS], "last_update").checkpoint()
-    packed = _series_payload(series, ["City_Code"], ["Date", *COUNTERS])
+    packed = series_payload(series, ["City_Code"], ["Date", *COUNTERS])
     entries = to_entries(packed, F.concat(F.lit("series/"), F.col("City_Code")), "City_Code",
                          ["Date", *COUNTERS, "last_update"])
     publish_branches(spark, entries, root)
@@ -260,7 +263,7 @@ def city_metric_series_publish(spark: SparkSession, tables_dir: str,
     series = series_positions(kept, ["metric", "City_Code"]).select(
         "metric", "City_Code", F.col(DAY).alias("Date"), "position",
         counter_value("cell").alias("value"), "last_update").checkpoint()
-    packed = _series_payload(series, ["metric", "City_Code"], ["Date", "value"])
+    packed = series_payload(series, ["metric", "City_Code"], ["Date", "value"])
     entries = to_entries(packed, F.concat_ws("/", F.lit("series"), "metric", "City_Code"),
                          "City_Code", ["Date", "value", "last_update"])
     publish_branches(spark, entries, root)
@@ -317,6 +320,20 @@ def city_envelope_roundtrip(spark: SparkSession, tables_dir: str, out_root: str
     return read_envelope(spark, root, records.schema)
 
 
+INTEGER_COLUMNS = ["_id", "City_Code", *COUNTERS]
+
+COUNTER_CSV_IMPORT_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN regexp_full_match(CAST({c} AS VARCHAR), ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(CAST({c} AS VARCHAR)) AS BIGINT) END AS {c}"
+    for c in INTEGER_COLUMNS) + " FROM city_reports"
+
+
+def counter_csv_import(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the counters as the space-separated CSV that other systems take, and read its integers back."""
+    path = f"{out_root or work_dir(spark, 'counter_csv_import')}/counters-{uuid.uuid4().hex[:12]}"
+    write_csv(_reports(spark, tables_dir).select("_id", "City_Name", *INTEGER_COLUMNS[1:]), path, sep=" ", quote="|")
+    return read_int_csv(spark, path).select(*INTEGER_COLUMNS)
+
+
 def city_per_capita_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-day cases, deaths and vaccinated per 100,000 residents, matched by city code.
 
@@ -426,8 +443,12 @@ def city_rows_for_code(spark: SparkSession, tables_dir: str, code: str = "5000")
 
 
 def city_rows_since(spark: SparkSession, tables_dir: str, day="2021-06-01") -> DataFrame:
-    """Rows dated on or after ``day`` (text or date), compared as calendar dates."""
-    return _reports(spark, tables_dir).filter(report_date("Date") >= F.lit(day).cast("date"))
+    """Rows dated on or after ``day`` (text or date), compared as calendar dates.
+
+    Valid dates sort as text as they do as dates, so the text is compared too: at the scan.
+    """
+    recent = _reports(spark, tables_dir).filter(F.col("Date") >= F.lit(str(day)))
+    return recent.filter(report_date("Date") >= F.lit(day).cast("date"))
 
 
 def city_counter_describe(spark: SparkSession, tables_dir: str) -> DataFrame:

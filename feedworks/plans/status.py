@@ -143,29 +143,16 @@ def destination_status_spells(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per destination, each spell of consecutive updates (by arrival) with the same status
     (trimmed, lower-cased): its number, status, update count and first and last update dates.
 
-    Built from distributed positions and equi-joins only: spell starts are the rows whose
-    status differs from the previous row's; a spell ends one row before the next start (or at
-    the destination's last row).  No window runs over a destination's whole history.
+    The table grows with the destinations, not with the updates of one, so one shuffle by
+    destination and a sorted pass over its updates do.
     """
-    status = read_table(spark, tables_dir, "travel_status").distinct()
-    status = status.withColumn("status", F.lower(F.trim("country_status")))
-    positioned = with_positions(status, ["status_id"], by=["destination"]).select(
-        "destination", "position", "status", "update_date").checkpoint()
-    paired = with_previous(positioned, "position", ["status"], by=["destination"])
-    starts = paired.filter((F.col("position") == 0) | ~F.col("status").eqNullSafe(F.col("prev_status"))).select(
-        "destination", F.col("position").alias("start"), "status", F.col("update_date").alias("first_update"))
-    spells = with_positions(starts, ["start"], by=["destination"], out="spell")
-    following = spells.select(F.col("destination").alias("_d"), (F.col("spell") - 1).alias("_s"),
-                              (F.col("start") - 1).alias("_end"))
-    last_row = positioned.groupBy("destination").agg(F.max("position").alias("_last"))
-    bounded = (spells.join(following, (spells["destination"] == following["_d"]) & (spells["spell"] == following["_s"]), "left")
-               .join(last_row, "destination")
-               .withColumn("end", F.coalesce("_end", "_last")))
-    ends = positioned.select(F.col("destination").alias("_d2"), F.col("position").alias("_p"),
-                             F.col("update_date").alias("last_update"))
-    return (bounded.join(ends, (bounded["destination"] == ends["_d2"]) & (bounded["end"] == ends["_p"]))
-            .select("destination", "spell", "status", (F.col("end") - F.col("start") + 1).alias("n_updates"),
-                    "first_update", "last_update"))
+    status = read_table(spark, tables_dir, "travel_status").distinct().withColumn("status", F.lower(F.trim("country_status")))
+    in_order = Window.partitionBy("destination").orderBy("status_id")
+    starts = (F.row_number().over(in_order) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(in_order))
+    spells = status.withColumn("starts", starts.cast("long")).withColumn("spell", F.sum("starts").over(in_order) - 1)
+    return spells.groupBy("destination", "spell").agg(
+        F.min("status").alias("status"), F.count(F.lit(1)).alias("n_updates"),
+        F.min_by("update_date", "status_id").alias("first_update"), F.max_by("update_date", "status_id").alias("last_update"))
 
 
 COUNTRY_REGION_SERIES_SQL = """WITH reports AS (
@@ -198,3 +185,32 @@ def country_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         "region", "Last_Update", position.alias("position"), "r.Confirmed", "r.Deaths",
         (F.col("r.Confirmed") - F.col("before.Confirmed")).alias("new_confirmed"),
         (F.col("r.Deaths") - F.col("before.Deaths")).alias("new_deaths"))
+
+
+_LATEST_COUNTRY = """latest AS (
+  SELECT upper(trim(f.attributes.Country_Region, ' ')) AS region, f.attributes AS a
+  FROM (SELECT *, unnest(features) AS f, generate_subscripts(features, 1) AS i FROM country_feed)
+  WHERE f.attributes.Country_Region IS NOT NULL AND f.attributes.Last_Update IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(f.attributes.Country_Region, ' ')) ORDER BY f.attributes.Last_Update DESC, fetched_at DESC, response_id DESC, i DESC) = 1)"""
+
+DESTINATION_COUNTRY_REPORT_SQL = f"""WITH {_LATEST_COUNTRY},
+places AS (SELECT upper(trim(destination, ' ')) AS destination, country_status, update_date FROM travel_status
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(destination, ' ')) ORDER BY status_id DESC) = 1)
+SELECT p.*, a.Last_Update, a.Confirmed, a.Deaths, a.Recovered, a.Active, a.Mortality_Rate
+FROM places p LEFT JOIN latest ON destination = region"""
+
+
+def latest_country_reports(feed: DataFrame) -> DataFrame:
+    """The newest stored report of each country region (trimmed, upper-cased) in any response."""
+    found = feed.select("fetched_at", "response_id", F.posexplode("features").alias("i", "f")).select("*", "f.attributes.*")
+    found = found.where("Country_Region is not null and Last_Update is not null")
+    newest = F.max_by(F.struct(*ATTRIBUTE_FIELDS[1:]), F.struct("Last_Update", "fetched_at", "response_id", "i"))
+    return found.groupBy(F.upper(F.trim("Country_Region")).alias("region")).agg(newest.alias("r")).select("region", "r.*")
+
+
+def destination_country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each destination's latest status beside its country's latest case numbers, matched by name."""
+    status = read_table(spark, tables_dir, "travel_status").withColumn("destination", F.upper(F.trim("destination")))
+    places = latest_by(status, ["destination"], "status_id", ["country_status", "update_date"])
+    countries = latest_country_reports(read_table(spark, tables_dir, "country_feed"))
+    return places.join(countries, F.col("destination") == F.col("region"), "left").drop("region")

@@ -27,13 +27,16 @@ def to_entries(df: DataFrame, branch: Column | str, entry: Column | str, payload
     )
 
 
-def publish_branches(spark: SparkSession, entries: DataFrame, root: str) -> str:
-    """Replace the branches present in ``entries`` whole; keep all other branches."""
+def publish_branches(spark: SparkSession, entries: DataFrame, root: str, branches: list[str] | None = None) -> str:
+    """Replace ``branches`` (by default those present in ``entries``) whole; keep all others."""
     store = VersionedStore(spark, root)
     current = store.read()
     merged = entries.select(*ENTRY_COLUMNS)
     if current is not None:
-        kept = current.join(merged.select("branch").distinct(), "branch", "left_anti")
+        if branches is None:
+            kept = current.join(merged.select("branch").distinct(), "branch", "left_anti")
+        else:
+            kept = current.filter(~F.col("branch").isin(branches))
         merged = kept.unionByName(merged)
     return store.write(merged)
 

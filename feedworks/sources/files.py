@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -27,10 +28,10 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | str | None = None,
              infer_schema: bool = False, sep: str = ",", quote: str = '"') -> DataFrame:
-    """CSV with spaces and empty strings preserved; an empty cell reads as null."""
+    """CSV with spaces preserved; an empty cell reads as null, and cells may hold line breaks."""
     reader = (spark.read.option("header", header).option("sep", sep).option("quote", quote)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("nullValue", ""))
+              .option("nullValue", "").option("escape", quote).option("multiLine", "true"))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -40,7 +41,5 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema: Struct
 
 def read_int_csv(spark: SparkSession, path: str, sep: str = " ", quote: str = "|") -> DataFrame:
     """Integer CSV with a header line; a cell that is not an integer becomes null in place."""
-    from pyspark.sql import functions as F
-
     raw = read_csv(spark, path, header=True, sep=sep, quote=quote)
-    return raw.select(*[F.trim(F.col(c)).try_cast("bigint").alias(c) for c in raw.columns])
+    return raw.select(*[F.when(F.col(c).rlike(r"\A *[+-]?[0-9]+ *\z"), F.trim(F.col(c)).try_cast("bigint")).alias(c) for c in raw.columns])

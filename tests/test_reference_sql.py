@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedworks.plans import catalog, city, feeds, housing, pages, staff, status
+from feedworks.plans import catalog, city, feeds, history, housing, morning, pages, staff, status
 from tests.rows import diff, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = [
@@ -79,6 +79,13 @@ CASES = [
     (status.destination_status_spells, status.DESTINATION_STATUS_SPELLS_SQL),
     (status.destination_status_changes, status.DESTINATION_STATUS_CHANGES_SQL),
     (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
+    (history.city_case_forecast, history.CITY_CASE_FORECAST_SQL),
+    (history.city_report_history, history.CITY_REPORT_HISTORY_SQL),
+    (history.national_curves, history.NATIONAL_CURVES_SQL),
+    (city.counter_csv_import, city.COUNTER_CSV_IMPORT_SQL),
+    (morning.morning_publish, morning.MORNING_PUBLISH_SQL),
+    (status.destination_country_report, status.DESTINATION_COUNTRY_REPORT_SQL),
+    (catalog.school_directory_load, catalog.SCHOOL_DIRECTORY_LOAD_SQL),
 ]
 
 
