@@ -15,11 +15,15 @@ def parse_bytes(text: str) -> int:
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (file sizes scaled by the projection), if any."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # an estimate is optional; callers fall back to session settings
-        return None
+    """The optimizer's size estimate of ``df``, at most the size of its inputs together.
+
+    None if the size of an input is unknown: Spark then stands in a default of many exabytes.
+    """
+    unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return None if max(inputs) >= unknown else min(int(str(plan.stats().sizeInBytes())), sum(inputs))
 
 
 def partitions_for(df: DataFrame, bytes_per_partition: int, floor: int) -> int:
