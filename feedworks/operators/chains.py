@@ -6,6 +6,8 @@ logarithm of the longest chain.  Rounds are checkpointed and keep one row per no
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +52,15 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
         if now == reached and state.where("lower").isEmpty():
             return state.join(found, "id", "left_semi").select("id", F.col("low").alias("cycle_id"))
         reached = now
+
+
+def follow_into_cycles(nodes: DataFrame, cycle_ends: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``follow_chains``, with chains that run into a cycle stopped at their first node on it.
+
+    ``cycle_ends`` turns the members of all cycles (id, cycle_id) into their ends (id, end).
+    """
+    lines = follow_chains(nodes)
+    circling = nodes.join(lines.where("end is null"), "id", "left_semi").select("id", "up").checkpoint()
+    if circling.isEmpty():
+        return lines
+    return lines.where("end is not null").union(follow_chains(circling.join(cycle_ends(cycle_members(circling)), "id", "left")))

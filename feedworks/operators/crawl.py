@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,75 +50,26 @@ def link_edges(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     return edges_from_links(extract_usable(pages, "next_links", fetches), fetches)
 
 
-def multi_hop_paths(edges: DataFrame, steps: int) -> DataFrame:
-    """(url, target, d): targets reachable in exactly ``d`` links, for d = 1..steps, the least
-    ``d`` per pair.  Next links leave a page at most twice, so each page has at most
-    2 + 4 + ... + 2**steps rows here."""
-    one = edges.select("url", "target").distinct()
-    layers = [one.withColumn("d", F.lit(1))]
-    previous = one
-    for d in range(2, steps + 1):
-        nxt = (previous.alias("p").join(one.alias("e"), F.col("p.target") == F.col("e.url"))
-               .select(F.col("p.url").alias("url"), F.col("e.target").alias("target")).distinct())
-        layers.append(nxt.withColumn("d", F.lit(d)))
-        previous = nxt
-    paths = reduce(DataFrame.unionByName, layers).groupBy("url", "target").agg(F.min("d").alias("d"))
-    return paths.repartition("url").checkpoint()
-
-
-def reachable_urls(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None,
-                   steps_per_round: int = 4) -> DataFrame:
-    """Breadth-first reach from ``seeds`` (column ``url``) over ``edges`` (url -> target).
-
-    Returns (url, hops) with the least hop count.  Each round expands the newest level by up
-    to ``steps_per_round`` links at once through precomputed multi-hop paths: a node first
-    seen at depth h + d (d <= steps) is reached through the level-h frontier, so the least
-    ``h + d`` over the paths is its exact hop count.  Only nodes at the deepest level found
-    continue.  Each round drops URLs already reached and is checkpointed, so lineage stays
-    flat and cycles end.
-    """
-    checkpoint_root(seeds.sparkSession)
-    steps = max(1, steps_per_round if max_hops is None else min(steps_per_round, max(max_hops, 1)))
-    paths = multi_hop_paths(edges, steps)
-    frontier = seeds.select("url").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    rounds = [frontier]
-    depth = 0
-    while max_hops is None or depth < max_hops:
-        reached = reduce(DataFrame.unionByName, rounds).select("url")
-        step = (frontier.join(paths, "url")
-                .select(F.col("target").alias("url"), (F.col("hops") + F.col("d")).alias("hops")))
-        if max_hops is not None:
-            step = step.filter(F.col("hops") <= max_hops)
-        step = (step.groupBy("url").agg(F.min("hops").alias("hops"))
-                .join(reached, "url", "left_anti").checkpoint())
-        if step.isEmpty():
-            break
-        rounds.append(step)
-        depth += steps
-        frontier = step.filter(F.col("hops") == depth)
-    return reduce(DataFrame.unionByName, rounds).select("url", F.col("hops").cast("int").alias("hops"))
-
-
-def reach_per_seed(seeds: DataFrame, edges: DataFrame, steps_per_round: int = 4) -> DataFrame:
-    """(seed, url, hops): every URL reachable from each seed with its least hop count.
+def reachable_urls(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """Reach from ``seeds`` (column ``url``) over ``edges`` (url -> target), at most ``max_hops`` links far.
 
-    The same multi-hop rounds as ``reachable_urls``, with the frontier keyed by seed, so a
-    page shared by several chains is reached once per seed that reaches it.
+    Returns (url, hops) with the least hop count.  Every round doubles the distance: with all
+    URLs less than n links away known, jumps of exactly n links lead to those less than 2 n away.
+    Rounds thus grow with the logarithm of the longest chain.  As distances have no gaps, a round
+    that finds nothing new is the last, also on cycles.  A URL has one jump a round on a plain
+    chain, and more only where pages link to two others.
     """
     checkpoint_root(seeds.sparkSession)
-    paths = multi_hop_paths(edges, steps_per_round)
-    frontier = seeds.select(F.col("url").alias("seed"), "url").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    rounds = [frontier]
-    depth = 0
-    while True:
-        reached = reduce(DataFrame.unionByName, rounds).select("seed", "url")
-        step = (frontier.join(paths, "url")
-                .select("seed", F.col("target").alias("url"), (F.col("hops") + F.col("d")).alias("hops"))
-                .groupBy("seed", "url").agg(F.min("hops").alias("hops"))
-                .join(reached, ["seed", "url"], "left_anti").checkpoint())
-        if step.isEmpty():
+    reached = seeds.select("url").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    jumps, length = edges.select("url", "target").distinct().checkpoint(), 1
+    while max_hops is None or length <= max_hops:
+        ahead = reached.join(jumps, "url").select(F.col("target").alias("url"), (F.col("hops") + length).alias("hops"))
+        if max_hops is not None:
+            ahead = ahead.filter(F.col("hops") <= max_hops)
+        ahead = ahead.groupBy("url").agg(F.min("hops").alias("hops")).join(reached, "url", "left_anti").checkpoint()
+        if ahead.isEmpty():
             break
-        rounds.append(step)
-        depth += steps_per_round
-        frontier = step.filter(F.col("hops") == depth)
-    return reduce(DataFrame.unionByName, rounds).select("seed", "url", F.col("hops").cast("int").alias("hops"))
+        reached = reached.union(ahead)
+        onward = jumps.select(F.col("url").alias("target"), F.col("target").alias("next"))
+        jumps, length = jumps.join(onward, "target").select("url", F.col("next").alias("target")).distinct().checkpoint(), 2 * length
+    return reached.select("url", F.col("hops").cast("int").alias("hops"))

@@ -47,12 +47,17 @@ def latest_snapshot(df: DataFrame, day: str = DAY, key: list[str] | None = None,
     """Records of the latest day over valid rows; a city without one is absent.
 
     With ``today`` (text or date) later days are left out, which gives the snapshot as of then.
-    The day filter runs before the per-city reduction, so only one day's rows shuffle.
+    The day filter runs before the per-city reduction, so only one day's rows shuffle.  Where the
+    day comes from the ``Date`` text, the plain text is compared, which the scan can do.
     """
     valid = with_report_day(df) if day not in df.columns else df
     if today is not None:
         valid = valid.filter(F.col(day) <= F.lit(today).cast("date"))
-    return day_records(valid.filter(F.col(day) == latest_day(valid, day)), key=key, day=day)
+    if day in df.columns:
+        newest = F.col(day) == latest_day(valid, day)
+    else:
+        newest = F.col("Date") == valid.select(F.date_format(F.max(day), "yyyy-MM-dd")).scalar()
+    return day_records(valid.filter(newest), key=key, day=day)
 
 
 def active_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:

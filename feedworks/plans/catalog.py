@@ -104,8 +104,8 @@ def catalog_docs_by_id(spark: SparkSession, tables_dir: str, ids: list[str] | Da
         wanted = ids.select("doc_id")
     else:
         wanted = spark.createDataFrame([(i,) for i in ids], "doc_id string")
-    return current_documents(changes).join(wanted.distinct(), "doc_id", "left_semi").select(
-        "doc_id", "collection", "source")
+    asked = changes.join(wanted.distinct(), "doc_id", "left_semi")  # before the versions are compared, so few bodies move
+    return current_documents(asked).select("doc_id", "collection", "source")
 
 
 def catalog_term_search(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
@@ -117,8 +117,8 @@ def catalog_term_search(spark: SparkSession, tables_dir: str, terms: list[str] |
 
 def catalog_collections_union(spark: SparkSession, tables_dir: str, pattern: str = "products*") -> DataFrame:
     """Current documents of every collection matching ``pattern``, parsed as products."""
-    current = current_documents(_changes(spark, tables_dir)).filter(glob_filter("collection", pattern))
-    return current.select(*KEY, *product_fields("source"))
+    chosen = _changes(spark, tables_dir).filter(glob_filter("collection", pattern))
+    return current_documents(chosen).select(*KEY, *product_fields("source"))
 
 
 def catalog_leaf_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

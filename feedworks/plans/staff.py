@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.types import normalize_types
-from feedworks.operators.chains import cycle_members, follow_chains
+from feedworks.operators.chains import follow_into_cycles
 from feedworks.operators.ordering import with_positions
 from feedworks.session import work_dir
 from feedworks.sinks.delivery import FolderReceiver, deliver_rows
@@ -246,10 +246,6 @@ def staff_reporting_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = (F.when(F.col("up").isNull(), "top").when(F.col("up") != F.col("other"), "conflict").when(F.col("known").isNull(), "missing"))
     end = F.when(stop.isNotNull(), F.struct(stop.alias("outcome"), F.lit(None).cast("long").alias("cycle_id")))
     nodes = people.join(known, F.col("up") == F.col("known"), "left").select("id", "up", end.alias("end")).checkpoint()
-    lines = follow_chains(nodes)
-    circling = nodes.join(lines.where("end is null"), "id", "left_semi").select("id", "up").checkpoint()
-    if not circling.isEmpty():
-        on_cycle = cycle_members(circling).select("id", F.struct(F.lit("cycle").alias("outcome"), "cycle_id").alias("end"))
-        lines = lines.where("end is not null").union(follow_chains(circling.join(on_cycle, "id", "left")))
+    lines = follow_into_cycles(nodes, lambda members: members.select("id", F.struct(F.lit("cycle").alias("outcome"), "cycle_id").alias("end")))
     return lines.select(F.col("id").alias("emp_id"), "end.outcome", F.col("levels").cast("int").alias("levels"),
                         F.when(F.col("end.outcome") != "cycle", F.col("top")).alias("top_id"), "end.cycle_id")

@@ -2,8 +2,7 @@
 
 Records are ordered by a key with the distributed position operator, cut into pages of at
 most ``page_size``, and each page becomes one envelope whose ``result.records`` holds its
-records.  Pages are written one folder per offset (``offset=<n>``), the layout a paged
-reader fetches by offset.
+records.  A file holds many envelopes, one to a line.
 """
 
 from __future__ import annotations
@@ -59,6 +58,5 @@ def envelope_pages(df: DataFrame, order: str, page_size: int, resource_id: str,
 
 
 def write_envelopes(df: DataFrame, path: str, order: str, page_size: int, resource_id: str) -> None:
-    """Write one envelope per page under ``<path>/offset=<n>/`` (``path`` must not exist)."""
-    pages = envelope_pages(df, order, page_size, resource_id)
-    pages.write.mode("errorifexists").partitionBy("offset").text(path)
+    """Write the envelopes as lines of the files under ``path``, which must not exist."""
+    envelope_pages(df, order, page_size, resource_id).select("value").write.mode("errorifexists").text(path)

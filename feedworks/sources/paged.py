@@ -3,8 +3,7 @@
 The driver fetches the first page only to learn the page size and the total; each input
 partition then fetches a disjoint range of offsets, so no page is read twice or skipped
 whatever the number of partitions.  Pages are fetched with ``urllib`` (``http(s)://`` or
-``file://``), or, for a folder per page as the envelope writer lays them out, read with
-pyarrow's filesystem layer (local, HDFS or object stores).
+``file://``), or, where a store keeps a folder per page, read with pyarrow's filesystem layer (local, HDFS or object stores).
 """
 
 from __future__ import annotations

@@ -1,10 +1,13 @@
 """Distributed positions equal a plain row_number; plans avoid cartesian products."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedworks.operators.ordering import with_positions, with_previous
+from feedworks.operators.panel import latest_snapshot
 from feedworks.plans import catalog, city, feeds, staff, status
 
 
@@ -42,6 +45,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "ReadSchema: struct<Date:string>" in plan
 
 
+def test_filters_run_before_rows_move(spark, sf001):
+    snapshot = latest_snapshot(spark.read.parquet(f"{sf001}/city_reports.parquet"))
+    assert re.search(r"\(Date#\d+ = scalar-subquery", snapshot._jdf.queryExecution().optimizedPlan().toString())
+    plan = catalog.catalog_collections_union(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
+    plan = catalog.catalog_docs_by_id(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
 def _plan_nodes(df):
     import json
 

@@ -153,19 +153,19 @@ def test_vehicle_report_matches_python(spark, data_root, tables):
     assert got == counts
 
 
-@pytest.mark.parametrize("steps", [1, 2, 3, 4])
-def test_multi_hop_rounds_give_least_hops(spark, steps):
+def test_doubled_jumps_give_least_hops(spark):
     # a chain with a loop back, a shortcut and a side branch, so levels are reached by paths
     # of several lengths
     pairs = [(f"p{i}", f"p{i + 1}") for i in range(12)] + [("p12", "p0"), ("p2", "p7"), ("p5", "q"), ("q", "p11")]
     edges = spark.createDataFrame(pairs, "url string, target string")
     seeds = spark.createDataFrame([("p0",)], "url string")
-    got = {r["url"]: r["hops"] for r in reachable_urls(seeds, edges, steps_per_round=steps).collect()}
+    got = {r["url"]: r["hops"] for r in reachable_urls(seeds, edges).collect()}
     want = {"p0": 0, "p1": 1, "p2": 2, "p3": 3, "p7": 3, "p4": 4, "p8": 4, "p5": 5, "p9": 5,
             "p6": 6, "q": 6, "p10": 6, "p11": 7, "p12": 8}
     assert got == want
-    capped = {r["url"]: r["hops"] for r in reachable_urls(seeds, edges, max_hops=3, steps_per_round=steps).collect()}
-    assert capped == {u: h for u, h in want.items() if h <= 3}
+    for most in range(6):
+        capped = {r["url"]: r["hops"] for r in reachable_urls(seeds, edges, max_hops=most).collect()}
+        assert capped == {u: h for u, h in want.items() if h <= most}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

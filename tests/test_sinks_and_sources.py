@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.sinks.delivery import FolderReceiver, deliver_rows
-from feedworks.sinks.envelopes import write_envelopes
+from feedworks.sinks.envelopes import envelope_pages, write_envelopes
 from feedworks.sinks.tables import insert_new_keys
 from feedworks.sources.envelopes import read_envelope
 from feedworks.sources.paged import read_paged
@@ -62,7 +62,8 @@ def test_envelopes_and_paged_reader_round_trip(spark, tmp_path, page_size, per_p
     root = str(tmp_path / f"pages{page_size}")
     write_envelopes(df, root, "_id", page_size, "test")
     assert spark_rows(read_envelope(spark, root, df.schema)) == spark_rows(df)
-    paged = read_paged(spark, root + "/offset={offset}", df.schema, pages_per_partition=per_partition)
+    envelope_pages(df, "_id", page_size, "test").write.partitionBy("offset").text(f"{root}-by-offset")
+    paged = read_paged(spark, root + "-by-offset/offset={offset}", df.schema, pages_per_partition=per_partition)
     assert spark_rows(paged) == spark_rows(df)
 
 
