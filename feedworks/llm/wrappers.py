@@ -159,38 +159,42 @@ def _is_aside(name: str) -> bool:
     return False
 
 
-def article_slots(wrapper: list[list]) -> list[bool]:
-    """Which slots hold the article.
+def article_slots(wrapper: list[list]) -> list[tuple[bool, bool]]:
+    """Whether each slot lies within an article or main element, and whether it may hold text elsewhere.
 
-    Slots within navigation, forms, comments and the like never do.  If others lie within an
-    article or main element, they are the article; else it is all slots that are neither mostly
-    links nor the same text on every one of several pages.
+    Slots within navigation, forms, comments and the like do neither.  Text elsewhere is neither
+    mostly links nor the same on every one of several pages.
     """
     own = [not _is_aside(s[0]) for s in wrapper]
-    marked = [ok and re.search(r"(^| )(article|main)\b|\.main\b", s[0]) is not None for ok, s in zip(own, wrapper)]
-    if any(marked):
-        return marked
-    return [ok and 2 * s[5] <= s[4] and (s[6] is None or s[3] < FRAME_PAGES) for ok, s in zip(own, wrapper)]
+    return [(ok and re.search(r"(^| )(article|main)\b|\.main\b", s[0]) is not None,
+             ok and 2 * s[5] <= s[4] and (s[6] is None or s[3] < FRAME_PAGES)) for ok, s in zip(own, wrapper)]
 
 
 @lru_cache(maxsize=256)
-def _slots(wrapper: str) -> tuple[list[str], list[bool]]:
+def _slots(wrapper: str) -> tuple[list[str], list[tuple[bool, bool]]]:
     slots = json.loads(wrapper)
     return [s[0] for s in slots], article_slots(slots)
 
 
 def extract(html: str | None, wrapper: str) -> str:
-    """The article of a page: its blocks are matched to the wrapper's slots in order."""
-    names, article = _slots(wrapper)
-    at, lines = 0, []
+    """The article of a page: its blocks are matched to the wrapper's slots in order.
+
+    If the page has text within an article or main element, that is the article.  Pages of one host
+    may follow several templates, so each page decides for itself.
+    """
+    names, kinds = _slots(wrapper)
+    at, marked, others = 0, [], []
     for name, text, _ in page_blocks(html):
         slot = next((i for i in range(at, len(names)) if names[i] == name), None)
         if slot is None:  # a repeated group begins again
             slot = names.index(name)
         at = slot
-        if article[slot]:
-            lines.append(text)
-    return "\n".join(lines)
+        within, elsewhere = kinds[slot]
+        if within:
+            marked.append(text)
+        elif elsewhere:
+            others.append(text)
+    return "\n".join(marked or others)
 
 
 def _inferred(read):

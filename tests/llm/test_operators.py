@@ -153,6 +153,17 @@ def test_article_without_the_frame_around_it(spark):
     assert got == {0: "A & b\none two\n1 < 2", 1: "x\ny\nz", 2: "", 3: "", 4: ""}
 
 
+def _page_texts(spark, pages):
+    rows = [(i, f"http://h/{i}", html) for i, html in enumerate(pages)]
+    got = page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+def test_pages_of_two_templates_on_one_host(spark):
+    pages = ["<body><article>one</article>", *[f"<body><div class=content>text {i}</div>" for i in range(8)]]
+    assert _page_texts(spark, pages) == ["one", *[f"text {i}" for i in range(8)]]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     turns = spark.createDataFrame([(1, 0, "user", "hé"), (1, 1, "assistant", None)], "conv_id long, turn long, role string, text string")
     calls = spark.createDataFrame(
