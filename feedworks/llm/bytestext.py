@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; one longer text is worked on alone.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -26,13 +26,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    codes[65:91] = codes[97:123]  # A-Z count as a-z
-    return codes
-
-
-BYTE_CODES = _byte_codes()
+#: Codes of the 256 bytes, and those in which A-Z count as a-z.
+CASED_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+BYTE_CODES = CASED_CODES.copy()
+BYTE_CODES[65:91] = BYTE_CODES[97:123]
 #: Bytes that separate words: the space and the controls from tab to carriage return.
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[32, *range(9, 14)]] = True
@@ -73,12 +70,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES)
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, alike for words that differ only in A-Z against a-z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of each word; by default alike for words that differ only in A-Z against a-z."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(codes[data] * _powers(_BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
 
 

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.llm.clusters import cluster_vectors
 from feedworks.llm.decontaminate import contaminated_words
+from feedworks.llm.filters import audit_filters
 from feedworks.llm.jaccard import jaccard_groups
 from feedworks.llm.languages import fit_languages, predict_languages
 from feedworks.llm.licenses import license_notices
+from feedworks.llm.mixing import mix_sources
 from feedworks.llm.neighbours import nearest_vectors
 from feedworks.llm.pieces import encode_pieces, read_model
 from feedworks.llm.quality import fit_quality, text_statistics
@@ -86,3 +89,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that near copies chain together, by shared word n-grams."""
     return jaccard_groups(read_table(spark, tables_dir, "documents"), COPY_WORDS, COPY_PERCENT)
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes, in every order in which they could run."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document enter a mix in which sources weigh 5, 2, 1 and over again."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), weights=(5, 2, 1), most=3)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 64-component embedding with its cluster out of 16, after three rounds."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3)

@@ -93,7 +93,8 @@ class LanguageModel:
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """Up to ``per_language`` different texts of each language, chosen by a hash of the text."""
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    shares = labelled.groupBy("lang").count().select("lang", (2.0 * per_language / F.col("count")).alias("share"))
+    different = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    shares = different.select("lang", (2.0 * per_language / F.col("n")).alias("share"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     drawn = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))

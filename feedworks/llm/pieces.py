@@ -25,7 +25,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 SPACE = "▁"
 #: Words kept with their ids in a worker, and the longest of them; beyond that they are worked out again.
-KNOWN_WORDS, KNOWN_LENGTH = 800_000, 48
+KNOWN_WORDS, KNOWN_LENGTH = 200_000, 48
 #: What an unknown character costs against the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 #: Stand-ins for piece ids: a word's start, and (less a character's code) a character without a piece.
