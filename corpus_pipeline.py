@@ -22,9 +22,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: texts that are null or have no letters."""
-    found = predict_languages(docs, fit_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    """Drop documents in no language: texts that are null or have no letters.
+
+    Every language that documents are labelled with is wanted, so no other prediction drops one.  Without
+    any labels there is no model to ask, and all documents with letters stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _without(docs, predict_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +42,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, jaccard_groups(docs).where("component_id != doc_id"))
+    """Keep the document with the smallest id of every group of near copies, and one row of every doc_id.
+
+    Of rows that share a doc_id, the first in the order of their columns stays; rows without one all stay.
+    """
+    groups = stored(jaccard_groups(docs), "copy-groups")
+    kept = _without(docs, groups.where("component_id != doc_id"))
+    again = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    once = kept.join(sized(again), "doc_id").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return _without(kept, again).unionByName(once)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
