@@ -37,10 +37,11 @@ SPACES[[32, *range(9, 14)]] = True
 
 def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of rows of about ``PIECE_BYTES``; null is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.fill_null("") if texts.null_count else texts
     if not len(texts):
         return
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(texts.buffers()[1], dtype=width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):

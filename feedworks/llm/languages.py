@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,7 +115,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
         return None
     of = {lang: family for family, members in FAMILIES.items() for lang in members}
     families = [list(g) for _, g in itertools.groupby(sorted(known, key=lambda x: (of.get(x, x), x)), key=lambda x: of.get(x, x))]
-    vectors = rows.select("lang", array_to_vector("rows").alias("features")).coalesce(4).cache()
+    dense = rows.select("lang", array_to_vector("rows").alias("dense")).coalesce(4)
+    vectors = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense").cache()  # keeps short texts sparse
     weights, bias = np.zeros((BUCKETS, len(families))), np.zeros(len(families))
     if len(families) > 1:
         label = F.coalesce(*[F.when(F.col("lang").isin(f), F.lit(float(k))) for k, f in enumerate(families)])
