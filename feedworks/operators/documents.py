@@ -36,6 +36,12 @@ def product_fields(source: Column | str) -> list[Column]:
     ]
 
 
+def number_field(source: Column | str, key: str) -> Column:
+    """The number under ``key`` of a JSON body as a double; null when missing or not a number."""
+    value = field(parse_object(source), key)
+    return F.when(_is_number(variant_type(value)), F.try_variant_get(value, "$", "double"))
+
+
 def school_fields(source: Column | str) -> list[Column]:
     """School fields parsed from a JSON body; a missing or wrongly typed field is null on its own.
 

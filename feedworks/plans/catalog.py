@@ -7,15 +7,16 @@ are reference SQL (DuckDB dialect) for the job of the same name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.json import string_field
-from feedworks.operators.documents import (document_leaves, glob_filter, leaf_json,
+from feedworks.operators.documents import (document_leaves, glob_filter, leaf_json, number_field,
                                            product_fields, school_fields, term_matches)
+from feedworks.operators.search import index_terms, ranked_matches
 from feedworks.session import work_dir
 from feedworks.sinks.documents import latest_by_key, upsert_documents
-from feedworks.sinks.versioned import write_version
+from feedworks.sinks.versioned import read_current, write_sorted, write_version
 from feedworks.sources.tables import read_table
 
 KEY = ["collection", "doc_id"]
@@ -115,6 +116,83 @@ def catalog_term_search(spark: SparkSession, tables_dir: str, terms: list[str] |
     return term_matches(leaves, KEY, terms)
 
 
+def index_catalog(spark: SparkSession, tables_dir: str, index_root: str) -> None:
+    """Store the search index of the current documents as a new version."""
+    current = current_documents(_changes(spark, tables_dir))
+    write_sorted(spark, index_terms(current, KEY), index_root, ["term", *KEY], "term", partition_by=["kind"])
+
+
+def search_catalog(spark: SparkSession, index_root: str, terms: list[str]) -> DataFrame:
+    """Documents that hold any of ``terms`` with their relevance, from the stored index alone."""
+    return ranked_matches(read_current(spark, index_root), KEY, terms)
+
+
+def catalog_ranked_search(spark: SparkSession, tables_dir: str, terms: list[str] | None = None,
+                          index_root: str | None = None) -> DataFrame:
+    """Index the current documents, then score those that hold any of the terms."""
+    root = index_root or work_dir(spark, "catalog_index")
+    index_catalog(spark, tables_dir, root)
+    return search_catalog(spark, root, terms or ["waterproof", "café"])
+
+
+def store_catalog_by_id(spark: SparkSession, tables_dir: str, store_root: str) -> None:
+    """Store the current documents in the order of their ids, for lookups that read little."""
+    write_sorted(spark, current_documents(_changes(spark, tables_dir)), store_root, ["doc_id", "collection"], "doc_id")
+
+
+def stored_documents(spark: SparkSession, store_root: str, ids: list[str]) -> DataFrame:
+    """Current bodies of the documents with these ids; the scan skips what cannot hold them."""
+    wanted = F.col("doc_id").isin(list(dict.fromkeys(ids)))
+    return read_current(spark, store_root).where(wanted).select("doc_id", "collection", "source")
+
+
+CATALOG_EDGE_DOCUMENTS_SQL = f"""WITH {_CURRENT}
+SELECT doc_id, collection, source FROM cur
+WHERE doc_id IN (SELECT min(doc_id) FROM catalog_docs GROUP BY collection UNION SELECT max(doc_id) FROM catalog_docs GROUP BY collection)"""
+
+
+def catalog_edge_documents(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The documents whose ids come first and last in any collection, looked up in a store kept by id."""
+    root = store_root or work_dir(spark, "catalog_by_id")
+    store_catalog_by_id(spark, tables_dir, root)
+    edges = read_current(spark, root).groupBy("collection").agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return stored_documents(spark, root, [i for _, *ends in edges for i in ends])
+
+
+CATALOG_FACET_COUNTS_SQL = f"""WITH {_CURRENT},
+doc AS (SELECT doc_id, b, {_typed("b", "price", "double")} AS price,
+               CASE WHEN json_type(b, '$.quantity') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(b->>'$.quantity' AS DOUBLE) END AS quantity
+        FROM (SELECT doc_id, {_BODY} AS b FROM cur WHERE collection = 'products')),
+facets AS (
+  SELECT doc_id, 'status' AS facet, {_typed("b", "status", "str")} AS value FROM doc
+  UNION ALL SELECT doc_id, 'tag', unnest(string_split({_typed("b", "tags", "str")}, ',')) FROM doc
+  UNION ALL SELECT doc_id, 'category', CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN e->>'$.name' END
+            FROM (SELECT doc_id, unnest(CAST(json_extract(b, '$.categories') AS JSON[])) AS e FROM doc WHERE json_type(b, '$.categories') = 'ARRAY')),
+once AS (SELECT DISTINCT doc_id, facet, lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS value FROM facets)
+SELECT facet, value, count(*) AS n_products, count(*) FILTER (WHERE quantity > 0) AS n_in_stock, min(price) AS min_price, max(price) AS max_price
+FROM once JOIN doc USING (doc_id) WHERE value <> '' GROUP BY facet, value"""
+
+
+def catalog_facet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, tag and status of the current products: how many there are, how many in stock, and their prices.
+
+    Each body is parsed once, and a product gives one row for each different value, which combine before the shuffle.
+    """
+    products = current_documents(_changes(spark, tables_dir).where("collection = 'products'"))
+    typed = products.select(F.explode(F.array(F.struct(*product_fields("source"), number_field("source", "quantity").alias("stock")))).alias("p"))
+    clean = lambda values: F.array_distinct(F.transform(values, lambda v: F.lower(F.regexp_replace(v, r"\A\s+|\s+\z", ""))))
+    facets = {"category": F.transform("p.categories", lambda c: c["name"]), "tag": F.split("p.tags", ","), "status": F.array("p.status")}
+
+    def named(facet: str, found: Column) -> Column:
+        return F.transform(F.coalesce(clean(found), F.array().cast("array<string>")),
+                           lambda v: F.struct(F.lit(facet).alias("facet"), v.alias("value")))
+
+    values = F.flatten(F.array(*[named(facet, found) for facet, found in facets.items()]))
+    rows = typed.select(F.explode(values).alias("v"), "p.price", "p.stock").select("v.*", "price", "stock").where("length(value) > 0")
+    return rows.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n_products"), F.count_if(F.col("stock") > 0).alias("n_in_stock"),
+                                              F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+
+
 def catalog_collections_union(spark: SparkSession, tables_dir: str, pattern: str = "products*") -> DataFrame:
     """Current documents of every collection matching ``pattern``, parsed as products."""
     chosen = _changes(spark, tables_dir).filter(glob_filter("collection", pattern))

@@ -53,19 +53,32 @@ class VersionedStore:
         return any(n == number for n, _ in self.complete_versions())
 
     def write(self, df: DataFrame, number: int | None = None,
-              partition_by: list[str] | None = None) -> str:
+              partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> str:
         """Write ``df`` as a new version (next number by default) and return its folder."""
         if number is None:
             found = self.complete_versions()
             number = (found[-1][0] if found else 0) + 1
         path = f"{self.root}/v={number:06d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
 
+def write_sorted(spark: SparkSession, df: DataFrame, root: str, keys: list[str], lookup: str,
+                 partition_by: list[str] | None = None) -> str:
+    """Write ``df`` in the order of ``keys`` as a new version, for reads by single values of ``lookup``.
+
+    Rows lie together by key over all files, so the least and greatest value of a file, row group
+    or page rule most of them out, and a bloom filter rules out row groups in between.
+    """
+    keys = [*(partition_by or []), *keys]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    options = {f"parquet.bloom.filter.enabled#{lookup}": "true", "parquet.page.row.count.limit": "1000"}
+    return VersionedStore(spark, root).write(ordered, partition_by=partition_by, options=options)
+
+
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the newest version under ``root`` and return it as stored."""
     return spark.read.parquet(VersionedStore(spark, root).write(df))
