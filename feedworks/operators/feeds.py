@@ -23,8 +23,9 @@ def export_objects(lines: DataFrame, spider: str | None = None, line_col: str =
         lines = lines.filter(F.col("spider") == F.lit(spider))
     data = lines.filter(~F.col(line_col).isin(LAYOUT_LINES))
     text = F.regexp_replace(F.col(line_col), r",\z", "")
-    return (data.withColumn("text", text).withColumn("body", parse_object(text))
-            .withColumn("parsed", F.col("body").isNotNull()))
+    # exploding one body keeps the optimizer from parsing the line again for every field and filter
+    bodies = data.withColumn("text", text).select("*", F.explode_outer(F.array(parse_object("text"))).alias("body"))
+    return bodies.withColumn("parsed", F.col("body").isNotNull())
 
 
 def quarantine_unparsed(objects: DataFrame, path: str) -> None:

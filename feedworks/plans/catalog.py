@@ -179,7 +179,7 @@ def catalog_facet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each body is parsed once, and a product gives one row for each different value, which combine before the shuffle.
     """
     products = current_documents(_changes(spark, tables_dir).where("collection = 'products'"))
-    typed = products.select(F.explode(F.array(F.struct(*product_fields("source"), number_field("source", "quantity").alias("stock")))).alias("p"))
+    typed = products.select(F.explode_outer(F.array(F.struct(*product_fields("source"), number_field("source", "quantity").alias("stock")))).alias("p"))
     clean = lambda values: F.array_distinct(F.transform(values, lambda v: F.lower(F.regexp_replace(v, r"\A\s+|\s+\z", ""))))
     facets = {"category": F.transform("p.categories", lambda c: c["name"]), "tag": F.split("p.tags", ","), "status": F.array("p.status")}
 

@@ -7,15 +7,19 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.cells import first_token, strip_quotes, strip_spaces
+from feedworks.functions.cells import first_token, share, strip_quotes, strip_spaces
 from feedworks.functions.json import json_text, string_field
 from feedworks.operators.feeds import (LISTING_FIELDS, LISTING_TEXT_FIELDS, export_objects,
                                        listing_rows, quarantine_unparsed, quote_rows)
 from feedworks.session import work_dir
 from feedworks.sinks.files import write_json_feed
+from feedworks.sinks.models import load_model, save_model
 from feedworks.sinks.publish import publish_branches, read_branch, to_entries
 from feedworks.sinks.tables import replace_table
 from feedworks.sources.tables import read_table
@@ -353,3 +357,39 @@ def quote_word_counts(spark: SparkSession, tables_dir: str, needles: list[str] |
     counts = lines.agg(*[F.count_if(F.col("line").contains(n)).alias(f"n{i}") for i, n in enumerate(needles)])
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("needle"), F.col(f"n{i}").alias("n_lines")) for i, n in enumerate(needles)])))
+
+
+PRICE_FACTORS = ["year", "engine_cc", "mileage_km"]
+
+
+def fit_listing_prices(listings: DataFrame) -> PipelineModel:
+    """Price by least squares as a constant for each make and a coefficient for each of PRICE_FACTORS (up to 4,000 makes)."""
+    return Pipeline(stages=[
+        StringIndexer(inputCol="make", outputCol="make_no", handleInvalid="keep"),  # a make without a price gets no constant
+        OneHotEncoder(inputCols=["make_no"], outputCols=["make_is"]),
+        VectorAssembler(inputCols=["make_is", *PRICE_FACTORS], outputCol="factors"),
+        LinearRegression(featuresCol="factors", labelCol="price", predictionCol="expected", fitIntercept=False, solver="normal"),
+    ]).fit(listings.where("price is not null"))
+
+
+def estimate_prices(listings: DataFrame, model: PipelineModel) -> DataFrame:
+    """Expected price of each listing, and its own price as a share of it; null for a make the model has not seen."""
+    known = F.col("make_no") < len(model.stages[0].labels)
+    found = model.transform(listings).select("line_id", "price", F.when(known, F.col("expected")).alias("expected_price"))
+    return found.withColumn("price_ratio", share("price", "expected_price"))
+
+
+def _priceable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize_listings(_listings(spark, tables_dir)).dropna(subset=["make", *PRICE_FACTORS])
+
+
+def listing_price_estimate(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
+    """Fit the price model, store it as a new version, and estimate every listing from the stored model."""
+    root = models_root or work_dir(spark, "listing_price_models")
+    save_model(spark, fit_listing_prices(_priceable(spark, tables_dir)), root)
+    return listing_price_from_stored(spark, tables_dir, root)
+
+
+def listing_price_from_stored(spark: SparkSession, tables_dir: str, models_root: str, version: int | None = None) -> DataFrame:
+    """Estimate every listing from a stored model (the newest by default), without a new fit."""
+    return estimate_prices(_priceable(spark, tables_dir), load_model(spark, models_root, version))

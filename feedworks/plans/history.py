@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.cells import counter_value, is_suppressed, share
-from feedworks.operators.panel import COUNTERS, DAY, day_records, latest_day, with_report_day
+from feedworks.operators.panel import COUNTERS, DAY, day_records, latest_day, metric_cells, with_report_day
+from feedworks.operators.summaries import merged_quartiles, value_summaries
 from feedworks.plans.city import RECORDS_SQL, number_sql
 from feedworks.session import work_dir
+from feedworks.sinks.documents import upsert_documents
 from feedworks.sinks.publish import publish_branches, to_entries
+from feedworks.sinks.versioned import read_current
 from feedworks.sources.tables import read_table
 
 #: Columns of the national curves and the counters they add up.
@@ -43,6 +46,15 @@ sums AS (SELECT day, """ + ", ".join(
   FROM days LEFT JOIN known USING (day) GROUP BY day)
 SELECT *, CASE WHEN cases <> 0 THEN deaths / cases::DOUBLE END AS deadliness FROM sums"""
 
+CITY_FORECAST_BACKTEST_SQL = f"""WITH {RECORDS_SQL},
+points AS (SELECT City_Code, CAST(d AS DATE) AS d, date_diff('day', DATE '2000-01-01', CAST(d AS DATE)) AS x,
+                  {number_sql('Cumulative_verified_cases')} AS y FROM rec),
+tested AS (SELECT b.City_Code, b.y, regr_intercept(a.y, a.x - b.x) AS forecast
+           FROM points a JOIN points b ON a.City_Code IS NOT DISTINCT FROM b.City_Code AND a.x BETWEEN b.x - 20 AND b.x - 7
+           WHERE a.y IS NOT NULL AND b.y IS NOT NULL GROUP BY b.City_Code, b.x, b.y HAVING count(*) > 1),
+errors AS (SELECT City_Code, CASE WHEN abs(forecast - y) < 0.000001 THEN 0 ELSE forecast - y END AS e FROM tested)
+SELECT City_Code, count(*) AS n_forecasts, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse FROM errors GROUP BY City_Code"""
+
 
 def _valid_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_report_day(read_table(spark, tables_dir, "city_reports"))
@@ -61,6 +73,58 @@ def city_case_forecast(spark: SparkSession, tables_dir: str, window: int = 14, a
         "City_Code", "n_days", F.date_add(last, ahead).alias("forecast_date"), (F.col("level") + ahead * F.col("slope")).alias("forecast"))
 
 
+def city_forecast_backtest(spark: SparkSession, tables_dir: str, window: int = 14, ahead: int = 7) -> DataFrame:
+    """How far off the forecast would have been in the past, for each city.
+
+    Each numeric record is compared with the line through those of the ``window`` days that ended ``ahead`` days
+    before it.  The line follows from five whole-number sums, which slide along a city's days (one row each).
+    """
+    records = day_records(_valid_reports(spark, tables_dir))
+    points = records.select("City_Code", F.unix_date(DAY).cast("long").alias("x"), counter_value("Cumulative_verified_cases").alias("y")).where("y is not null")
+    earlier = Window.partitionBy("City_Code").orderBy("x").rangeBetween(1 - ahead - window, -ahead)
+    first_day = F.min("x").over(Window.partitionBy("City_Code"))
+    placed = points.withColumn("x", F.col("x") - first_day)  # small numbers keep the sums exact
+    sums = placed.select("City_Code", "x", "y", F.count(F.lit(1)).over(earlier).alias("n"), *[
+        F.sum(F.expr(e)).over(earlier).alias(name) for name, e in {"sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y"}.items()]).where("n > 1")
+    slope = F.expr("(n * sxy - sx * sy) / (n * sxx - sx * sx)")
+    error = (F.col("sy") - slope * F.col("sx")) / F.col("n") + slope * F.col("x") - F.col("y")
+    tested = sums.select("City_Code", F.when(F.abs(error) < 1e-6, 0.0).otherwise(error).alias("error"))
+    return tested.groupBy("City_Code").agg(F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs("error")).alias("mae"),
+                                           F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+
+
+def renew_summaries(spark: SparkSession, tables_dir: str, store_root: str, days: list[str] | None = None) -> None:
+    """Summarize each counter of each day (ISO text; all by default) and put the summaries in place of the stored ones."""
+    reports = read_table(spark, tables_dir, "city_reports")
+    if days is not None:
+        reports = reports.where(F.col("Date").isin(days))
+    summaries = value_summaries(metric_cells(day_records(with_report_day(reports)), keep=[DAY]).select(
+        DAY, "metric", counter_value("cell").alias("value")), [DAY, "metric"])
+    upsert_documents(spark, summaries, store_root, [DAY, "metric"])
+
+
+def period_quartiles(spark: SparkSession, store_root: str, periods: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Count, range and quartiles of each counter over ``periods`` (first and last day), from stored summaries alone.
+
+    By default, every calendar month with a record is a period.
+    """
+    stored = read_current(spark, store_root)
+    if periods is None:
+        spans = stored.select(F.trunc(DAY, "month").alias("period_start")).distinct().withColumn("period_end", F.last_day("period_start"))
+    else:
+        spans = spark.createDataFrame(periods, "a string, b string").distinct().selectExpr("date(a) as period_start", "date(b) as period_end")
+    days = spans.withColumn(DAY, F.explode(F.sequence("period_start", "period_end"))).withColumn("metric", F.explode(F.lit(COUNTERS)))
+    return merged_quartiles(days.join(stored, [DAY, "metric"], "left"), ["period_start", "period_end", "metric"]).drop("period_end")
+
+
+def city_period_quartiles(spark: SparkSession, tables_dir: str, periods: list[tuple[str, str]] | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """Summarize every day, then answer the periods from the summaries."""
+    root = store_root or work_dir(spark, "city_day_summaries")
+    renew_summaries(spark, tables_dir, root)
+    return period_quartiles(spark, root, periods)
+
+
 def city_report_history(spark: SparkSession, tables_dir: str, publish_root: str | None = None) -> DataFrame:
     """The daily report of every report day: totals as corrected since and as first reported.
 

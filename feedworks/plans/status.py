@@ -214,3 +214,41 @@ def destination_country_report(spark: SparkSession, tables_dir: str) -> DataFram
     places = latest_by(status, ["destination"], "status_id", ["country_status", "update_date"])
     countries = latest_country_reports(read_table(spark, tables_dir, "country_feed"))
     return places.join(countries, F.col("destination") == F.col("region"), "left").drop("region")
+
+
+STATUS_UPDATE_CASES_SQL = """WITH reports AS (
+  SELECT upper(trim(f.attributes.Country_Region)) AS region, f.attributes.Last_Update AS ms, fetched_at, response_id, i,
+         f.attributes.Confirmed AS confirmed, f.attributes.Deaths AS deaths
+  FROM (SELECT response_id, fetched_at, features[i] AS f, i
+        FROM (SELECT *, unnest(generate_series(1, len(features))) AS i FROM country_feed))
+  WHERE f.attributes.Country_Region IS NOT NULL AND f.attributes.Last_Update IS NOT NULL),
+one AS (SELECT DISTINCT ON (region, ms) * FROM reports ORDER BY region, ms, fetched_at DESC, response_id DESC, i DESC),
+updates AS (SELECT DISTINCT ON (status_id) *, upper(trim(destination)) AS region, epoch_us(published_at) AS t FROM travel_status)
+SELECT u.status_id, u.destination, u.country_status, u.update_date, a.ms AS Last_Update, a.confirmed AS Confirmed, a.deaths AS Deaths,
+       a.confirmed - b.confirmed AS new_confirmed
+FROM updates u LEFT JOIN one a ON a.region = u.region AND a.ms = (SELECT max(ms) FROM one o WHERE o.region = u.region AND o.ms * 1000 <= u.t)
+LEFT JOIN one b ON b.region = u.region AND b.ms = (SELECT max(ms) FROM one o WHERE o.region = u.region AND o.ms * 1000 <= u.t - 14 * 86400000000)"""
+
+
+def status_update_cases(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """Every status update beside its country's case numbers when it was published, and their rise over ``days``.
+
+    An as-of join: updates ask at two times, and in the order of time each takes the last report before it.
+    Reports shrink to one for each region and time first, so no region brings more rows than it had reports.
+    """
+    key = lambda c: F.upper(F.trim(c))
+    features = read_table(spark, tables_dir, "country_feed").select("response_id", "fetched_at", F.posexplode("features").alias("place", "f"))
+    numbers = F.struct("f.attributes.Last_Update", "f.attributes.Confirmed", "f.attributes.Deaths")
+    reports = features.groupBy(key("f.attributes.Country_Region").alias("region"), (F.col("f.attributes.Last_Update") * 1000).alias("at")).agg(
+        F.max_by(numbers, F.struct("fetched_at", "response_id", "place")).alias("report")).where("region is not null and at is not null")
+    updates = read_table(spark, tables_dir, "travel_status").dropDuplicates(["status_id"])
+    asked = updates.where("published_at is not null and destination is not null").select(
+        key("destination").alias("region"), F.unix_micros("published_at").alias("t"), "status_id", F.explode(F.array(F.lit(0), F.lit(days))).alias("back"))
+    asked = asked.select("region", (F.col("t") - F.col("back").cast("long") * 86_400_000_000).alias("at"), "status_id", "back")
+    both = reports.unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy("region").orderBy("at", F.col("status_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    known = both.withColumn("report", F.last("report", ignorenulls=True).over(so_far)).where("status_id is not null")
+    found = known.groupBy("status_id").agg(F.max_by("report", -F.col("back")).alias("now"), F.max_by("report", "back").alias("before"))
+    return updates.join(found, "status_id", "left").select(
+        "status_id", "destination", "country_status", "update_date", "now.Last_Update", "now.Confirmed", "now.Deaths",
+        (F.col("now.Confirmed") - F.col("before.Confirmed")).alias("new_confirmed"))

@@ -1,6 +1,7 @@
 """A Python data source that reads a paged JSON API by offset ranges, in parallel.
 
-The driver fetches the first page only to learn the page size and the total; each input
+A batch read takes everything there is; a stream goes on where it ended the last time.  For a
+batch, the driver fetches the first page only to learn the page size and the total; each input
 partition then fetches a disjoint range of offsets, so no page is read twice or skipped
 whatever the number of partitions.  Pages are fetched with ``urllib`` (``http(s)://`` or
 ``file://``), or, where a store keeps a folder per page, read with pyarrow's filesystem layer (local, HDFS or object stores).
@@ -15,7 +16,7 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType, TimestampType
 
 
@@ -57,25 +58,30 @@ def _dig(doc: dict, dotted: str):
 
 
 class _OffsetRange(InputPartition):
-    def __init__(self, offsets: list[int]):
-        self.offsets = offsets
+    """Pages to fetch, and which of their records count: from ``start`` up to ``end``."""
 
+    def __init__(self, offsets: list[int], start: int = 0, end: int | None = None):
+        self.offsets, self.start, self.end = offsets, start, end
 
-class PagedJsonReader(DataSourceReader):
+
+class _PagedReader:
     def __init__(self, options: dict, schema: StructType):
         self.url = options["url"]
+        self.count_url = options.get("count_url", self.url.format(offset=0))
         self.records_path = options.get("records_path", "result.records")
         self.pages_per_partition = int(options.get("pages_per_partition", "4"))
         self.max_tries = int(options.get("max_tries", "3"))
         self.schema = schema
 
-    def partitions(self):
-        first = fetch_with_retries(self.url.format(offset=0), self.max_tries)
-        result = first["result"]
-        limit, total = int(result["limit"]), int(result["total"])
-        offsets = list(range(0, total, limit)) or [0]
-        step = self.pages_per_partition
-        return [_OffsetRange(offsets[i:i + step]) for i in range(0, len(offsets), step)]
+    def sizes(self) -> tuple[int, int]:
+        """Records on a page, and records that the source holds now."""
+        result = fetch_with_retries(self.count_url, self.max_tries)["result"]
+        return int(result["limit"]), int(result["total"])
+
+    def split(self, limit: int, start: int, end: int) -> list[_OffsetRange]:
+        """The pages with records from ``start`` up to ``end``, a few to a partition."""
+        offsets, step = list(range(start // limit * limit, end, limit)), self.pages_per_partition
+        return [_OffsetRange(offsets[i:i + step], start, end) for i in range(0, len(offsets), step)]
 
     def read(self, partition: _OffsetRange) -> Iterator:
         """One Arrow record batch per page (no per-row conversion into Spark)."""
@@ -86,6 +92,7 @@ class PagedJsonReader(DataSourceReader):
         stamps = [f.name for f in self.schema.fields if isinstance(f.dataType, TimestampType)]
         for offset in partition.offsets:
             records = _dig(fetch_with_retries(self.url.format(offset=offset), self.max_tries), self.records_path)
+            records = records[max(partition.start - offset, 0):None if partition.end is None else partition.end - offset]
             for record in records:
                 for name in stamps:
                     if record.get(name) is not None:
@@ -93,6 +100,28 @@ class PagedJsonReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(records, schema=arrow_schema)
 
 
+class PagedJsonReader(_PagedReader, DataSourceReader):
+    def partitions(self):
+        limit, total = self.sizes()
+        return self.split(limit, 0, total) or [_OffsetRange([0])]
+
+
+class PagedJsonStreamReader(_PagedReader, DataSourceStreamReader):
+    """Counts records from the start of the source; new ones must be added at its end.
+
+    Pages read in full are not fetched again.  One that was partly filled is, for the records added since.
+    """
+
+    def initialOffset(self) -> dict:
+        return {"records": 0}
+
+    def latestOffset(self) -> dict:
+        return {"records": self.sizes()[1]}
+
+    def partitions(self, start: dict, end: dict):
+        return self.split(self.sizes()[0], start["records"], end["records"])
+
+
 class PagedJsonSource(DataSource):
     """``spark.read.format("paged_json").schema(s).option("url", ".../offset={offset}")``."""
 
@@ -106,6 +135,9 @@ class PagedJsonSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return PagedJsonReader(self.options, schema)
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return PagedJsonStreamReader(self.options, schema)
+
 
 def read_paged(spark: SparkSession, url_template: str, schema: StructType | str,
                pages_per_partition: int = 4):
@@ -113,3 +145,13 @@ def read_paged(spark: SparkSession, url_template: str, schema: StructType | str,
     spark.dataSource.register(PagedJsonSource)
     return (spark.read.format("paged_json").schema(schema).option("url", url_template)
             .option("pages_per_partition", str(pages_per_partition)).load())
+
+
+def stream_paged(spark: SparkSession, url_template: str, count_url: str, schema: StructType | str, pages_per_partition: int = 4):
+    """A stream of the records added to a paged JSON API since the last run.
+
+    ``count_url`` answers with ``result.limit`` and ``result.total`` alone, so that no page is fetched to learn them.
+    """
+    spark.dataSource.register(PagedJsonSource)
+    return (spark.readStream.format("paged_json").schema(schema).option("url", url_template).option("count_url", count_url)
+            .option("pages_per_partition", str(pages_per_partition)).load())

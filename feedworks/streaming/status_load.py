@@ -1,10 +1,7 @@
 """Load status updates arriving as files into a table, each update exactly once.
 
-Every attempt at a micro-batch writes a version folder of its own, and only complete folders are
-read.  A batch with a complete folder (a re-run after a restart) is skipped, so it is never added
-twice, a crashed attempt leaves nothing behind that counts, and nothing is deleted.  Updates already stored by
-earlier batches, or repeated within the batch, are dropped by ``status_id``.  The stream
-checkpoint records which files were consumed, so a restart neither loses nor repeats input.
+The stream's checkpoint records which files were consumed and which updates were seen, so a restart neither
+loses nor repeats input.
 """
 
 from __future__ import annotations
@@ -12,31 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedworks.sinks.versioned import VersionedStore
-from feedworks.streaming.files import run_each_batch, stream_files
-
-
-def append_new_updates(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
-                       key: str = "status_id") -> None:
-    """Store one batch, unless a complete copy exists; updates already stored are dropped."""
-    store = VersionedStore(spark, table_path)
-    if store.has_version(batch_id):
-        return
-    earlier = stored_updates(spark, table_path, batch.schema).select(key)
-    store.write(batch.dropDuplicates([key]).join(earlier, key, "left_anti"), number=batch_id)
-
-
-def stored_updates(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
-    """The updates of all complete batches."""
-    folders = dict(VersionedStore(spark, table_path).complete_versions())  # one folder for each batch
-    return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
+from feedworks.streaming.files import stream_files
+from feedworks.streaming.once import store_once
 
 
 def load_status_stream(spark: SparkSession, input_dir: str, schema: StructType, table_path: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Consume every file available now, ``max_files_per_trigger`` files per batch (all when
     None); return the loaded table."""
-    stream = stream_files(spark, input_dir, schema, max_files_per_trigger)
-    run_each_batch(stream, lambda batch, batch_id: append_new_updates(spark, batch, batch_id, table_path),
-                   checkpoint_dir)
-    return stored_updates(spark, table_path, schema)
+    return store_once(stream_files(spark, input_dir, schema, max_files_per_trigger), "status_id", table_path, checkpoint_dir)

@@ -1,5 +1,6 @@
 """Streams equal batch results, across a stop and restart from the checkpoint."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedworks.operators.panel import SOURCE_COLUMNS
@@ -42,13 +43,37 @@ def test_status_load_once_across_restart(spark, sf001, tmp_path):
     assert spark_rows(got) == spark_rows(status.distinct())
 
 
-def test_status_batch_written_once_when_retried(spark, sf001, tmp_path):
-    from feedworks.streaming.status_load import append_new_updates, stored_updates
+def test_status_batch_written_once_when_retried(spark, sf001, tmp_path, monkeypatch):
+    from feedworks.streaming import once
 
     status = spark.read.parquet(f"{sf001}/travel_status.parquet")
-    table = str(tmp_path / "table")
-    append_new_updates(spark, status, 0, table)
-    append_new_updates(spark, status, 0, table)  # the same batch retried
-    append_new_updates(spark, status, 1, table)  # every update delivered again later
-    got = stored_updates(spark, table, status.schema)
+    root = str(tmp_path)
+    status.write.parquet(f"{root}/input/a")
+    args = (f"{root}/input/*", status.schema, f"{root}/table", f"{root}/ckpt", None)
+    write = once.write_attempt
+
+    def write_and_stop(*batch):
+        write(*batch)
+        raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(once, "write_attempt", write_and_stop)
+    with pytest.raises(Exception, match="stopped after the write"):
+        load_status_stream(spark, *args)
+    monkeypatch.setattr(once, "write_attempt", write)
+    load_status_stream(spark, *args)  # the same batch retried
+    status.write.parquet(f"{root}/input/b")  # every update delivered again later
+    got = load_status_stream(spark, *args)
     assert spark_rows(got) == spark_rows(status.distinct())
+    versions = once.VersionedStore(spark, f"{root}/table").complete_versions()
+    assert [(n, spark.read.parquet(folder).count()) for n, folder in versions] == [(0, got.count()), (0, got.count()), (1, 0)]
+
+
+def test_repeats_within_a_span_are_stored_once(spark, tmp_path):
+    from feedworks.streaming.files import stream_files
+    from feedworks.streaming.once import store_once
+
+    root, schema = str(tmp_path), "id long, at timestamp"
+    for k, day in enumerate(["2021-01-01", "2021-01-02", "2021-01-02"]):
+        spark.sql(f"SELECT id, timestamp'{day}' AS at FROM range({k}, 5)").write.parquet(f"{root}/input/{k}")
+        got = store_once(stream_files(spark, f"{root}/input/*", schema), "id", f"{root}/table", f"{root}/ckpt", ("at", "7 days"))
+    assert sorted(r["id"] for r in got.collect()) == [0, 1, 2, 3, 4]
