@@ -8,6 +8,7 @@ no spare space.  A long conversation is never gathered: each message stays a row
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,9 +23,10 @@ TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "integer
 
 def schema_fault(value, schema: dict, at: str = "$") -> str | None:
     """The first way in which ``value`` breaks ``schema`` (type, enum, required, properties, items), if any."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[k]) and not (isinstance(value, bool) and k in ("integer", "number")) for k in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not one of the values allowed"
     if isinstance(value, dict):
@@ -40,8 +42,25 @@ def schema_fault(value, schema: dict, at: str = "$") -> str | None:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no spare space, and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare space, and characters as they are, but for halves of a pair, which stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _no_number(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_arguments(text: str | None) -> tuple[object, str | None]:
+    """The value of a JSON text; or the text itself and why it cannot be read or written again."""
+    try:
+        value = json.loads(text or "", parse_constant=_no_number)
+        canonical(value)
+        return value, None
+    except ValueError:
+        return text, "arguments are not JSON"
+    except RecursionError:
+        return text, "arguments are nested too deeply"
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -76,10 +95,8 @@ def _messages(schemas: dict[str, dict]):
             return "call on a cycle"
         if row["name"] not in schemas:
             return "unknown tool"
-        try:
-            found = schema_fault(json.loads(row["content"] or ""), schemas[row["name"]])
-        except ValueError:
-            return "arguments are not JSON"
+        value, found = read_arguments(row["content"])
+        found = found or schema_fault(value, schemas[row["name"]])
         return found or (None if row["answered"] else "call without a result")
 
     def message(row: dict) -> dict:
@@ -87,11 +104,7 @@ def _messages(schemas: dict[str, dict]):
             return {"role": row["role"], "content": row["content"]}
         if row["part"] == 2:
             return {"role": "tool", "tool_call_id": row["call_id"], "content": row["content"]}
-        try:
-            arguments = json.loads(row["content"] or "")
-        except ValueError:
-            arguments = row["content"]
-        return {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["name"], "arguments": arguments}}
+        return {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["name"], "arguments": read_arguments(row["content"])[0]}}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

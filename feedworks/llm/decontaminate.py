@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.shared import lower_ascii, sized, stored
+from feedworks.llm.shared import BROADCAST_ROWS, lower_ascii, sized, stored
 
 #: Words of a shared run that count as contamination.
 WINDOW = 13
@@ -55,11 +55,12 @@ def _placed(kept: str = "kept") -> list[Column]:
 def _anchors(docs: DataFrame, bench: DataFrame) -> DataFrame:
     """Rows (doc_id, n_words, item, shift): item word w may be document word w + shift.
 
-    Every document has a row without an item as well.  The outer form of posexplode keeps the
+    An item that repeats a fingerprint gives no shift: its places would meet every place in the document.  Every document has a row without an item as well.  The outer form of posexplode keeps the
     optimizer from repeating the whole hash expression in a filter below it.
     """
     keys = _winnowed(bench.where(F.size("words") >= WINDOW)).select("item", F.posexplode_outer("kept").alias("i", "kept"))
-    keys = keys.where("kept is not null").select("item", *_placed()).distinct()
+    keys = keys.where("kept is not null").select("item", *_placed()).groupBy("item", "key").agg(
+        F.when(F.min("at") == F.max("at"), F.min("at")).alias("at"))
     counts = bench.sparkSession.range(_COUNT_KEYS).select(F.lit(None).cast("string"), F.col("id") * 8, F.lit(0))
     keys = sized(stored(keys.union(counts).toDF("item", "key", "item_at"), "benchmark-keys"))
     split = docs.select("doc_id", _words(F.col("text")).alias("words"))
@@ -82,6 +83,20 @@ def _anchors(docs: DataFrame, bench: DataFrame) -> DataFrame:
     return every.groupBy("doc_id", "item", F.expr("if(item is null, 0, at - item_at)").alias("shift")).agg(F.max("n_words").alias("n_words"))
 
 
+def _repeated_runs(docs: DataFrame, bench: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows (doc_id, item, hit) for ``pairs`` of them, by looking up every window of the document among the item's.
+
+    A window of words that repeat over and over is there once, so the work grows with the document alone.
+    """
+    windows = lambda df: df.withColumn("hashes", F.expr("transform(words, w -> xxhash64(lower(w)))")).withColumn(
+        "windows", F.expr(f"slice({_grams('hashes', WINDOW)}, 1, greatest(size(hashes) - {WINDOW - 1}, 0))"))
+    own = windows(bench.join(pairs.select("item").distinct(), "item", "left_semi")).select("item", F.explode("windows").alias("window")).distinct()
+    split = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
+    there = windows(split).select("doc_id", F.posexplode("windows").alias("at", "window")).join(pairs, "doc_id").join(own, ["item", "window"])
+    return there.groupBy("doc_id", "item").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.sequence("at", F.col("at") + WINDOW - 1)))).alias("hit"))
+
+
 def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Measure how much of each document repeats benchmark items.
 
@@ -100,9 +115,11 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     anchors = stored(_anchors(docs, bench), "anchors")
 
     lengths = bench.select("item", F.size("words").alias("length"), F.col("words").alias("item_words"))
-    spots = anchors.where("item is not null").join(lengths.select("item", "length").distinct(), "item")
+    again = stored(anchors.where("item is not null and shift is null").select("doc_id", "item").distinct(), "repeated-fingerprints")
+    spots = anchors.where("item is not null and shift is not null").join(lengths.select("item", "length").distinct(), "item")
+    few = spots.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS  # each a short id and two numbers
     spots = stored(spots.groupBy("doc_id").agg(F.collect_list(F.struct("item", "shift", "length")).alias("spots")), "spots")
-    words = docs.join(sized(spots), "doc_id").select("doc_id", _words(lower_ascii(F.col("text"))).alias("words"), "spots")
+    words = docs.join(F.broadcast(spots) if few else spots, "doc_id").select("doc_id", _words(lower_ascii(F.col("text"))).alias("words"), "spots")
     along = words.select("doc_id", "words", F.explode("spots").alias("s")).select(
         "doc_id", "s.item", "s.shift", F.expr("transform(sequence(0, s.length - 1), j -> if(s.shift + j < 0, null, get(words, s.shift + j)))").alias("beside"))
     same = along.join(lengths, (along["item"] == lengths["item"]) & (F.size("beside") == lengths["length"])).select(
@@ -112,6 +129,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
         "filter(sequence(0, size(same) - run), j -> forall(slice(same, j + 1, run), x -> x))")).where("size(begins) > 0")
     hits = begins.select("doc_id", "item", F.expr(
         "array_distinct(flatten(transform(begins, j -> sequence(shift + j, shift + j + run - 1))))").alias("hit"))
+    hits = hits.unionByName(_repeated_runs(docs, bench, again)) if not again.isEmpty() else hits
     hits = hits.groupBy("doc_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
                                       F.array_sort(F.collect_set("item")).alias("items"))
     counts = anchors.where("item is null").select("doc_id", F.col("n_words").cast("long"))

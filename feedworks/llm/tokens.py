@@ -7,6 +7,7 @@ whole text is encoded once, every token keeps its place, and an interval join as
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 #: How text is split before byte pairs merge, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space longer than the pattern's search for their end can take.
+LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
     """The bytes of a rank file (a base64 token and its rank a line), from any store Spark reads."""
@@ -25,12 +29,24 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes, pattern: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoding(ranks: bytes, pattern: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding, one that merges white space as a whole, and the bytes of each token."""
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
     for token, rank in tokens.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={}), sizes
+    whole, spaces = [tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=tokens, special_tokens={}) for p in (pattern, r"\s+")]
+    return whole, spaces, sizes
+
+
+def token_ids(text: str, encoding: tiktoken.Encoding, spaces: tiktoken.Encoding) -> list[int]:
+    """Ids of the whole text.  Very long white space is cut out as the pattern does: all but its last character, if a word follows."""
+    ids, start = [], 0
+    for run in LONG_SPACES.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:run.start()]) + spaces.encode_ordinary(text[run.start():end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
 
 
 def lines_of(text: str) -> list[str]:
@@ -67,12 +83,12 @@ def section_tokens(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN)
     lines = pa.list_(pa.struct([("n_chars", pa.int64()), ("n_tokens", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoding(shared.value, pattern)
+        encoding, spaces, sizes = _encoding(shared.value, pattern)
         for batch in batches:
             totals, chars, counts, ends = [], [], [], [0]
             for value in batch.column("text"):
                 text = value.as_py() or ""
-                tokens = np.cumsum(sizes[np.array(encoding.encode_ordinary(text), dtype=np.int64)])
+                tokens = np.cumsum(sizes[np.array(token_ids(text, encoding, spaces), dtype=np.int64)])
                 parts = lines_of(text)
                 borders = np.cumsum([len(x.encode()) for x in parts], dtype=np.int64)
                 totals.append(len(tokens))

@@ -10,6 +10,7 @@ holds the article, and a page's text is read from those slots.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Iterator
@@ -20,73 +21,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.shared import sized, stored
+from feedworks.llm.shared import stored
 
-#: Elements that begin and end a block of text, and those without an end tag.
+#: Elements that begin and end a block of text, those whose content is no text, and those that can stand in a page's head.
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
                    "h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 HIDDEN = frozenset("script style noscript template head title button select textarea iframe svg object".split())
-#: Elements, and words of class, id or role names, that hold something other than the article.
-ASIDE = frozenset("nav aside footer form menu dialog".split()) | HIDDEN
-ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
-                        "disqus dialog footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices popup promo "
-                        "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: Pages that must show the same text in a slot before it counts as part of the site's frame.
+IN_HEAD = frozenset("head title style script noscript template meta link base".split())
+EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that hold something other than the article, and whole class names, ids and roles that say so.
+ASIDE = frozenset("nav aside footer form menu dialog".split())
+ASIDE_NAMES = re.compile(
+    "ads?|advert|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|dialog|footer|gdpr|login|masthead|menu|"
+    "modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|"
+    "subscribe|toolbar|widget|contentinfo|complementary|search|"
+    "(site|page|main|top|bottom|left|right|primary|secondary)[-_]?(footer|nav|navigation|menu|sidebar|banner)|"
+    "(ads?|advert|banner|sidebar|widget|footer)[-_](area|box|banner|block|container|slot|unit|wrapper)|comments?[-_](area|form|list|section|thread)|"
+    "cookie[-_](banner|bar|consent|notice)|(social|share)[-_](bar|buttons|icons|links)|related[-_](articles|links|posts|stories)|newsletter[-_](form|signup)")
+#: Names of page headers, which are part of the article inside it.
+HEADER_NAMES = re.compile("header|(site|page|main|top)[-_]?header")
+ARTICLES = ("article", "main")
+#: Different pages that must show the same text in a slot before it counts as part of the site's frame.
 FRAME_PAGES = 5
-#: Wrappers, of a few kilobytes each, that may be sent to every executor; more are joined by host.
-WRAPPERS_SENT = 10_000
+#: Bytes of wrappers that may be sent to every executor; more are joined by host.
+SENT_BYTES = 64 << 20
 
 
 class _Blocks(HTMLParser):
-    """Collects (name, text, characters inside links) for every block with text."""
+    """Collects (name, text, characters inside links) for every block of text that no menu, form, advert or the like holds.
+
+    The name lists the elements around the block, and starts with ``+`` inside an article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, bool]] = []  # tag, label, and whether its text is left out
         self.hidden = 0
         self.parts: list[str] = []
         self.linked = self.in_link = 0
         self.found: list[tuple[str, str, int]] = []
 
+    def within_article(self) -> bool:
+        return any(label in ARTICLES for _, label, _ in self.open)
+
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.found.append((" ".join(label for _, label in self.open), text, self.linked))
+                self.found.append(("+" * self.within_article() + " ".join(label for _, label, _ in self.open), text, self.linked))
             self.parts, self.linked = [], 0
 
+    def left_out(self, tag: str, names: list[str]) -> bool:
+        if tag in HIDDEN or tag in ASIDE:
+            return True
+        if tag in ("html", "body", *ARTICLES):  # what these are called says nothing about their text
+            return False
+        if any(map(ASIDE_NAMES.fullmatch, names)):
+            return True
+        return (tag == "header" or any(map(HEADER_NAMES.fullmatch, names))) and not self.within_article()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "a":
             self.in_link = 1
         elif tag == "br":
             self.parts.append(" ")
-        if tag not in BLOCKS and tag not in HIDDEN:
-            return
-        self.end_block()
-        self.in_link = 0
-        if tag == "hr":
+        if tag not in IN_HEAD and (head := next((i for i, o in enumerate(self.open) if o[0] == "head"), None)) is not None:
+            self.close_to(head)  # the end tag of a head may be left out
+        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
+        left_out = self.left_out(tag, names)
+        if tag in BLOCKS or tag in HIDDEN:
+            self.end_block()
+            self.in_link = 0
+            if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):  # these end an open one of their kind
+                inner = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in (tag, "ul", "ol", "table", "div", "article", "section")), None)
+                if inner is not None and self.open[inner][0] == tag:
+                    self.close_to(inner)
+            elif self.open and self.open[-1][0] == "p":
+                self.close_to(len(self.open) - 1)
+        elif not left_out and not (self.open and self.open[-1][0] not in BLOCKS and self.open[-1][0] not in HIDDEN):
+            return  # of elements within a line, only those left out matter, and what they hold
+        if tag in EMPTY:
             return
-        if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):  # these end an open one of their kind
-            inner = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in (tag, "ul", "ol", "table", "div", "article", "section")), None)
-            if inner is not None and self.open[inner][0] == tag:
-                self.close_to(inner)
-        elif self.open and self.open[-1][0] == "p":
-            self.close_to(len(self.open) - 1)
-        names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        self.open.append((tag, ".".join([tag, *names])))
-        self.hidden += tag in HIDDEN
+        kind = next((re.sub("[0-9]+", "", n) for k, v in attrs if k == "class" and v for n in v.lower().split()), "")
+        main = tag in ARTICLES or "main" in names
+        self.open.append((tag, "main" if main else f"{tag}.{kind}" if kind else tag, left_out))
+        self.hidden += left_out
 
     def close_to(self, at: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[at:])
+        self.hidden -= sum(left_out for _, _, left_out in self.open[at:])
         del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = 0
-        if tag in BLOCKS or tag in HIDDEN:
+        block = tag in BLOCKS or tag in HIDDEN
+        if block:
             self.end_block()
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-            if at is not None:
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] == tag:
                 self.close_to(at)
+                break
+            if not block and self.open[at][0] in BLOCKS:
+                break  # a stray end tag within a line ends nothing around it
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -103,13 +138,19 @@ def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return parser.found
 
 
-# A slot is [name, optional, repeated, pages, characters, linked characters, text (None once it changes)].
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
+
+
+# A slot is [name, optional, repeated, different pages (digests of up to FRAME_PAGES), characters, linked characters,
+# digest of its text (None once it changes)].
 
 def _fold(blocks: list[tuple[str, str, int]]) -> list[list]:
     """Slots of one page; a group of up to four blocks that repeats becomes one repeated group."""
     slots: list[list] = []
+    page = _digest("\n".join(text for _, text, _ in blocks))
     for name, text, linked in blocks:
-        slots.append([name, False, False, 1, len(text), linked, text[:200]])
+        slots.append([name, False, False, [page], len(text), linked, _digest(text)])
         for size in range(1, 5):
             group, before = slots[-size:], slots[-2 * size:-size]
             if len(before) == size and [s[0] for s in group] == [s[0] for s in before]:
@@ -120,54 +161,53 @@ def _fold(blocks: list[tuple[str, str, int]]) -> list[list]:
     return slots
 
 
+def _common(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence; what both begin and end with needs no comparison of all pairs."""
+    start, most = 0, min(len(a), len(b))
+    while start < most and a[start] == b[start]:
+        start += 1
+    end = 0
+    while end < most - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    n, m = len(a) - start - end, len(b) - start - end
+    longest = [[0] * (m + 1) for _ in range(n + 1)]
+    for i in range(n - 1, -1, -1):
+        for j in range(m - 1, -1, -1):
+            longest[i][j] = longest[i + 1][j + 1] + 1 if a[start + i] == b[start + j] else max(longest[i + 1][j], longest[i][j + 1])
+    pairs, i, j = [(k, k) for k in range(start)], 0, 0
+    while i < n and j < m:
+        if a[start + i] == b[start + j]:
+            pairs.append((start + i, start + j))
+            i, j = i + 1, j + 1
+        elif longest[i + 1][j] >= longest[i][j + 1]:
+            i += 1
+        else:
+            j += 1
+    return pairs + [(len(a) - k, len(b) - k) for k in range(end, 0, -1)]
+
+
 def align(a: list[list], b: list[list]) -> list[list]:
     """One wrapper for the pages of both: common slots merge, others become optional."""
     ends = (0, 0)
-    if [s[0] for s in a] == [s[0] for s in b]:
-        pairs = list(zip(range(len(a)), range(len(b))))
-    else:
-        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-        for i in range(len(a) - 1, -1, -1):
-            for j in range(len(b) - 1, -1, -1):
-                longest[i][j] = longest[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(longest[i + 1][j], longest[i][j + 1])
-        pairs, i, j = [], 0, 0
-        while i < len(a) and j < len(b):
-            if a[i][0] == b[j][0]:
-                pairs.append((i, j))
-                i, j = i + 1, j + 1
-            elif longest[i + 1][j] >= longest[i][j + 1]:
-                i += 1
-            else:
-                j += 1
     merged: list[list] = []
-    for i, j in [*pairs, (len(a), len(b))]:
+    for i, j in [*_common([s[0] for s in a], [s[0] for s in b]), (len(a), len(b))]:
         merged += [[s[0], True, *s[2:]] for s in [*a[ends[0]:i], *b[ends[1]:j]]]
         if i < len(a):
             x, y = a[i], b[j]
-            merged.append([x[0], x[1] or y[1], x[2] or y[2], x[3] + y[3], x[4] + y[4], x[5] + y[5], x[6] if x[6] == y[6] else None])
+            pages = sorted({*x[3], *y[3]})[:FRAME_PAGES]
+            merged.append([x[0], x[1] or y[1], x[2] or y[2], pages, x[4] + y[4], x[5] + y[5], x[6] if x[6] == y[6] else None])
         ends = (i + 1, j + 1)
     return merged
 
 
-def _is_aside(name: str) -> bool:
-    inside = False
-    for label in name.split():
-        tag, *names = label.split(".")
-        if tag in ASIDE or ASIDE_NAMES.intersection(names) or tag == "header" and not inside:
-            return True
-        inside |= tag in ("article", "main")
-    return False
-
-
 def article_slots(wrapper: list[list]) -> list[tuple[bool, bool]]:
-    """Whether each slot lies within an article or main element, and whether it may hold text elsewhere.
+    """Whether each slot holds text of its own, and whether that may be an article where no element says so.
 
-    Slots within navigation, forms, comments and the like do neither.  Text elsewhere is neither
-    mostly links nor the same on every one of several pages.
+    A slot with the same text on several different pages belongs to the site's frame, and so do, outside
+    articles, slots of mostly links.
     """
-    own = [not _is_aside(s[0]) for s in wrapper]
-    return [(ok and re.search(r"(^| )(article|main)\b|\.main\b", s[0]) is not None,
-             ok and 2 * s[5] <= s[4] and (s[6] is None or s[3] < FRAME_PAGES)) for ok, s in zip(own, wrapper)]
+    own = [s[6] is None or len(s[3]) < FRAME_PAGES for s in wrapper]
+    return [(ok, ok and 2 * s[5] <= s[4]) for ok, s in zip(own, wrapper)]
 
 
 @lru_cache(maxsize=256)
@@ -179,8 +219,9 @@ def _slots(wrapper: str) -> tuple[list[str], list[tuple[bool, bool]]]:
 def extract(html: str | None, wrapper: str) -> str:
     """The article of a page: its blocks are matched to the wrapper's slots in order.
 
-    If the page has text within an article or main element, that is the article.  Pages of one host
-    may follow several templates, so each page decides for itself.
+    If the page has text within an article or main element, that is the article, less what the wrapper knows as
+    frame; an article that is frame throughout is kept.  Pages of one host may follow several templates, so each
+    page decides for itself.
     """
     names, kinds = _slots(wrapper)
     at, marked, others = 0, [], []
@@ -189,12 +230,14 @@ def extract(html: str | None, wrapper: str) -> str:
         if slot is None:  # a repeated group begins again
             slot = names.index(name)
         at = slot
-        within, elsewhere = kinds[slot]
-        if within:
-            marked.append(text)
+        own, elsewhere = kinds[slot]
+        if name.startswith("+"):
+            marked.append((own, text))
         elif elsewhere:
             others.append(text)
-    return "\n".join(marked or others)
+    if any(own for own, _ in marked):
+        marked = [(own, text) for own, text in marked if own]
+    return "\n".join([text for _, text in marked] or others)
 
 
 def _inferred(read):
@@ -214,10 +257,11 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     """The wrapper (JSON) of each host, from rows (host, html).
 
     Every task first aligns the pages it holds, so what is shuffled and meets by host is one
-    wrapper from each task, however many pages a host has.
+    wrapper from each task, however many pages a host has.  Pages and wrappers are aligned in the order of
+    their content, so it does not matter how they arrive.
     """
-    partial = pages.select("host", F.col("html").alias("part")).mapInArrow(_inferred(lambda html: _fold(page_blocks(html))), "host string, part string")
-    return partial.repartition("host").mapInArrow(_inferred(json.loads), "host string, part string").toDF("host", "wrapper")
+    partial = pages.select("host", F.col("html").alias("part")).sortWithinPartitions("host", F.xxhash64("part")).mapInArrow(_inferred(lambda html: _fold(page_blocks(html))), "host string, part string")
+    return partial.repartition("host").sortWithinPartitions("host", "part").mapInArrow(_inferred(json.loads), "host string, part string").toDF("host", "wrapper")
 
 
 def page_text(pages: DataFrame) -> DataFrame:
@@ -236,4 +280,5 @@ def page_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     wrappers = stored(host_wrappers(rows), "wrappers")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(sized(wrappers, WRAPPERS_SENT), "host").mapInArrow(run, f"page_id {kind}, url string, text string")
+    small = wrappers.agg(F.coalesce(F.sum(F.length("wrapper")), F.lit(0))).first()[0] <= SENT_BYTES
+    return rows.join(F.broadcast(wrappers) if small else wrappers, "host").mapInArrow(run, f"page_id {kind}, url string, text string")
