@@ -37,7 +37,8 @@ SPACES[[32, *range(9, 14)]] = True
 
 def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of rows of about ``PIECE_BYTES``; null is empty."""
-    texts = texts.fill_null("") if texts.null_count else texts
+    if texts.null_count:
+        texts = texts.cast(pa.string() if pa.types.is_null(texts.type) else texts.type).fill_null("")
     if not len(texts):
         return
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32

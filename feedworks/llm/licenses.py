@@ -8,6 +8,7 @@ MISS.  Each meeting is verified by the exact share of the notice's shingles foun
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,33 +21,54 @@ from feedworks.llm.bytestext import mix, pieces, shingle_hashes, word_hashes, wo
 
 #: Probability of missing a notice whose words are there up to the containment asked for.
 MISS = 1e-4
-#: Of notices that differ by a word or two, such as versions, only the best is there: those that begin
-#: within so many words of each other are compared.
-BESIDE = 16
+#: Of notices that are alike, such as those of two versions, only the best is there: those found within so
+#: many words of each other are compared if they share half of the shorter one's shingles.
+BESIDE = 256
 #: Above any hash that counts.
 NEVER = np.uint64(2**64 - 1)
 #: Separators between words: ASCII but for digits and letters.
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-#: Short notices by SPDX identifier, as authors commonly write them into a text.
+_GNU = ("is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+        "Foundation; either version {} of the License, or (at your option) any later version")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+        "met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS")
+
+#: Notices by SPDX identifier, as authors commonly write them into a text.
 NOTICES = [
+    ("AGPL-3.0", "This program " + _GNU.format("Affero General Public License", "3")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                     "following conditions are met"),
+    ("BSD-2-Clause", _BSD.format("")),
+    ("BSD-3-Clause", _BSD.format("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                                 "products derived from this software without specific prior written permission. ")),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law, including "
+                "all related and neighboring rights, to the extent allowed by law"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program " + _GNU.format("General Public License", "2")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-                "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("GPL-3.0", "This program " + _GNU.format("General Public License", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+            "the above copyright notice and this permission notice appear in all copies"),
+    ("LGPL-2.1", "This library " + _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "This library " + _GNU.format("Lesser General Public License", "3")),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
             "files (the \"Software\"), to deal in the Software without restriction"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("reserved", "All rights reserved"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, "
+                  "sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or "
+                  "non-commercial, and by any means"),
 ]
 
 
@@ -93,6 +115,16 @@ def _grouped(notices: list[tuple[str, str]], size: int, share: float) -> list[_N
     return list(groups.values())
 
 
+def _alike(groups: list[_Notices]) -> dict[str, set[str]]:
+    """For each name, the others with a notice that shares half of the shorter one's shingles with one of its own."""
+    every = [(name, shingles) for group in groups for name, shingles in zip(group.names, group.sets)]
+    found: dict[str, set[str]] = defaultdict(set)
+    for (a, x), (b, y) in itertools.permutations(every, 2):
+        if a != b and 2 * len(np.intersect1d(x, y)) >= min(len(x), len(y)):
+            found[a].add(b)
+    return found
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, size: int = 5, share: float = 0.8) -> DataFrame:
     """Find licence ``notices`` (name, text) in whole texts (doc_id, text).
 
@@ -100,9 +132,12 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
     not matter.  A notice is found where at least ``share`` of its distinct ``size``-word shingles (its
     whole word sequence, if that is shorter) lie close together.  Returns a row for each document and
     name found: doc_id, license, contained (the largest share) and word, where the window with it
-    begins; of similar notices at one place, only the best contained.  Texts without notices, null and empty ones give no row; other columns are ignored.
+    begins.  Of notices that are alike, only those there in full and the best of the others count (of a tie, the
+    last by name).  Texts without notices, null and empty ones give no row; rows that repeat a document each give
+    theirs, and other columns are ignored.  A longer list of notices can be read from a table and passed in.
     """
     groups = _grouped(notices, size, share)
+    alike = _alike(groups)
 
     def scan(texts: pa.Array) -> Iterator[tuple[int, str, float, int]]:
         for row, data, offsets in pieces(texts):
@@ -128,8 +163,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
                         known[name] = contained, at
             for doc, known in best.items():
                 for name, (contained, at) in known.items():
-                    beside = [c for other, (c, place) in known.items() if other != name and abs(place - at) <= BESIDE]
-                    if contained > max(beside, default=0.0) or contained == 1.0:
+                    beside = [(c, other) for other, (c, place) in known.items() if other in alike[name] and abs(place - at) <= BESIDE]
+                    if contained == 1.0 or (contained, name) > max(beside, default=(0.0, "")):
                         yield doc, name, contained, at
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

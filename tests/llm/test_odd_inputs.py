@@ -3,11 +3,13 @@
 import json
 import os
 import random
+import re
 
 import pytest
 
 from feedworks.llm.chats import chat_messages
 from feedworks.llm.decontaminate import contaminated_words
+from feedworks.llm.licenses import NOTICES, license_notices
 from feedworks.llm.tokens import SPLIT_PATTERN, _encoding, section_tokens, token_ids
 from feedworks.llm.wrappers import page_text
 
@@ -90,3 +92,28 @@ def test_repeated_words_and_phrases_against_every_window(spark):
                     hit.update(range(i, i + 13))
                     names.add(name)
         assert (row["n_words"], row["n_hit"], row["items"]) == (len(words), len(hit), sorted(names))
+
+
+def test_each_license_gets_its_own_name(spark):
+    """Every notice between made-up words, whole and with a word changed, against the exact share of its shingles."""
+    rng = random.Random(10)
+    words = lambda text: re.findall(r"[a-z0-9]+", text.lower())
+    shingles = lambda w, n: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+
+    def contained(notice, text):
+        n = min(5, len(words(notice)))
+        return len(shingles(words(notice), n) & shingles(words(text), n)) / len(shingles(words(notice), n))
+
+    rows = []
+    for name, text in NOTICES:
+        changed = words(text)
+        if len(changed) > 40:
+            changed[len(changed) // 3] = "changed"
+        rows += [(name, " ".join(rng.choices("klmno", k=n) + w + rng.choices("klmno", k=300))) for n, w in ((0, words(text)), (150, changed))]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string").repartition(4)
+    found = {k: {} for k in range(len(rows))}
+    for r in license_notices(docs).collect():
+        found[r["doc_id"]][r["license"]] = r["contained"]
+    for k, (name, text) in enumerate(rows):
+        assert list(found[k]) == [name], (name, found[k])
+        assert found[k][name] == pytest.approx(max(contained(t, text) for n, t in NOTICES if n == name))
