@@ -42,6 +42,7 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD", _BSD.split(":")[0]),  # the beginning alone does not tell which
     ("BSD-2-Clause", _BSD.format("")),
     ("BSD-3-Clause", _BSD.format("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                                  "products derived from this software without specific prior written permission. ")),
@@ -115,14 +116,17 @@ def _grouped(notices: list[tuple[str, str]], size: int, share: float) -> list[_N
     return list(groups.values())
 
 
-def _alike(groups: list[_Notices]) -> dict[str, set[str]]:
-    """For each name, the others with a notice that shares half of the shorter one's shingles with one of its own."""
+def _alike(groups: list[_Notices]) -> tuple[dict[str, set[str]], dict[str, set[str]]]:
+    """For each name, the others with a notice that shares half of the shorter one's shingles with one of its own,
+    and those with a notice that holds one of its own and more."""
     every = [(name, shingles) for group in groups for name, shingles in zip(group.names, group.sets)]
-    found: dict[str, set[str]] = defaultdict(set)
+    found, wider = defaultdict(set), defaultdict(set)
     for (a, x), (b, y) in itertools.permutations(every, 2):
         if a != b and 2 * len(np.intersect1d(x, y)) >= min(len(x), len(y)):
             found[a].add(b)
-    return found
+            if len(x) < len(y) and np.isin(x, y).all():
+                wider[a].add(b)
+    return found, wider
 
 
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, size: int = 5, share: float = 0.8) -> DataFrame:
@@ -133,11 +137,11 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
     whole word sequence, if that is shorter) lie close together.  Returns a row for each document and
     name found: doc_id, license, contained (the largest share) and word, where the window with it
     begins.  Of notices that are alike, only those there in full and the best of the others count (of a tie, the
-    last by name).  Texts without notices, null and empty ones give no row; rows that repeat a document each give
+    last by name), and one that is part of another found there does not.  Texts without notices, null and empty ones give no row; rows that repeat a document each give
     theirs, and other columns are ignored.  A longer list of notices can be read from a table and passed in.
     """
     groups = _grouped(notices, size, share)
-    alike = _alike(groups)
+    alike, wider = _alike(groups)
 
     def scan(texts: pa.Array) -> Iterator[tuple[int, str, float, int]]:
         for row, data, offsets in pieces(texts):
@@ -163,7 +167,9 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, s
                         known[name] = contained, at
             for doc, known in best.items():
                 for name, (contained, at) in known.items():
-                    beside = [(c, other) for other, (c, place) in known.items() if other in alike[name] and abs(place - at) <= BESIDE]
+                    if any(other in wider[name] and abs(place - at) <= BESIDE for other, (_, place) in known.items()):
+                        continue
+                    beside = [(c, other) for other, (c, place) in known.items() if other in alike[name] and name not in wider[other] and abs(place - at) <= BESIDE]
                     if contained == 1.0 or (contained, name) > max(beside, default=(0.0, "")):
                         yield doc, name, contained, at
 
