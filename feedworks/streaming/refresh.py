@@ -11,9 +11,10 @@ day's snapshot and totals are republished, reading only the latest month.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +25,10 @@ from feedworks.streaming.files import run_each_batch, stream_files
 
 TOTALS_SCHEMA = "metric string, total bigint, n_suppressed bigint, last_update string"
 PART = "report_month"
-#: Tasks that share the writing of one month; its cities are dealt to them by a hash.
-MONTH_TASKS = 32
+#: Records of one month that a task writes; beyond that the month's cities are dealt to more tasks by a hash.
+TASK_ROWS = 500_000
+#: Branches of the published tree that every batch replaces.
+BRANCHES = ["cities", "totals"]
 STATE_SCHEMA = ("_id bigint, City_Name string, City_Code string, Date string, Cumulative_verified_cases string, "
                 "Cumulated_recovered string, Cumulated_deaths string, Cumulated_number_of_tests string, "
                 "Cumulated_number_of_diagnostic_tests string, Cumulated_vaccinated string, fetched_at timestamp, "
@@ -57,6 +60,15 @@ def read_months(spark: SparkSession, months: dict[str, str]) -> DataFrame | None
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
+def _share(rows: dict[str, int]) -> Column:
+    """Which of its month's tasks writes a record, for months of so many ``rows``."""
+    large = {month: n // TASK_ROWS + 1 for month, n in rows.items() if n >= TASK_ROWS}
+    if not large:
+        return F.lit(0)
+    tasks = F.create_map(*[F.lit(x) for item in large.items() for x in item])[F.col(PART)]
+    return F.pmod(F.xxhash64("City_Code"), F.coalesce(tasks, F.lit(1)))
+
+
 def merge_into_state(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
     """Merge the batch into the months it touches, written as batch folder ``batch_id + 1``."""
     store = VersionedStore(spark, state_root)
@@ -64,14 +76,17 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, batch_id: int, state
         return
     incoming = with_report_day(batch.select(*SOURCE_COLUMNS))
     incoming = incoming.withColumn(PART, F.date_format(DAY, "yyyy-MM"))
-    # at most one key per month of the reporting span reaches the driver
-    touched = {r[0] for r in incoming.select(PART).distinct().collect()}
-    if not touched:
+    # at most one row per month of the reporting span reaches the driver
+    rows = Counter(dict(incoming.groupBy(PART).count().collect()))
+    if not rows:
         return
     current = current_months(spark, state_root, before=batch_id + 1)
-    base = read_months(spark, {m: p for m, p in current.items() if m in touched})
-    candidates = incoming if base is None else base.select(*incoming.columns).unionByName(incoming)
-    store.write(day_records(candidates).repartition(PART, F.pmod(F.xxhash64("City_Code"), F.lit(MONTH_TASKS))), number=batch_id + 1, partition_by=[PART])
+    base = read_months(spark, {m: p for m, p in current.items() if m in rows})
+    candidates = incoming
+    if base is not None:
+        candidates = base.select(*incoming.columns).unionByName(incoming)
+        rows.update(dict(base.groupBy(PART).count().collect()))
+    store.write(day_records(candidates).repartition(PART, _share(rows)), number=batch_id + 1, partition_by=[PART])
 
 
 def publish_report(spark: SparkSession, state_root: str, publish_root: str) -> None:
@@ -85,7 +100,7 @@ def publish_report(spark: SparkSession, state_root: str, publish_root: str) -> N
     entries = to_entries(snapshot, "cities", "City_Code", RECORD_COLUMNS).unionByName(
         to_entries(suppressed_totals(snapshot), "totals", "metric",
                    ["metric", "total", "n_suppressed", "last_update"]))
-    publish_branches(spark, entries, publish_root)
+    publish_branches(spark, entries, publish_root, BRANCHES)
 
 
 def refresh_city_report(spark: SparkSession, input_dir: str, schema: StructType, state_root: str,

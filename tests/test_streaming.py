@@ -77,3 +77,24 @@ def test_repeats_within_a_span_are_stored_once(spark, tmp_path):
         spark.sql(f"SELECT id, timestamp'{day}' AS at FROM range({k}, 5)").write.parquet(f"{root}/input/{k}")
         got = store_once(stream_files(spark, f"{root}/input/*", schema), "id", f"{root}/table", f"{root}/ckpt", ("at", "7 days"))
     assert sorted(r["id"] for r in got.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_only_large_months_are_dealt_to_several_tasks(spark, tmp_path, monkeypatch):
+    from feedworks.streaming import refresh
+
+    monkeypatch.setattr(refresh, "TASK_ROWS", 50)
+    rows = spark.sql("""SELECT id AS _id, concat('c', id) AS City_Name, string(id) AS City_Code,
+                        if(id < 5, '2021-01-01', '2021-02-01') AS Date, timestamp'2021-03-01' AS fetched_at FROM range(200)""")
+    rows = rows.select(*[F.col(c) if c in rows.columns else F.lit("1").alias(c) for c in SOURCE_COLUMNS])
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join shares as small as these again
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        refresh.merge_into_state(spark, rows.where("_id % 2 = 0"), 0, str(tmp_path))
+        refresh.merge_into_state(spark, rows, 1, str(tmp_path))
+    finally:
+        spark.conf.set(merging, before)
+    files = lambda month: len(list(tmp_path.glob(f"v=000002-*/{refresh.PART}={month}/*.parquet")))
+    assert files("2021-01") == 1 and 1 < files("2021-02") <= 6
+    state = refresh.read_months(spark, refresh.current_months(spark, str(tmp_path)))
+    assert sorted(r["_id"] for r in state.select("_id").collect()) == list(range(200))
