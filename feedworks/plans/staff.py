@@ -12,6 +12,7 @@ from feedworks.functions.types import normalize_types
 from feedworks.operators.chains import follow_into_cycles
 from feedworks.operators.ordering import with_positions
 from feedworks.session import work_dir
+from feedworks.sinks.bucketed import write_bucketed
 from feedworks.sinks.delivery import FolderReceiver, deliver_rows
 from feedworks.sinks.documents import upsert_documents
 from feedworks.sinks.tables import insert_new_keys, path_exists, run_sql
@@ -40,6 +41,9 @@ FROM staff s LEFT JOIN branches b ON s.branch_id = b.branch_id"""
 STAFF_MANAGER_PAIRS_SQL = """SELECT e.emp_id, e.super_id, e.first_name AS emp_name, s.first_name AS super_name
 FROM staff e JOIN staff s ON e.super_id = s.emp_id"""
 
+STAFF_PAID_ABOVE_SUPERVISOR_SQL = """SELECT DISTINCT e.emp_id, e.super_id, e.salary, s.salary AS super_salary
+FROM staff e JOIN staff s ON e.super_id = s.emp_id WHERE e.salary > s.salary"""
+
 STAFF_FILTERED_SCAN_SQL = "SELECT * FROM staff WHERE salary > 80000 AND sex = 'F'"
 
 STAFF_BRANCH_SQL_REPORT_SQL = """SELECT b.branch_id, b.branch_name, count(s.emp_id) AS n_rows,
@@ -163,6 +167,32 @@ def staff_manager_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("s.first_name").alias("super_name"))
 
 
+def store_pay_lines(spark: SparkSession, tables_dir: str, root: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Salaries of employees and of supervisors, both in equal buckets by super_id, for joins that repeat."""
+    staff = _staff(spark, tables_dir).where("salary is not null")
+    employees = staff.where("super_id is not null").select("emp_id", "super_id", "salary").distinct()
+    supervisors = staff.where("emp_id is not null").select(
+        F.col("emp_id").alias("super_id"), F.col("salary").alias("super_salary")).distinct()
+    return (write_bucketed(employees, f"{root}/employees", "super_id", buckets),
+            write_bucketed(supervisors, f"{root}/supervisors", "super_id", buckets))
+
+
+def paid_above(employees: DataFrame, supervisors: DataFrame) -> DataFrame:
+    """Pairs from ``store_pay_lines`` in which the employee earns more than the supervisor."""
+    pairs = employees.join(supervisors.hint("merge"), "super_id").where("salary > super_salary")
+    return pairs.select("emp_id", "super_id", "salary", "super_salary")
+
+
+def staff_paid_above_supervisor(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Employees who earn more than their supervisor, for a check of the pay scale.
+
+    Where reloads left an id with several salaries, each pair of different salaries counts once.
+    """
+    root = out_root or work_dir(spark, "staff_paid_above_supervisor")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return paid_above(*store_pay_lines(spark, tables_dir, root, buckets))
+
+
 def staff_filtered_scan(spark: SparkSession, tables_dir: str,
                         condition: str = "salary > 80000 AND sex = 'F'") -> DataFrame:
     """All columns of the rows matching a SQL condition (pushed down to the scan)."""

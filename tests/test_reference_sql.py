@@ -37,6 +37,7 @@ CASES = [
     (staff.staff_orphan_nulling, staff.STAFF_ORPHAN_NULLING_SQL),
     (staff.staff_branch_lookup, staff.STAFF_BRANCH_LOOKUP_SQL),
     (staff.staff_manager_pairs, staff.STAFF_MANAGER_PAIRS_SQL),
+    (staff.staff_paid_above_supervisor, staff.STAFF_PAID_ABOVE_SUPERVISOR_SQL),
     (staff.staff_filtered_scan, staff.STAFF_FILTERED_SCAN_SQL),
     (staff.staff_branch_sql_report, staff.STAFF_BRANCH_SQL_REPORT_SQL),
     (staff.staff_salary_sum, staff.STAFF_SALARY_SUM_SQL),
