@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,19 @@ def import_exports(spark: SparkSession, folder: str, out_root: str) -> DataFrame
         lines = lines.join(before.select(*FILE), list(FILE), "left_anti")
     run = uuid.uuid4().hex
     objects = export_objects(lines)
+    written = []
     for name, rows in {
         "quotes": quote_rows(objects.where("spider = 'quotes'"), FILE),
         "listings": listing_rows(objects.where("spider = 'motorcycles'"), FILE),
         "rejected": objects.where("not parsed").select(*FILE, "line"),
     }.items():
-        rows.write.parquet(f"{out_root}/{name}/run={run}")
-    counts = objects.groupBy(*FILE).agg(F.count_if("parsed").alias("n_records"), F.count_if(~F.col("parsed")).alias("n_rejected"))
+        path = f"{out_root}/{name}/run={run}"
+        rows.write.parquet(path)
+        written.append(spark.read.schema(rows.schema).parquet(path).select(*FILE, F.lit(name != "rejected").alias("parsed")))
+    # the stored rows are counted, so only files of spiders without a table are parsed for it
+    written.append(objects.where("coalesce(spider, '') not in ('quotes', 'motorcycles') and parsed").select(*FILE, "parsed"))
+    counts = reduce(DataFrame.union, written).groupBy(*FILE).agg(
+        F.count_if("parsed").alias("n_records"), F.count_if(~F.col("parsed")).alias("n_rejected"))
     files = lines.select(*FILE).distinct().join(counts, list(FILE), "left").na.fill(0).withColumn("run", F.lit(run))
     record = write_version(spark, files if before is None else before.unionByName(files), f"{out_root}/loads")
     return record.drop("run")

@@ -84,7 +84,8 @@ def test_the_morning_run_keeps_other_branches_and_replaces_its_own(spark, data_r
 
 def test_export_files_load_once(spark, tmp_path):
     files = {"quotes/a.jl": '{"author": "A", "text": " \\u05d0"}\n{"author": "A"\n\n{"author": "A", "text": " \\u05d0"}\n',
-             "motorcycles/b.json": '[\n{"model": "M", "all info": ["x"]},\n{"model": "N"} x,\n{"model": "O"}\n]\n', "quotes/empty.json": "[\n]\n"}
+             "motorcycles/b.json": '[\n{"model": "M", "all info": ["x"]},\n{"model": "N"} x,\n{"model": "O"}\n]\n', "quotes/empty.json": "[\n]\n",
+             "cars/d.jl": '{"a": 1}\n{"a": 2}\n{"a"\n'}  # no table for this spider
 
     def put(name, text):
         spider, file = name.split("/")
@@ -95,14 +96,14 @@ def test_export_files_load_once(spark, tmp_path):
     for name, text in files.items():
         put(name, text)
     load = lambda: sorted(map(tuple, import_exports(spark, f"{tmp_path}/files", f"{tmp_path}/out").collect()))
-    want = [("motorcycles", "b.json", 2, 1), ("quotes", "a.jl", 2, 1), ("quotes", "empty.json", 0, 0)]
+    want = [("cars", "d.jl", 2, 1), ("motorcycles", "b.json", 2, 1), ("quotes", "a.jl", 2, 1), ("quotes", "empty.json", 0, 0)]
     assert load() == want and load() == want
     put("quotes/c.jl", '{"author": "C"}')
     assert load() == sorted([*want, ("quotes", "c.jl", 1, 0)])
     quotes = imported(spark, f"{tmp_path}/out", "quotes").select("export_file", "author", "text").collect()
     assert sorted(map(tuple, quotes), key=str) == [("a.jl", "A", " א"), ("a.jl", "A", " א"), ("c.jl", "C", None)]
     assert imported(spark, f"{tmp_path}/out", "listings").count() == 2
-    assert {r["line"] for r in imported(spark, f"{tmp_path}/out", "rejected").collect()} == {'{"author": "A"', '{"model": "N"} x,'}
+    assert {r["line"] for r in imported(spark, f"{tmp_path}/out", "rejected").collect()} == {'{"author": "A"', '{"model": "N"} x,', '{"a"'}
 
 
 def test_school_fields_are_read_on_their_own(spark):
