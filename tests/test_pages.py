@@ -6,6 +6,7 @@ import pytest
 
 from feedworks.operators.crawl import reachable_urls
 from feedworks.operators.html import EXTRACTORS, extract, parse_html
+from feedworks.plans.pages import vehicle_value_mining
 
 QUOTES = [("Dr. Ada Lovelace", "“Numbers & dreams”"), ("Yael", "“שלום world”"), ("J. R. Tolk", "“Short”")]
 LISTINGS = [("2009' Quenda Ирбис", "₪32,500", {"engine": "50 cc,  Petrol ", "mileage": "113000 km ", "color": "Red "}),
@@ -46,6 +47,32 @@ def test_listings_round_trip():
         assert row[5:] == tuple(opts.get(k) for k in ["engine", "mileage", "gears", "color"])
 
 
+def _mined(page):
+    return [row[2:] for row in EXTRACTORS["mined_vehicles"][0](1, "u", parse_html(page))]
+
+
+def test_vehicles_are_mined_from_any_layout():
+    assert [row[:4] for row in _mined(render_listings(LISTINGS))] == [
+        ("2009' Quenda Ирбис", "2009", "32500", "50"), ("1987' Drumov", "1987", "24000", None), ("2015' Mirolt Rx", "2015", "1", None)]
+    table = "<table><tr><td>₪7</td><td>1999'&nbsp;Ab</td><td>9 km</td></tr><tr><td>2001' Cd</td><td>₪,</td><td>₪1,0</td><td>x5 km</td></tr></table>"
+    assert _mined(table) == [("1999'\xa0Ab", "1999", "7", None, "9"), ("2001' Cd", "2001", "10", None, None)]
+
+
+def test_mined_vehicles_in_odd_markup():
+    assert _mined("<p>₪5</p>2001' Bare<p>₪6</p>") == [("2001' Bare", "2001", None, None, None)]  # in no element
+    assert _mined("<p>2001' A 80 cc<br>₪5<br>2002' B</p>") == [("2001' A 80 cc", "2001", None, "80", None), ("2002' B", "2002", None, None, None)]
+    assert _mined("<div>" * 5000 + "2001' Deep<i>₪5</i>") == [("2001' Deep", "2001", "5", None, None)]
+    assert _mined("<p>2001'</p><p>2001'x</p><p>12001' x</p><p>٢٠٠١' x</p><script>2001' x</script>") == []
+
+
+def test_mined_vehicles_are_loaded_as_numbers(spark, tmp_path):
+    pages = [(1, "u", f"<li>2001' A<b>₪{'9' * 5000}</b><b>12 km</b></li>"), (2, "u", None), (3, "u", "")]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "site_pages.parquet"))
+    for _ in range(2):  # a second load replaces the first
+        got = vehicle_value_mining(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [tuple(r) for r in got.collect()] == [(1, 0, "2001' A", 2001, None, None, 12)]
+
+
 def test_links_are_resolved():
     got = EXTRACTORS["next_links"][0](1, "https://q.test/page/1/", parse_html(render_quotes(QUOTES)))
     assert got == [(1, "li.next", "../2/", "https://q.test/page/2/")]
