@@ -5,11 +5,16 @@ once Spark's job commit has written its ``_SUCCESS`` marker.  Nothing is ever de
 readers of an older version are never disturbed, a failed or retried write leaves at most an
 incomplete folder that readers ignore, and "replacing" a dataset means writing a newer
 version.
+
+A dataset partitioned by a column can also be replaced in part: a version then holds only the
+parts it replaces, and a part's current rows are its copy in the newest version that has one.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +54,34 @@ class VersionedStore:
         path = self.current_path(before)
         return self.spark.read.parquet(path) if path else None
 
+    def current_parts(self, column: str, before: int | None = None, wanted: set[str] | None = None) -> dict[str, str]:
+        """Value of the partition ``column`` -> folder of its current rows.
+
+        With ``wanted`` only those values count, and the search ends at the version that completes them.
+        """
+        found: dict[str, str] = {}
+        for number, folder in reversed(self.complete_versions()):
+            if before is not None and number >= before:
+                continue
+            if wanted is not None and wanted <= found.keys():
+                break
+            fs, path = self.fs_path(folder)
+            for status in fs.listStatus(path):
+                name = status.getPath().getName()
+                value = unquote(name[len(column) + 1:])
+                if status.isDirectory() and name.startswith(f"{column}=") and (wanted is None or value in wanted):
+                    found.setdefault(value, f"{folder}/{name}")
+        return found
+
+    def read_parts(self, parts: dict[str, str], schema: str) -> DataFrame | None:
+        """The rows of ``parts``: one scan per version folder that holds any of them."""
+        by_folder: dict[str, list[str]] = {}
+        for path in parts.values():
+            by_folder.setdefault(path.rsplit("/", 1)[0], []).append(path)
+        scans = [self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+                 for folder, paths in sorted(by_folder.items())]
+        return reduce(DataFrame.unionByName, scans) if scans else None
+
     def has_version(self, number: int) -> bool:
         return any(n == number for n, _ in self.complete_versions())
 

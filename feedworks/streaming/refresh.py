@@ -12,7 +12,6 @@ day's snapshot and totals are republished, reading only the latest month.
 from __future__ import annotations
 
 from collections import Counter
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,27 +36,12 @@ STATE_SCHEMA = ("_id bigint, City_Name string, City_Code string, Date string, Cu
 
 def current_months(spark: SparkSession, state_root: str, before: int | None = None) -> dict[str, str]:
     """Month -> folder of its current records, from the newest complete batch holding it."""
-    store = VersionedStore(spark, state_root)
-    found: dict[str, str] = {}
-    for number, folder in reversed(store.complete_versions()):
-        if before is not None and number >= before:
-            continue
-        fs, path = store.fs_path(folder)
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{PART}="):
-                found.setdefault(name[len(PART) + 1:], f"{folder}/{name}")
-    return found
+    return VersionedStore(spark, state_root).current_parts(PART, before)
 
 
 def read_months(spark: SparkSession, months: dict[str, str]) -> DataFrame | None:
     """The given months' records: one scan per batch folder that holds any of them."""
-    by_folder: dict[str, list[str]] = {}
-    for path in months.values():
-        by_folder.setdefault(path.rsplit("/", 1)[0], []).append(path)
-    parts = [spark.read.schema(STATE_SCHEMA).option("basePath", folder).parquet(*paths)
-             for folder, paths in sorted(by_folder.items())]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    return VersionedStore(spark, "").read_parts(months, STATE_SCHEMA)
 
 
 def _share(rows: dict[str, int]) -> Column:
