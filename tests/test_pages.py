@@ -2,8 +2,10 @@
 
 import html as htmlmod
 
+import pyarrow as pa
 import pytest
 
+from feedworks.operators import html
 from feedworks.operators.crawl import reachable_urls
 from feedworks.operators.html import EXTRACTORS, extract, parse_html
 from feedworks.plans.pages import vehicle_value_mining
@@ -216,3 +218,17 @@ def test_chain_lengths_match_python(spark, data_root, tables):
     got = {r["seed"]: (r["spider"], r["n_pages"], r["max_hops"], r["loops"], r["n_unfetched"])
            for r in jobs.page_chain_lengths(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("kinds", [
+    ["price_candidates"],
+])
+def test_records_leave_a_task_before_all_its_pages_are_read(monkeypatch, kinds):
+    monkeypatch.setattr(html, "BATCH_RECORDS", 10)
+    page = render_quotes(QUOTES) + render_listings(LISTINGS)
+    read = lambda page_id, url, text: [(page_id, k) for k in kinds for _ in EXTRACTORS[k][0](page_id, url, parse_html(text))]
+    each = len(read(1, "https://q.test/1/", page))
+    pages = pa.record_batch([pa.array(range(50)), pa.array(["https://q.test/1/"] * 50), pa.array([page] * 50)], names=["page_id", "url", "html"])
+    found = list(html._record_batches(iter([pages]), read, pa.schema([("page_id", pa.int64()), ("kind", pa.string())])))
+    assert each and max(b.num_rows for b in found) < 10 + each
+    assert [i for b in found for i in b.column("page_id").to_pylist()] == [i for i in range(50) for _ in range(each)]
