@@ -223,6 +223,7 @@ def test_chain_lengths_match_python(spark, data_root, tables):
 @pytest.mark.parametrize("kinds", [
     ["price_candidates"],
     ["next_links", "quotes"],
+    ["listings"],
 ])
 def test_records_leave_a_task_before_all_its_pages_are_read(monkeypatch, kinds):
     monkeypatch.setattr(html, "BATCH_RECORDS", 10)
