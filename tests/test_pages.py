@@ -227,6 +227,7 @@ def test_chain_lengths_match_python(spark, data_root, tables):
     ["quotes"],
     ["next_links", "vehicle_records"],
     ["text_nodes"],
+    ["next_links"],
 ])
 def test_records_leave_a_task_before_all_its_pages_are_read(monkeypatch, kinds):
     monkeypatch.setattr(html, "BATCH_RECORDS", 10)
