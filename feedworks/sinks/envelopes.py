@@ -58,5 +58,8 @@ def envelope_pages(df: DataFrame, order: str, page_size: int, resource_id: str,
 
 
 def write_envelopes(df: DataFrame, path: str, order: str, page_size: int, resource_id: str) -> None:
-    """Write the envelopes as lines of the files under ``path``, which must not exist."""
-    envelope_pages(df, order, page_size, resource_id).select("value").write.mode("errorifexists").text(path)
+    """Write the envelopes as lines of gzip files under ``path``, which must not exist.
+
+    Every record repeats the column names, so the files are a small part of the text's size.
+    """
+    envelope_pages(df, order, page_size, resource_id).select("value").write.mode("errorifexists").text(path, compression="gzip")

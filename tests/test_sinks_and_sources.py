@@ -67,6 +67,13 @@ def test_envelopes_and_paged_reader_round_trip(spark, tmp_path, page_size, per_p
     assert spark_rows(paged) == spark_rows(df)
 
 
+def test_stored_envelopes_are_small(spark, tmp_path):
+    df = spark.range(5000).select(F.col("id").alias("a_column_with_a_long_name"), F.lit(None).cast("string").alias("another_long_column_name"))
+    write_envelopes(df, f"{tmp_path}/pages", "a_column_with_a_long_name", 1000, "test")
+    assert sum(f.stat().st_size for f in (tmp_path / "pages").glob("part-*")) < 20 * 5000
+    assert spark_rows(read_envelope(spark, f"{tmp_path}/pages", df.schema)) == spark_rows(df)
+
+
 def test_conform_to_schema(spark):
     from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
