@@ -13,13 +13,17 @@ import datetime as dt
 import json
 import time
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType, TimestampType
 
 
+#: Partitions that a read has at most, unless the pages of each are given: starting a task takes as long as several pages.
+MOST_PARTITIONS = 256
+
+
 def fetch_page(url: str) -> dict:
     """Fetch one page: an HTTP(S)/file URL, or a folder holding one text file."""
     if url.startswith(("http://", "https://")):
@@ -60,7 +64,7 @@ def _dig(doc: dict, dotted: str):
 class _OffsetRange(InputPartition):
     """Pages to fetch, and which of their records count: from ``start`` up to ``end``."""
 
-    def __init__(self, offsets: list[int], start: int = 0, end: int | None = None):
+    def __init__(self, offsets: Sequence[int], start: int = 0, end: int | None = None):
         self.offsets, self.start, self.end = offsets, start, end
 
 
@@ -69,7 +73,7 @@ class _PagedReader:
         self.url = options["url"]
         self.count_url = options.get("count_url", self.url.format(offset=0))
         self.records_path = options.get("records_path", "result.records")
-        self.pages_per_partition = int(options.get("pages_per_partition", "4"))
+        self.pages_per_partition = int(options.get("pages_per_partition", "0"))
         self.max_tries = int(options.get("max_tries", "3"))
         self.schema = schema
 
@@ -79,8 +83,9 @@ class _PagedReader:
         return int(result["limit"]), int(result["total"])
 
     def split(self, limit: int, start: int, end: int) -> list[_OffsetRange]:
-        """The pages with records from ``start`` up to ``end``, a few to a partition."""
-        offsets, step = list(range(start // limit * limit, end, limit)), self.pages_per_partition
+        """The pages with records from ``start`` up to ``end``: so many to a partition as asked for, or else four or more."""
+        offsets = range(start // limit * limit, end, limit)
+        step = self.pages_per_partition or max(4, -(-len(offsets) // MOST_PARTITIONS))
         return [_OffsetRange(offsets[i:i + step], start, end) for i in range(0, len(offsets), step)]
 
     def read(self, partition: _OffsetRange) -> Iterator:
@@ -140,18 +145,18 @@ class PagedJsonSource(DataSource):
 
 
 def read_paged(spark: SparkSession, url_template: str, schema: StructType | str,
-               pages_per_partition: int = 4):
+               pages_per_partition: int | None = None):
     """Read every record of a paged JSON API; ``url_template`` holds ``{offset}``."""
     spark.dataSource.register(PagedJsonSource)
     return (spark.read.format("paged_json").schema(schema).option("url", url_template)
-            .option("pages_per_partition", str(pages_per_partition)).load())
+            .option("pages_per_partition", str(pages_per_partition or 0)).load())
 
 
-def stream_paged(spark: SparkSession, url_template: str, count_url: str, schema: StructType | str, pages_per_partition: int = 4):
+def stream_paged(spark: SparkSession, url_template: str, count_url: str, schema: StructType | str, pages_per_partition: int | None = None):
     """A stream of the records added to a paged JSON API since the last run.
 
     ``count_url`` answers with ``result.limit`` and ``result.total`` alone, so that no page is fetched to learn them.
     """
     spark.dataSource.register(PagedJsonSource)
     return (spark.readStream.format("paged_json").schema(schema).option("url", url_template).option("count_url", count_url)
-            .option("pages_per_partition", str(pages_per_partition)).load())
+            .option("pages_per_partition", str(pages_per_partition or 0)).load())

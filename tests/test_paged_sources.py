@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from feedworks.sources.paged import MOST_PARTITIONS, PagedJsonReader
 from feedworks.sources.reports import country_reports
 from feedworks.streaming.once import sync_feed
 from tests.rows import spark_rows
@@ -23,6 +24,14 @@ def _sync(spark, folder, state):
     return sync_feed(spark, f"{folder}/{{offset}}.json", f"{folder}/count.json", schema, "_id", f"{state}/table", f"{state}/checkpoint")
 
 
+def test_a_long_feed_has_no_more_partitions_but_longer_ones():
+    reader = PagedJsonReader({"url": "file:///made-up/{offset}"}, None)
+    for total in (1, 2_000, 2_001, 120_000_001):
+        parts = reader.split(500, 0, total)
+        assert len(parts) <= MOST_PARTITIONS
+        assert [o for p in parts for o in p.offsets] == list(range(0, total, 500))
+
+
 def test_feed_goes_on_where_it_ended(spark, tmp_path):
     records = [{"_id": k // 2, "name": f" é{k // 2}" if k % 3 else None, "at": "2021-01-01T00:00:00.000001+00:00"} for k in range(60)]
     records = [records[k // 2 * 2] for k in range(60)]  # every record comes twice in a row
