@@ -10,7 +10,7 @@ from feedworks.operators.html import listings, next_links, parse_html, text_node
 from feedworks.plans.feeds import normalize_listings
 from feedworks.plans.staff import keyed_load
 from feedworks.sinks.delivery import FolderReceiver, deliver_rows
-from feedworks.streaming.status_load import append_new_updates, stored_updates
+from feedworks.streaming.status_load import load_status_stream
 
 
 def test_only_a_single_json_object_parses(spark):
@@ -67,6 +67,7 @@ def test_a_crashed_batch_neither_blocks_nor_repeats(spark, tmp_path):
     table = f"{tmp_path}/table"
     batch.write.parquet(f"{table}/v=000000-crashed")
     (tmp_path / "table/v=000000-crashed/_SUCCESS").unlink()
-    for number in (0, 0, 1):
-        append_new_updates(spark, batch, number, table)
-    assert sorted(stored_updates(spark, table, batch.schema).collect()) == [(1, "a"), (2, "b")]
+    for delivery in ("a", "a", "b"):  # the first again changes nothing, the second holds the same updates
+        batch.write.mode("ignore").parquet(f"{tmp_path}/input/{delivery}")
+        stored = load_status_stream(spark, f"{tmp_path}/input/*", batch.schema, table, f"{tmp_path}/checkpoint")
+        assert sorted(stored.collect()) == [(1, "a"), (2, "b")]
