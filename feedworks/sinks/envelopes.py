@@ -7,7 +7,10 @@ records.  A file holds many envelopes, one to a line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                TimestampType)
@@ -63,3 +66,24 @@ def write_envelopes(df: DataFrame, path: str, order: str, page_size: int, resour
     Every record repeats the column names, so the files are a small part of the text's size.
     """
     envelope_pages(df, order, page_size, resource_id).select("value").write.mode("errorifexists").text(path, compression="gzip")
+
+
+def write_page_files(pages: DataFrame, path: str) -> None:
+    """Write each (offset, value) page as one file ``<path>/offset=<offset>``, as a paged source serves them.
+
+    Tasks put the files in place themselves, each under its final name once it is whole.  A partitioned
+    write would give every page a folder, and move them all one after another at the end.
+    """
+    from pyarrow import fs
+
+    def put(rows: Iterator[Row]) -> None:
+        filesystem, folder = fs.FileSystem.from_uri(path)
+        for row in rows:
+            part = f"{folder}/_{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(part) as stream:
+                stream.write(row["value"].encode("utf-8"))
+            filesystem.move(part, f"{folder}/offset={row['offset']}")
+
+    filesystem, folder = fs.FileSystem.from_uri(path)
+    filesystem.create_dir(folder)
+    pages.select("offset", "value").foreachPartition(put)

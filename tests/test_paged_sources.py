@@ -1,10 +1,12 @@
 """Sources that fetch only what is asked for: a growing paged feed, and filtered country reports."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
-from feedworks.sources.paged import MOST_PARTITIONS, PagedJsonReader
+from feedworks.sinks.envelopes import envelope_pages, write_page_files
+from feedworks.sources.paged import MOST_PARTITIONS, PagedJsonReader, read_paged
 from feedworks.sources.reports import country_reports
 from feedworks.streaming.once import sync_feed
 from tests.rows import spark_rows
@@ -78,3 +80,13 @@ def test_pages_that_cannot_match_are_not_fetched(spark, tmp_path):
         for file in (tmp_path / "pages" / f"page={page}").glob("*.parquet"):
             file.write_bytes(b"unreadable")
     assert country_reports(spark, root, "1970-01-13", "1970-01-15").count() == 3
+
+
+def test_pages_are_written_as_one_file_each_and_read_back_whole(spark, tmp_path):
+    rows = [(i, f"שם {i % 7}") for i in range(23)]
+    pages = envelope_pages(spark.createDataFrame(rows, "id long, name string"), "id", 5, "made_up")
+    write_page_files(pages, f"file://{tmp_path}/pages")
+    assert sorted(os.listdir(tmp_path / "pages")) == sorted(f"offset={o}" for o in range(0, 23, 5))
+    assert all((tmp_path / "pages" / name).is_file() for name in os.listdir(tmp_path / "pages"))
+    found = read_paged(spark, f"file://{tmp_path}/pages/offset={{offset}}", "id long, name string")
+    assert sorted(map(tuple, found.collect())) == rows
