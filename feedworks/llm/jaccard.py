@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.bytestext import mix, shingle_sets
-from feedworks.llm.shared import components, sized, stored
+from feedworks.llm.shared import components, map_texts, sized, stored
 
 #: Cells into which n-gram frequencies are counted.
 CELLS = 1 << 20
@@ -98,7 +98,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     near = pairs.distinct().join(ranges.toDF("a", "n_a", "r_a"), "a").join(ranges.toDF("b", "n_b", "r_b"), "b")
     near = stored(near.where(apart <= allowed).select("a", "b"), "pairs")
     wanted = stored(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), "pair-ends")
-    sets = docs.join(sized(wanted), "doc_id", "left_semi").mapInArrow(_sets(size), "node long, grams array<long>")
+    sets = map_texts(docs.join(sized(wanted), "doc_id", "left_semi"), _sets(size), "node long, grams array<long>")
     both = near.join(sets.toDF("a", "g_a"), "a").join(sets.toDF("b", "g_b"), "b")
     shared = F.size(F.array_intersect("g_a", "g_b"))
     return both.where(100 * shared >= percent * (F.size("g_a") + F.size("g_b") - shared)).select("a", "b")
@@ -117,7 +117,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    measured = stored(docs.mapInArrow(_measured(size), "doc_id long, n_shingles long, digest binary, cells array<long>, counts array<long>"),
+    measured = stored(map_texts(docs, _measured(size), "doc_id long, n_shingles long, digest binary, cells array<long>, counts array<long>"),
                       "set-sizes")
     counts = measured.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("c"))
     counts = counts.groupBy("c.cells").agg(F.sum("c.counts").alias("n")).toArrow()  # CELLS rows at most, whatever the input's size
@@ -127,8 +127,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     copies = stored(sizes.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.max("n_shingles").alias("n")), "copies")
 
-    nodes = docs.mapInArrow(_prefixes(size, percent, spark.sparkContext.broadcast(frequency)),
-                            "node long, prefix array<long>, ranges array<tinyint>")
+    nodes = map_texts(docs, _prefixes(size, percent, spark.sparkContext.broadcast(frequency)),
+                      "node long, prefix array<long>, ranges array<tinyint>")
     nodes = stored(nodes.join(copies.select("node", "n"), "node"), "prefixes")
     entries = nodes.select("node", "n", F.posexplode("prefix").alias("at", "gram"))
     order = F.expr("at * 1099511627776L + (node & 1099511627775L)")

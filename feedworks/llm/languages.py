@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.bytestext import pieces
-from feedworks.llm.shared import stored
+from feedworks.llm.shared import map_texts, stored
 
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -109,7 +109,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
             rows = [row for part in trigram_rows(batch.column("text")) for row in part]
             yield pa.record_batch([batch.column("lang"), pa.array(rows, pa.list_(pa.float32()))], names=["lang", "rows"])
 
-    rows = stored(_sample(labelled, per_language).mapInArrow(featured, "lang string, rows array<float>"), "language-sample")
+    rows = stored(map_texts(_sample(labelled, per_language), featured, "lang string, rows array<float>"), "language-sample")
     known = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     if not known:
         return None
@@ -148,6 +148,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     if model is None:
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, letters boolean, lang_pred string, score double")
+    found = map_texts(rows, run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, letters boolean, lang_pred string, score double")
     return found.select("doc_id", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from feedworks.llm.shared import map_texts
+
 SPACE = "▁"
 #: Words kept with their ids in a worker, and the longest of them; beyond that they are worked out again.
 KNOWN_WORDS, KNOWN_LENGTH = 200_000, 48
@@ -198,7 +200,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                                   names=["doc_id", "n_pieces", "pieces", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_pieces int, pieces array<int>, restored boolean")
+    return map_texts(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_pieces int, pieces array<int>, restored boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -212,4 +214,4 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "pieces").mapInArrow(run, f"doc_id {kind}, text string")
+    return map_texts(encoded.select("doc_id", "pieces"), run, f"doc_id {kind}, text string")

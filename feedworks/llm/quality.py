@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.bytestext import SPACES, pieces, word_hashes, word_spans
-from feedworks.llm.shared import stored
+from feedworks.llm.shared import map_texts, stored
 
 #: What is measured of a text.  Shares are of its bytes other than white space, or of its words.
 STATISTICS = ["words", "word_bytes", "capitals", "digits", "symbols", "closed_words", "repeated_next", "different_words", "top_word"]
@@ -65,7 +65,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), *[pa.array(c, pa.float64()) for c in _measure(batch.column("text")).T]],
                                   names=["doc_id", *STATISTICS])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join([f"doc_id {kind}", *[f"{s} double" for s in STATISTICS]]))
+    return map_texts(docs.select("doc_id", "text"), run, ", ".join([f"doc_id {kind}", *[f"{s} double" for s in STATISTICS]]))
 
 
 @dataclass

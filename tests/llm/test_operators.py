@@ -189,3 +189,24 @@ def test_shingle_hashes_do_not_depend_on_the_batch():
     texts = _passages(20, random.Random(6)) + ODD
     whole = list(shingle_sets(pa.array(texts), 3))
     assert all((a == next(shingle_sets(pa.array([t]), 3))).all() for a, t in zip(whole, texts))
+
+
+@pytest.mark.parametrize("operator", [jaccard_groups, text_statistics, fit_languages])
+def test_long_texts_reach_python_in_small_batches(spark, operator):
+    def measured(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "64m")
+    try:
+        docs = spark.range(0, 900, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 1000) AS text", "'en' AS lang")
+        operator(docs)
+        sizes = [r["size"] for r in docs.mapInArrow(measured, "size long").collect()]
+        assert max(sizes) < 2_200_000 and sum(sizes) > 6_000_000
+        spark.conf.set(limit, "1m")
+        operator(docs)
+        assert spark.conf.get(limit) == "1m"
+    finally:
+        spark.conf.set(limit, before)
